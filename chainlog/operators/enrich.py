@@ -92,3 +92,8 @@ def pending_gapfree(opened: DataFrame, stored_l1: DataFrame | None) -> DataFrame
     if stored_l1 is None:
         return hashes
     return hashes.join(stored_l1.select("hash"), "hash", "left_anti")
+
+
+def eligible_hashes(opened: DataFrame) -> DataFrame:
+    """Distinct prefixed hashes a lookup from empty storage would ask for (blocknumber above 0)."""
+    return opened.where(F.col("blocknumber") > 0).select(ensure_hex_prefix(F.col("txnhash")).alias("hash")).distinct()

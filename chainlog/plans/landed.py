@@ -13,20 +13,22 @@ tables registered as views under their own names.  They are test oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlog.operators.dedup import stored_rows
 from chainlog.operators.enrich import new_l1_rows
 from chainlog.operators.preconf import commitment_lifecycle, preconf_txs
 from chainlog.operators.reconcile import opened_commitments_all, union_versions
-from chainlog.sources.landed import read_landed
+from chainlog.sources.landed import EVENT_TABLES, read_landed
 
 
 class Landed:
     """The landed tables under ``base`` and the views derived from them."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, before=None):
         self.spark = spark
         self.base = base
+        self.before = before
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, key: str, build) -> DataFrame:
@@ -35,7 +37,15 @@ class Landed:
         return self._memo[key]
 
     def raw(self, name: str) -> DataFrame:
-        return self._get(f"raw:{name}", lambda: read_landed(self.spark, self.base, name))
+        """A landed table; with ``before``, event batches only hold rows fetched before it."""
+
+        def build() -> DataFrame:
+            df = read_landed(self.spark, self.base, name)
+            if self.before is not None and name in EVENT_TABLES:
+                df = df.where(F.col("fetched_at") < F.lit(self.before))
+            return df
+
+        return self._get(f"raw:{name}", build)
 
     def stored(self, name: str) -> DataFrame:
         return self._get(f"stored:{name}", lambda: stored_rows(self.raw(name), name))

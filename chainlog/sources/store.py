@@ -62,6 +62,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commits made through this object; one writer per store is assumed.
+        self._known: dict[str, dict] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Store":
@@ -76,6 +78,8 @@ class Store:
 
     def meta(self, name: str) -> dict | None:
         """The current commit of a table, or None when it does not exist."""
+        if name in self._known:
+            return self._known[name]
         try:
             lines = self.spark.read.text(self._log(name))
         except AnalysisException:
@@ -123,6 +127,7 @@ class Store:
         }
         line = self.spark.createDataFrame([(json.dumps(record),)], "value string")
         line.coalesce(1).write.mode("append").text(self._log(name))
+        self._known[name] = record
 
     def create(self, name: str, schema: StructType, partitioned: bool) -> None:
         """Create an empty table with a schema, unless it exists."""
