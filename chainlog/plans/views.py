@@ -101,12 +101,23 @@ def enrich_l1(store: Store, chain_txs: DataFrame, gap_free: bool = False) -> int
     return added
 
 
+def served_l1(store: Store, opened: DataFrame) -> DataFrame:
+    """Stored L1 rows whose hash the opened view asks for.
+
+    A lookup from empty storage asks for the hashes of opened rows with a
+    block above 0; rows looked up for a commitment that has since been
+    replaced stay stored but are not served.
+    """
+    return _stored(store, L1_TABLE).join(enrich.eligible_hashes(opened), "hash", "left_semi")
+
+
 def served_rows(store: Store) -> DataFrame:
+    opened = store.read(OPENED_VIEW)
     return preconf.preconf_txs(
         _stored(store, "unopenedcommitmentstored"),
-        store.read(OPENED_VIEW),
+        opened,
         _stored(store, "commitmentprocessed"),
-        _stored(store, L1_TABLE),
+        served_l1(store, opened),
     )
 
 
@@ -220,13 +231,12 @@ def refresh_incremental(store: Store, batches: dict[str, DataFrame], chain_txs:
     def only_touched(df: DataFrame) -> DataFrame:
         return df.join(touched, "commitmentindex", "left_semi")
 
-    served_l1 = _stored(store, L1_TABLE).join(enrich.eligible_hashes(opened), "hash", "left_semi")
     kept = store.read(SERVED_VIEW).join(touched, "commitmentindex", "left_anti")
     recomputed = preconf.preconf_txs(
         only_touched(_stored(store, "unopenedcommitmentstored")),
         only_touched(opened),
         only_touched(_stored(store, "commitmentprocessed")),
-        served_l1,
+        served_l1(store, opened),
     )
     store.publish(SERVED_VIEW, kept.unionByName(recomputed))
     return store.read(SERVED_VIEW)

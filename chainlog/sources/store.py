@@ -92,6 +92,10 @@ class Store:
         )
         return json.loads(latest[0].value) if latest else None
 
+    def forget(self, name: str) -> None:
+        """Drop the remembered commit of a table another writer may have changed."""
+        self._known.pop(name, None)
+
     def exists(self, name: str) -> bool:
         return self.meta(name) is not None
 
