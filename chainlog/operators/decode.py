@@ -274,3 +274,46 @@ def committer_rewards(decoded: DataFrame) -> DataFrame:
         or_zero(s_sum, "s").alias("slashed_wei"),
         or_zero(d_sum, None).alias("net_delta"),
     )
+
+
+STAKING_NAMES = ("staked", "staked_old")
+KEY_PARAM = "valBLSPubKey"
+
+
+def decoded_logs_wide(decoded: DataFrame) -> DataFrame:
+    """One row per decoded log with ``params``, a map from every input name to its text value.
+
+    ``decoded`` is the output of :func:`decoded_params`; the grouping key is
+    one log, so each group holds only that log's few inputs.
+    """
+    return decoded.groupBy("name", "chain", "block_number", "hash", "log_index", "fetched_at").agg(
+        F.map_from_entries(F.collect_list(F.struct("param", "value"))).alias("params")
+    )
+
+
+def stored_decoded_logs(wide: DataFrame) -> DataFrame:
+    """Per target table and key the earliest-fetched log, then the smallest log index.
+
+    The key is (block_number, hash), or (block_number, decoded valBLSPubKey)
+    for the two staking tables.
+    """
+    key_value = F.when(F.col("name").isin(*STAKING_NAMES), F.col("params")[KEY_PARAM]).otherwise(F.col("hash"))
+    keyed = wide.withColumn("key_value", key_value).where(F.col("key_value").isNotNull())
+    first = first_per_key(keyed, ["name", "block_number", "key_value"], [F.col("fetched_at").asc(), F.col("log_index").asc()])
+    return first.select("name", "chain", "block_number", "hash", "log_index", "fetched_at", "key_value", "params")
+
+
+def storage_type(solidity_type: str) -> str:
+    """Column type of a decoded parameter in its typed table; wide or textual values stay text."""
+    for prefix, small in (("uint", "decimal(20,0)"), ("int", "bigint")):
+        if solidity_type.startswith(prefix):
+            rest = solidity_type[len(prefix):]
+            return small if rest.isdigit() and int(rest) <= 64 else "string"
+    return "boolean" if solidity_type == "bool" else "string"
+
+
+def typed_table(stored: DataFrame, name: str, inputs: list[tuple[str, str]]) -> DataFrame:
+    """The stored logs of one registry name with one typed column per input."""
+    rows = stored.where(F.col("name") == F.lit(name))
+    cols = [F.col("params")[p].try_cast(storage_type(t)).alias(p.strip().lower()) for p, t in inputs]
+    return rows.select("block_number", "hash", "log_index", "chain", "fetched_at", *cols)

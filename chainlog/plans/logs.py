@@ -107,3 +107,22 @@ def bidder_deposits(spark: SparkSession, base: str) -> DataFrame:
 def committer_rewards(spark: SparkSession, base: str) -> DataFrame:
     """Each committer's rewards and slashes from decoded settlement logs."""
     return decode.committer_rewards(decode_logs(spark, base))
+
+
+def ingest_raw_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Decode raw logs and store them, deduplicated, in one typed table per configured event.
+
+    Routed logs that cannot be decoded go to the ``decode_quarantine`` table.
+    Returns the stored logs with their decoded parameters as a map.
+    """
+    from chainlog.plans.ingest import ingest_tables
+    from chainlog.sources.store import Store
+
+    raw, registry = _logs(spark, base)
+    laid = decode.decode_layout(decode.route(raw, registry)).checkpoint()
+    stored = decode.stored_decoded_logs(decode.decoded_logs_wide(decode.decoded_params(laid))).checkpoint()
+    store = Store.fresh(spark, "rawlogs")
+    store.append("decode_quarantine", decode.malformed_logs(laid))
+    configs = registry.select("name", F.transform("inputs", lambda p: F.struct(p["name"], p["type"])).alias("inputs")).collect()
+    ingest_tables(store, {r.name: decode.typed_table(stored, r.name, [(i[0], i[1]) for i in r.inputs]) for r in configs})
+    return stored

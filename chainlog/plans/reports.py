@@ -242,3 +242,13 @@ picked AS (SELECT d.decile, b.bid AS upper_bid FROM d JOIN b ON b.rn = (d.decile
 SELECT decile, upper_bid,
        (SELECT count(*) FROM o_all WHERE bid IS NOT NULL AND bid <= picked.upper_bid) AS rows_at_or_below
 FROM picked"""
+
+
+def slash_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """A slashing risk score for every opened commitment, from a logistic regression."""
+    from chainlog.operators.risk import slash_risk
+
+    landed = Landed(spark, base)
+    return slash_risk(
+        landed.opened(), landed.stored("unopenedcommitmentstored"), landed.stored("commitmentprocessed"), landed.raw("chain_txs")
+    )

@@ -221,3 +221,25 @@ def test_wide_integers(spark):
         assert r.u in (None, r.wu) and r.i in (None, r.wi)
         if len(r.w.lstrip("0")) <= 31:
             assert r.u == r.wu
+
+
+def test_ingest_raw_logs_equals_plain_decoder(spark, sf001, plain):
+    import duckdb as _duckdb
+
+    rows, _ = plain
+    fetched = {}
+    for chain, h, li, f in _duckdb.sql(f"SELECT chain, hash, log_index, min(fetched_at) FROM '{sf001}/raw_logs.parquet' GROUP BY ALL").fetchall():
+        fetched[(chain, h, li)] = f
+    per_log = {}
+    for chain, block, h, li, name, pos, param, t, v in rows:
+        per_log.setdefault((name, chain, block, h, li), {})[param] = v
+    best = {}
+    for (name, chain, block, h, li), params in per_log.items():
+        kv = params["valBLSPubKey"] if name in ("staked", "staked_old") else h
+        k = (name, block, kv)
+        cand = (fetched[(chain, h, li)], li, chain, h, params)
+        if k not in best or cand[:2] < best[k][:2]:
+            best[k] = cand
+    want = {(n, c, b, h, li, kv): p for (n, b, kv), (f, li, c, h, p) in best.items()}
+    got = {(r.name, r.chain, r.block_number, r.hash, r.log_index, r.key_value): dict(r.params) for r in logs.ingest_raw_logs(spark, sf001).collect()}
+    assert got == want and want

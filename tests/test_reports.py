@@ -80,3 +80,16 @@ def test_running_counts_is_exact_across_buckets(spark):
         acc += totals[v]
         assert got[v] == acc
     assert not math.isnan(acc)
+
+
+def test_slash_risk_model_scores_every_opened_commitment(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from chainlog.plans.landed import Landed
+
+    scored = reports.slash_risk_model(spark, sf001).cache()
+    assert scored.count() == Landed(spark, sf001).opened().count()
+    assert scored.where("risk < 0 OR risk > 1 OR risk IS NULL").count() == 0
+    held = scored.where("held_out AND is_slash IS NOT NULL").withColumn("label", F.col("is_slash").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(held)
+    assert auc > 0.75
