@@ -1,19 +1,15 @@
 """Column expressions over ABI-encoded 32-byte words, given as 64 hex digits.
 
-Unsigned and signed integers are turned into decimal text on the JVM when
-the value has at most 31 significant hex digits (124 bits, below 10^38):
-two 64-bit halves are converted with ``conv`` and combined in
-``decimal(38,0)``.  Wider values, such as full 256-bit words or negative
-numbers far from zero, are flagged; :func:`wide_int_text` converts only those
-rows, in Arrow batches.
+Unsigned and signed integers are turned into decimal text on the JVM.  A
+value with at most 31 significant hex digits (124 bits, below 10^38) takes
+two 64-bit halves converted with ``conv`` and combined in ``decimal(38,0)``.
+Wider values, such as full 256-bit words or negative numbers far from zero,
+go through :func:`wide_integer_text`, which works in base-10^18 limbs.
 """
 
 from __future__ import annotations
 
-import functools
-
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_HEX = 64
@@ -81,22 +77,51 @@ def utf8_text(hex_digits: Column) -> Column:
     return F.make_valid_utf8(F.unhex(hex_digits).cast("string"))
 
 
-def _wide_text(w: str, s: bool) -> str:
-    v = int(w, 16)
-    if s and v >= 1 << 255:
-        v -= 1 << 256
-    return str(v)
+BASE_1E18 = str(10**18)
+
+
+DEC = "decimal(38,0)"
+
+
+def _times_2_64_plus(digits: Column, limb: Column) -> Column:
+    """digits * 2^64 + limb for five base-10^18 digits (least significant first).
+
+    Each product stays below 10^38, so ``decimal(38,0)`` is exact; the carry
+    is a lambda variable, so the expression does not grow with the digits.
+    """
+    two64 = F.lit(TWO_POW_64).cast(DEC)
+    base = F.lit(BASE_1E18).cast(DEC)
+    start = F.struct(F.array().cast(f"array<{DEC}>").alias("out"), limb.cast(DEC).alias("carry"))
+
+    def step(state: Column, d: Column) -> Column:
+        t = (d * two64 + state["carry"]).cast(DEC)
+        digit = F.pmod(t, base).cast(DEC)
+        return F.struct(
+            F.array_append(state["out"], digit).alias("out"), ((t - digit) / base).cast(DEC).alias("carry")
+        )
 
+    return F.aggregate(digits, start, step, lambda state: state["out"])
 
-def _wide_batch(word: pd.Series, signed: pd.Series) -> pd.Series:
-    return pd.Series([_wide_text(w, bool(s)) for w, s in zip(word, signed)], dtype=object)
 
+def wide_integer_text(word: Column, signed: Column) -> Column:
+    """Decimal text of any 256-bit word, unsigned or two's-complement signed.
 
-@functools.cache
-def _wide_udf():
-    return F.pandas_udf(_wide_batch, "string")
+    Horner's rule over the word's four 64-bit limbs; a negative signed word is
+    converted as its complement plus one.  One expression, evaluated only
+    where it is selected.
+    """
+    dec = "decimal(38,0)"
+    negative = F.coalesce(signed & is_negative(word), F.lit(False))
+    w = F.when(negative, _complement(word)).otherwise(word)
+    limbs = [F.conv(w.substr(16 * k + 1, 16), 16, 10).cast(dec) for k in range(4)]
+    limbs[3] = F.when(negative, limbs[3] + F.lit(1)).otherwise(limbs[3]).cast(dec)
+    zero = F.lit(0).cast(DEC)
+    total = F.aggregate(F.array(*limbs), F.array(*([zero] * 5)), _times_2_64_plus)
+    digits = F.concat(*[F.lpad(F.element_at(total, i + 1).cast("string"), 18, "0") for i in reversed(range(5))])
+    text = F.regexp_replace(digits, "^0+(?=.)", "")
+    return F.when(negative, F.concat(F.lit("-"), text)).otherwise(text)
 
 
-def wide_int_text(word: Column, signed: Column) -> Column:
-    """Decimal text of words too wide for the JVM path, one Arrow batch at a time."""
-    return _wide_udf()(word, signed)
+def with_wide_integers(rows: DataFrame, word: str, signed: Column, wide: Column, out: str) -> DataFrame:
+    """Set ``out`` to :func:`wide_integer_text` of ``word`` on rows where ``wide`` holds."""
+    return rows.withColumn(out, F.when(wide, wide_integer_text(F.col(word), signed)).otherwise(F.col(out)))

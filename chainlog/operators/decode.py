@@ -8,8 +8,8 @@ chain, hash and log index) are reduced to the earliest fetched one.
 Decoding follows the Solidity ABI: indexed inputs come from topics 2, 3, ...
 in order; the others are consecutive 32-byte words of ``data``, where bytes
 and string hold an offset to a length word followed by the content.  All of
-it is built-in array and string functions evaluated per log; only integers
-wider than 124 bits go through :func:`chainlog.functions.words.wide_int_text`.
+it is built-in array, string and decimal functions evaluated per log, in one
+pass; integers wider than 124 bits take :func:`chainlog.functions.words.with_wide_integers`.
 """
 
 from __future__ import annotations
@@ -104,10 +104,8 @@ def malformed_reason() -> Column:
     )
 
 
-def _value(s: Column) -> Column:
+def _value(s: Column, word: Column) -> Column:
     """Decoded text of one input, NULL when it needs the wide-integer path."""
-    topic = F.lower(words.strip_0x(F.try_element_at(F.col("topics"), s["topic_slot"] + 2)))
-    word = F.when(s["indexed"], topic).otherwise(_data_word(s["data_slot"]))
     t = s["type"]
     _, _, content = _content(s)
     n_bytes = F.regexp_extract(t, r"^bytes([0-9]+)$", 1)
@@ -140,29 +138,37 @@ def malformed_logs(laid_out: DataFrame) -> DataFrame:
 
 
 def decoded_params(laid_out: DataFrame) -> DataFrame:
-    """One row per input of every decodable routed log, with its decoded text value."""
-
-    def param(s: Column) -> Column:
-        topic = F.lower(words.strip_0x(F.try_element_at(F.col("topics"), s["topic_slot"] + 2)))
-        word = F.when(s["indexed"], topic).otherwise(_data_word(s["data_slot"]))
-        return F.struct(
-            s["position"].cast("int").alias("position"),
-            s["param"].alias("param"),
-            s["type"].alias("type"),
-            _value(s).alias("value"),
-            _needs_wide(s, word).alias("wide"),
-            word.alias("word"),
-        )
+    """One row per input of every decodable routed log, with its decoded text value.
 
+    The inputs are exploded first, so the word and value expressions are plain
+    column expressions that whole-stage codegen compiles.
+    """
     ok = laid_out.where(F.col("reason").isNull())
     rows = ok.select(
-        "chain", "block_number", "hash", "log_index", "fetched_at", "name", F.inline(F.transform("slots", param))
+        "chain", "block_number", "hash", "log_index", "fetched_at", "name", "topics", "body", F.explode("slots").alias("s")
+    )
+    s = F.col("s")
+    topic = F.lower(words.strip_0x(F.try_element_at(F.col("topics"), s["topic_slot"] + 2)))
+    word = F.when(s["indexed"], topic).otherwise(_data_word(s["data_slot"]))
+    rows = rows.select(
+        "chain", "block_number", "hash", "log_index", "fetched_at", "name", "topics", "body", "s", word.alias("word")
     )
-    narrow = rows.where(~F.col("wide"))
-    wide = rows.where(F.col("wide")).withColumn(
-        "value", words.wide_int_text(F.col("word"), F.col("type").startswith("int"))
+    rows = rows.select(
+        "chain",
+        "block_number",
+        "hash",
+        "log_index",
+        "fetched_at",
+        "name",
+        s["position"].cast("int").alias("position"),
+        s["param"].alias("param"),
+        s["type"].alias("type"),
+        _value(s, F.col("word")).alias("value"),
+        _needs_wide(s, F.col("word")).alias("wide"),
+        "word",
     )
-    return narrow.unionByName(wide).drop("wide", "word")
+    rows = words.with_wide_integers(rows, "word", F.col("type").startswith("int"), F.col("wide"), "value")
+    return rows.drop("wide", "word")
 
 
 def decode_logs(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,32 +76,39 @@ def ingest_batch(store: Store, table: str, landed: DataFrame) -> BatchReport:
     """
     batch = normalize_columns(landed)
     keys = require_key_columns(batch, table)
-    batch = batch.cache()
+    batch = batch.persist()
     try:
-        landed_rows = batch.count()
-        rejected = batch.where(null_key(keys))
-        n_rejected = store.append(quarantine_name(table), rejected, partitioned=False) if landed_rows else 0
-        added = store.append(table, new_rows(store, table, batch)) if landed_rows else 0
+        counts = batch.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(null_key(keys), F.lit(1))).alias("bad")).first()
+        n_rejected = store.append(quarantine_name(table), batch.where(null_key(keys)), partitioned=False) if counts.bad else 0
+        added = store.append(table, new_rows(store, table, batch)) if counts.n > counts.bad else 0
     finally:
         batch.unpersist()
     if not store.exists(table):
         store.create(table, batch.schema, partitioned=True)
-    stored = store.read(table).agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("block_number"), F.lit(0)).alias("m")).first()
-    return BatchReport(table, landed_rows, n_rejected, added, stored.n, stored.m)
+    rows, top = store.stats(table)
+    return BatchReport(table, counts.n, n_rejected, added, rows, top)
 
 
 REPORT_SCHEMA = "table_name string, landed_rows bigint, rejected_rows bigint, stored_rows bigint, max_block bigint"
 
 
-def ingest_tables(store: Store, batches: dict[str, DataFrame]) -> list[BatchReport]:
-    """Ingest several tables; a failure in one is logged and reported, the others go on."""
-    reports = []
-    for table, landed in batches.items():
-        try:
-            reports.append(ingest_batch(store, table, landed))
-        except Exception as exc:  # each table's failure is isolated and reported
-            log.error("ingest of %s failed: %s", table, exc)
-            reports.append(BatchReport(table, 0, 0, 0, 0, 0, error=str(exc)))
+def _ingest_isolated(store: Store, table: str, landed: DataFrame) -> BatchReport:
+    try:
+        return ingest_batch(store, table, landed)
+    except Exception as exc:  # each table's failure is isolated and reported
+        log.error("ingest of %s failed: %s", table, exc)
+        return BatchReport(table, 0, 0, 0, 0, 0, error=str(exc))
+
+
+def ingest_tables(store: Store, batches: dict[str, DataFrame], parallel: int = 8) -> list[BatchReport]:
+    """Ingest several tables concurrently; a failure in one is reported, the others go on.
+
+    Each table is its own chain of Spark jobs, submitted from its own thread,
+    so small tables do not leave the cluster idle while they run one by one.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(batches)))) as pool:
+        futures = [pool.submit(_ingest_isolated, store, t, df) for t, df in batches.items()]
+        reports = [f.result() for f in futures]
     failures = [(r.table_name, r.error) for r in reports if r.error]
     if failures:
         store.append(
@@ -228,8 +236,7 @@ def resume_step(store: Store, table: str, landed_since: DataFrame, start_block:
     Rows at or below the cursor are never read; this is also the rule for
     late data, which is why a cursor-trusting ingest loses late rows.
     """
-    current = store.read(table).agg(F.max("block_number")).first()[0] if store.exists(table) else None
-    cursor = max(current or 0, start_block)
+    cursor = max(store.stats(table)[1], start_block)
     batch = landed_since.where(F.col("block_number") > F.lit(cursor))
     counts = landed_since.agg(
         F.count(F.when(F.col("block_number") > F.lit(cursor), F.lit(1))).alias("read"),

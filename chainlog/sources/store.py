@@ -147,11 +147,17 @@ class Store:
         added = [f for f in batch_schema.fields if f.name not in known and f.name != CHUNK]
         return StructType(current.fields + added)
 
+    def stats(self, name: str) -> tuple[int, int]:
+        """(rows, highest block_number) recorded by the appends; (0, 0) for a missing table."""
+        m = self.meta(name)
+        return (m.get("rows", 0), m.get("max_block", 0)) if m else (0, 0)
+
     def append(self, name: str, batch: DataFrame, partitioned: bool = True) -> int:
         """Append a batch as it is: shared columns cast to the stored types, new ones added.
 
         Returns the number of rows written; an empty batch writes nothing and
-        commits nothing.  Callers remove keys that are already stored.
+        commits nothing.  Callers remove keys that are already stored.  Each
+        append commits the table's running row count and highest block.
         """
         batch = batch.drop(CHUNK)
         schema = self.evolve(name, batch.schema)
@@ -160,10 +166,11 @@ class Store:
         out = batch.select(*cols)
         if partitioned:
             out = with_chunk(out).repartitionByRange(F.col("block_number"))
-        out = out.cache()
+        out = out.persist()
         try:
-            n = out.count()
-            if n == 0:
+            top = F.max("block_number") if "block_number" in out.columns else F.lit(0)
+            got = out.agg(F.count(F.lit(1)).alias("n"), top.alias("m")).first()
+            if got.n == 0:
                 return 0
             writer = out.write.mode("append")
             if partitioned:
@@ -171,10 +178,11 @@ class Store:
             writer.parquet(f"{self.path(name)}/data")
         finally:
             out.unpersist()
-        previous = self.meta(name)
-        if previous is None or previous["schema"] != schema.jsonValue() or not previous.get("has_files"):
-            self._commit(name, schema, "data", partitioned, has_files=True)
-        return n
+        rows, top_block = self.stats(name)
+        self._commit(
+            name, schema, "data", partitioned, has_files=True, rows=rows + got.n, max_block=max(top_block, got.m or 0)
+        )
+        return got.n
 
     def publish(self, name: str, df: DataFrame, partition_by: str | None = None, **extra) -> str:
         """Write a complete snapshot in a new folder, then make it current."""

@@ -210,17 +210,21 @@ def test_wide_integers(spark):
 
     from chainlog.functions import words
 
-    cases = ["0" * 63 + "1", "f" * 64, "0" * 33 + "f" * 31, "0" * 32 + "8" + "0" * 31, "8" + "0" * 63, "f" * 48 + "0" * 16]
+    cases = ["0" * 63 + "1", "f" * 64, "0" * 33 + "f" * 31, "0" * 32 + "8" + "0" * 31, "8" + "0" * 63,
+             "f" * 48 + "0" * 16, "0" * 64, "7" + "f" * 63, "0123456789abcdef" * 4]
     df = spark.createDataFrame([(w,) for w in cases], "w string")
-    got = df.select(
-        "w", words.uint_text(F.col("w")).alias("u"), words.int_text(F.col("w")).alias("i"),
-        words.wide_int_text(F.col("w"), F.lit(False)).alias("wu"), words.wide_int_text(F.col("w"), F.lit(True)).alias("wi"),
-    ).collect()
-    for r in got:
-        assert r.wu == str(int(r.w, 16)) and r.wi == str(_signed(r.w))
-        assert r.u in (None, r.wu) and r.i in (None, r.wi)
+    signed = df.withColumn("v", words.int_text(F.col("w")))
+    signed = words.with_wide_integers(signed, "w", F.lit(True), F.col("v").isNull() | F.lit(True), "v")
+    unsigned = df.withColumn("v", words.uint_text(F.col("w")))
+    unsigned = words.with_wide_integers(unsigned, "w", F.lit(False), F.lit(True), "v")
+    assert {r.w: r.v for r in signed.collect()} == {w: str(_signed(w)) for w in cases}
+    assert {r.w: r.v for r in unsigned.collect()} == {w: str(int(w, 16)) for w in cases}
+    small = df.select("w", words.uint_text(F.col("w")).alias("u"), words.int_text(F.col("w")).alias("i")).collect()
+    for r in small:
+        assert r.u in (None, str(int(r.w, 16))) and r.i in (None, str(_signed(r.w)))
         if len(r.w.lstrip("0")) <= 31:
-            assert r.u == r.wu
+            assert r.u == str(int(r.w, 16))
+
 
 
 def test_ingest_raw_logs_equals_plain_decoder(spark, sf001, plain):
