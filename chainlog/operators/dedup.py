@@ -33,11 +33,18 @@ def _orderable(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, MapType)]
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per distinct ``keys`` value: the first by ``order``, then by all other columns."""
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], tie_break: bool = True) -> DataFrame:
+    """One row per distinct ``keys`` value: the first by ``order``.
+
+    With ``tie_break`` the remaining ties are broken by every other orderable
+    column, which makes the choice deterministic even between rows that tie
+    on ``order``; it also makes the sort read every column.  Without it the
+    window references only the keys and ``order``, so Catalyst prunes the
+    other columns down to the scan.
+    """
     used = set(keys)
-    tie_break = [F.col(c).asc_nulls_first() for c in _orderable(df) if c not in used]
-    window = Window.partitionBy(*keys).orderBy(*order, *tie_break)
+    rest = [F.col(c).asc_nulls_first() for c in _orderable(df) if c not in used] if tie_break else []
+    window = Window.partitionBy(*keys).orderBy(*order, *rest)
     return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
@@ -80,9 +87,10 @@ def rejected_rows(df: DataFrame, table_name: str) -> DataFrame:
     return df.where(null_key(keys))
 
 
-def first_landed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_landed(df: DataFrame, keys: Sequence[str], tie_break: bool = True) -> DataFrame:
     """Per key the earliest-fetched row, then the smallest log index."""
-    return first_per_key(df, keys, [F.col("fetched_at").asc_nulls_first(), F.col("log_index").asc_nulls_first()])
+    order = [F.col("fetched_at").asc_nulls_first(), F.col("log_index").asc_nulls_first()]
+    return first_per_key(df, keys, order, tie_break)
 
 
 def stored_rows(landed: DataFrame, table_name: str) -> DataFrame:
@@ -90,7 +98,9 @@ def stored_rows(landed: DataFrame, table_name: str) -> DataFrame:
 
     Names are trimmed and lower-cased, rows with a NULL key part are rejected,
     and per key the earliest-fetched row (then the smallest log index) is kept.
-    Values and types are unchanged.
+    Values and types are unchanged.  Rows of one key that also tie on
+    ``fetched_at`` and ``log_index`` are repeats of one log, so no further
+    tie-break is applied and reports read only the columns they use.
     """
     rows = keyed_rows(landed, table_name)
-    return first_landed(rows, key_columns(table_name))
+    return first_landed(rows, key_columns(table_name), tie_break=False)

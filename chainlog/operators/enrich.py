@@ -72,7 +72,9 @@ def new_l1_rows(opened: DataFrame, chain_txs: DataFrame, stored_l1: DataFrame |
     table are left out, so the result can be appended as it is.
     """
     pending = pending_tx_hashes(opened, block_cursor(stored_l1)).select(F.col("txnhash"))
-    found = first_per_key(_matching(chain_txs, pending, "txnhash"), L1_KEY, [])
+    # Rows equal in (chain, hash) are copies, so no tie-break is needed and
+    # only the selected columns are read.
+    found = first_per_key(_matching(chain_txs, pending, "txnhash"), L1_KEY, [F.col("transaction_index").asc()], tie_break=False)
     if stored_l1 is not None:
         found = found.join(stored_l1.select(*L1_KEY), list(L1_KEY), "left_anti")
     return found.select(*L1_COLUMNS)
