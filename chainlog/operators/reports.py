@@ -3,7 +3,7 @@
 All of them are grouped aggregations that combine map-side before the
 shuffle, so a hot bidder or committer costs one partial row per task.  Exact
 percentiles first count each (group, value) pair and then walk the distinct
-values in order, so no task ever holds a whole group's rows.
+values in value ranges, so no task ever holds a whole group's rows.
 """
 
 from __future__ import annotations
@@ -26,24 +26,46 @@ def count_true(c: Column | str) -> Column:
 
 
 def exact_percentiles(
-    df: DataFrame, groups: Sequence[str], value: str, ranks: dict[str, tuple[int, int]]
+    df: DataFrame, groups: Sequence[str], value: str, ranks: dict[str, tuple[int, int]], width: int = 1024
 ) -> DataFrame:
     """Nearest-rank percentiles, exactly: per group the value at position ceil(n * a / b).
 
     ``ranks`` maps an output name to the fraction ``(a, b)``; positions are
-    computed in integer arithmetic.  The rows are first reduced to
-    ``(group, value, count)`` on the map side; a running sum over the distinct
-    values then finds each position.  Returns the groups with ``n``, ``min``,
-    ``max`` and one column per rank.
+    computed in integer arithmetic.  Rows are first reduced to
+    ``(group, value, count)`` on the map side.  Integer values are then cut
+    into ranges of ``width`` consecutive values: a running count runs inside
+    each (group, range), and a prefix over the per-range totals gives each
+    range its offset.  A hot group is therefore spread over many tasks, each
+    holding at most ``width`` distinct values.  NULL is a group.  Returns the
+    groups with ``n``, ``min``, ``max`` and one column per rank.
     """
     groups = list(groups)
     if not groups:
         raise ValueError("exact_percentiles needs at least one group column; see running_counts")
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(count_rows().alias("cnt"))
-    # Both windows share one partitioning on the group columns (NULL is a group).
-    running = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = counts.withColumn("cum", F.sum("cnt").over(running)).withColumn(
-        "n", F.sum("cnt").over(Window.partitionBy(*groups))
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*groups, value)
+        .agg(count_rows().alias("cnt"))
+        .withColumn("bucket", F.floor(F.col(value) / F.lit(width)).cast("long"))
+    )
+    within = Window.partitionBy(*groups, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumn("cum_in", F.sum("cnt").over(within))
+    totals = counts.groupBy(*groups, "bucket").agg(F.sum("cnt").alias("tot"))
+    prefix = Window.partitionBy(*groups).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = totals.select(
+        *groups,
+        "bucket",
+        (F.sum("tot").over(prefix) - F.col("tot")).alias("offset"),
+        F.sum("tot").over(Window.partitionBy(*groups)).alias("n"),
+    )
+    c, o = counts.alias("c"), offsets.alias("o")
+    cond = [F.col(f"c.{g}").eqNullSafe(F.col(f"o.{g}")) for g in groups] + [F.col("c.bucket") == F.col("o.bucket")]
+    walked = c.join(o, cond).select(
+        *[F.col(f"c.{g}").alias(g) for g in groups],
+        F.col(f"c.{value}").alias(value),
+        F.col("c.cnt").alias("cnt"),
+        (F.col("o.offset") + F.col("c.cum_in")).alias("cum"),
+        F.col("o.n").alias("n"),
     )
     picks = []
     for name, (a, b) in ranks.items():

@@ -113,9 +113,11 @@ def operator_clusters(staked: DataFrame, old: DataFrame, max_rounds: int = 100)
     """Connected components of validator keys linked through shared sender addresses.
 
     Min-label propagation over the distinct (key, sender) edges: each round a
-    sender takes the smallest label of its keys and each key the smallest
-    label of its senders.  Both steps are aggregations that combine map-side,
-    so a sender shared by thousands of keys is no hot spot.  Labels are
+    sender takes the smallest label of its keys, each key the smallest label
+    of its senders, and then the label of its label (pointer jumping, which
+    cuts the number of rounds on long chains).  The steps are aggregations
+    that combine map-side, so a sender shared by thousands of keys is no hot
+    spot.  Labels are
     checkpointed every round, which cuts the lineage and survives lost
     executors; the loop stops when a round changes nothing.
     """
@@ -131,6 +133,15 @@ def operator_clusters(staked: DataFrame, old: DataFrame, max_rounds: int = 100)
             .select(KEY, F.least("label", F.coalesce("via", "label")).alias("label"), (F.col("via") < F.col("label")).alias("moved"))
             .checkpoint()
         )
+        # Pointer jumping: a key's label is itself a key, whose label may be smaller still.
+        jumped = updated.select(KEY, "label", "moved").join(
+            updated.select(F.col(KEY).alias("label"), F.col("label").alias("label_of_label")), "label", "left"
+        )
+        updated = jumped.select(
+            KEY,
+            F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
+            (F.col("moved") | (F.col("label_of_label") < F.col("label"))).alias("moved"),
+        ).checkpoint()
         moved = updated.where(F.col("moved")).limit(1).count()
         labels = updated.select(KEY, "label")
         if moved == 0:

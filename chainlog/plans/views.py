@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from chainlog.operators import enrich, preconf, reconcile, staking
 from chainlog.functions.columns import prefix_hex
-from chainlog.operators.dedup import first_per_key, normalize_columns
-from chainlog.plans.ingest import DEFAULT_CUTOFF, ingest_tables, landed_batches, new_rows
+from chainlog.operators.dedup import first_per_key, normalize_columns, null_key, require_key_columns
+from chainlog.plans.ingest import DEFAULT_CUTOFF, ingest_tables, landed_batches, new_rows, quarantine_name
 from chainlog.plans.landed import Landed
 from chainlog.sources.store import CHUNK, Store
 
@@ -37,6 +37,7 @@ L1_TABLE = "l1transactions"
 STAKED_FIXED = "staked_corrected"
 
 OPENED_INPUTS = ("openedcommitmentstored", "openedcommitmentstoredv2")
+COMMITMENT_TABLES = ("unopenedcommitmentstored", *OPENED_INPUTS, "commitmentprocessed")
 SERVED_INPUTS = ("unopenedcommitmentstored", "commitmentprocessed", OPENED_VIEW, L1_TABLE)
 
 
@@ -188,7 +189,9 @@ def snapshot_diff(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_
     return removed.unionByName(added)
 
 
-def refresh_incremental(store: Store, batches: dict[str, DataFrame], chain_txs: DataFrame) -> DataFrame:
+def refresh_incremental(
+    store: Store, batches: dict[str, DataFrame], chain_txs: DataFrame, reports: list | None = None
+) -> DataFrame:
     """Ingest new batches and recompute the served view only for the commitments they touch.
 
     Touched commitments are those with new unopened, opened or processed
@@ -200,17 +203,30 @@ def refresh_incremental(store: Store, batches: dict[str, DataFrame], chain_txs:
     lookup retries every eligible hash without a stored row, so the merged
     view equals a full build.
 
-    The new rows, the old opened view and the L1 keys stored before the
-    lookup are checkpointed: they must not be recomputed once the store has
-    changed underneath them.
+    Tables other than the four commitment tables are ingested as they are.
+    Ingest reports are appended to ``reports`` when it is given.  The new
+    rows, the old opened view and the L1 keys stored before the lookup are
+    checkpointed: they must not be recomputed once the store has changed
+    underneath them.
     """
+    reports = [] if reports is None else reports
     touched_parts, opened_changed = [], []
+    others = {t: df for t, df in batches.items() if t not in COMMITMENT_TABLES}
+    if others:
+        reports += ingest_tables(store, others)
     for table, landed in batches.items():
-        fresh = new_rows(store, table, normalize_columns(landed)).checkpoint()
+        if table not in COMMITMENT_TABLES:
+            continue
+        batch = normalize_columns(landed)
+        keys = require_key_columns(batch, table)
+        store.append(quarantine_name(table), batch.where(null_key(keys)), partitioned=False)
+        fresh = new_rows(store, table, batch).checkpoint()
         touched_parts.append(fresh.select("commitmentindex"))
         if table in OPENED_INPUTS:
             opened_changed.append(fresh.select("commitmentindex"))
-        ingest_tables(store, {table: fresh})
+        reports += ingest_tables(store, {table: fresh})
+    if not touched_parts:
+        return store.read(SERVED_VIEW)
     old_opened = store.read(OPENED_VIEW)
     refresh_opened(store)
     before_keys = _stored(store, L1_TABLE).select(*enrich.L1_KEY).checkpoint()
@@ -219,7 +235,7 @@ def refresh_incremental(store: Store, batches: dict[str, DataFrame], chain_txs:
     opened = store.read(OPENED_VIEW)
     keyed = opened.withColumn("hash", prefix_hex("txnhash"))
     via_l1 = keyed.join(new_l1, "hash", "left_semi").select("commitmentindex")
-    changed = reduce(DataFrame.unionByName, opened_changed).distinct()
+    changed = reduce(DataFrame.unionByName, opened_changed).distinct() if opened_changed else touched_parts[0].limit(0)
     changed_hashes = (
         old_opened.unionByName(opened).join(changed, "commitmentindex", "left_semi")
         .select(prefix_hex("txnhash").alias("hash"))
@@ -242,9 +258,6 @@ def refresh_incremental(store: Store, batches: dict[str, DataFrame], chain_txs:
     return store.read(SERVED_VIEW)
 
 
-COMMITMENT_TABLES = ("unopenedcommitmentstored", "openedcommitmentstored", "openedcommitmentstoredv2", "commitmentprocessed")
-
-
 def preconf_txs_incremental(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The served view refreshed incrementally from a snapshot taken at a cut-off."""
     store = Store.fresh(spark, "incremental")
