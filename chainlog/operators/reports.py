@@ -26,7 +26,12 @@ def count_true(c: Column | str) -> Column:
 
 
 def exact_percentiles(
-    df: DataFrame, groups: Sequence[str], value: str, ranks: dict[str, tuple[int, int]], width: int = 1024
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    ranks: dict[str, tuple[int, int]],
+    width: int = 1024,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Nearest-rank percentiles, exactly: per group the value at position ceil(n * a / b).
 
@@ -37,7 +42,8 @@ def exact_percentiles(
     each (group, range), and a prefix over the per-range totals gives each
     range its offset.  A hot group is therefore spread over many tasks, each
     holding at most ``width`` distinct values.  NULL is a group.  Returns the
-    groups with ``n``, ``min``, ``max`` and one column per rank.
+    groups with ``n``, ``min``, ``max``, one column per rank and the ``extra``
+    aggregates, which see one row per distinct value with its count ``cnt``.
     """
     groups = list(groups)
     if not groups:
@@ -74,7 +80,7 @@ def exact_percentiles(
         hit = (F.col("cum") >= pos) & (F.col("cum") - F.col("cnt") < pos)
         picks.append(F.max(F.when(hit, F.col(value))).alias(name))
     return walked.groupBy(*groups).agg(
-        F.first("n").alias("n"), F.min(value).alias("min"), F.max(value).alias("max"), *picks
+        F.first("n").alias("n"), F.min(value).alias("min"), F.max(value).alias("max"), *picks, *extra
     )
 
 
