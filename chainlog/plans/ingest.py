@@ -285,3 +285,19 @@ RESUME_FROM_CURSOR_SQL = "\nUNION ALL\n".join(
         ("staked_old", "valBLSPubKey"),
     ]
 )
+
+
+def create_from_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Create each event table from its first batch and list the schema it records.
+
+    One row per (table_name, position): the normalised column name and its
+    type, in table order, as the store's commit log holds them.
+    """
+    store = Store.fresh(spark, "create")
+    ingest_tables(store, landed_batches(spark, base))
+    rows = [
+        (t, i, f.name, f.dataType.simpleString())
+        for t in EVENT_TABLES
+        for i, f in enumerate(store.schema(t).fields)
+    ]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")

@@ -109,12 +109,7 @@ def committer_rewards(spark: SparkSession, base: str) -> DataFrame:
     return decode.committer_rewards(decode_logs(spark, base))
 
 
-def ingest_raw_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Decode raw logs and store them, deduplicated, in one typed table per configured event.
-
-    Routed logs that cannot be decoded go to the ``decode_quarantine`` table.
-    Returns the stored logs with their decoded parameters as a map.
-    """
+def _store_raw_logs(spark: SparkSession, base: str):
     from chainlog.plans.ingest import ingest_tables
     from chainlog.sources.store import Store
 
@@ -124,5 +119,48 @@ def ingest_raw_logs(spark: SparkSession, base: str) -> DataFrame:
     store = Store.fresh(spark, "rawlogs")
     store.append("decode_quarantine", decode.malformed_logs(laid))
     configs = registry.select("name", F.transform("inputs", lambda p: F.struct(p["name"], p["type"])).alias("inputs")).collect()
-    ingest_tables(store, {r.name: decode.typed_table(stored, r.name, [(i[0], i[1]) for i in r.inputs]) for r in configs})
-    return stored
+    reports = ingest_tables(store, {r.name: decode.typed_table(stored, r.name, [(i[0], i[1]) for i in r.inputs]) for r in configs})
+    return laid, stored, store, reports
+
+
+def ingest_raw_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Decode raw logs and store them, deduplicated, in one typed table per configured event.
+
+    Routed logs that cannot be decoded go to the ``decode_quarantine`` table.
+    Returns the stored logs with their decoded parameters as a map.
+    """
+    return _store_raw_logs(spark, base)[1]
+
+
+MULTI_EVENT_SCHEMA = "chain string, name string, routed_logs bigint, quarantined_logs bigint, stored_rows bigint, error string"
+
+
+def multi_event_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Route every configured event of both chains to its own table and report per event.
+
+    One row per registry entry: the routed logs (one per chain, hash and log
+    index), those quarantined as undecodable, the rows its typed table holds
+    afterwards, and the error if that table failed; a failure in one table
+    does not stop the others.
+    """
+    laid, _, store, reports = _store_raw_logs(spark, base)
+    per = laid.groupBy("chain", "name").agg(
+        F.count(F.lit(1)).alias("routed_logs"), F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("quarantined_logs")
+    )
+    _, registry = _logs(spark, base)
+    stored = spark.createDataFrame(
+        [(r.table_name, store.stats(r.table_name)[0], r.error) for r in reports], "name string, stored_rows bigint, error string"
+    )
+    return (
+        registry.select("chain", "name")
+        .join(per, ["chain", "name"], "left")
+        .join(stored, "name", "left")
+        .select(
+            "chain",
+            "name",
+            F.coalesce("routed_logs", F.lit(0)).cast("long").alias("routed_logs"),
+            F.coalesce("quarantined_logs", F.lit(0)).cast("long").alias("quarantined_logs"),
+            F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
+            "error",
+        )
+    )

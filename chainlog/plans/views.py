@@ -268,3 +268,27 @@ def preconf_txs_incremental(spark: SparkSession, base: str, cutoff: dt.datetime
     store.publish(SERVED_VIEW, served_rows(store))
     return refresh_incremental(store, landed_batches(spark, base, COMMITMENT_TABLES, since=cutoff), chain_txs)
 
+
+
+REFRESH_SCHEMA = "view_name string, rows_before bigint, rows_after bigint, snapshot_changed boolean, published boolean"
+
+
+def view_refresh(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Create both views from the rows landed before a cut-off, then refresh them after the rest.
+
+    One row per view: rows in the first and in the refreshed snapshot, whether
+    the refresh committed a new snapshot, and whether one is published now.
+    Readers of a view see the first snapshot until the refreshed one is
+    committed.
+    """
+    store = Store.fresh(spark, "refresh")
+    txs = Landed(spark, base).raw("chain_txs")
+    run_cycle(store, landed_batches(spark, base, before=cutoff), txs)
+    before = {v: (store.meta(v) or {}).get("seq") for v in (OPENED_VIEW, SERVED_VIEW)}
+    counts = {v: store.read(v).count() if store.exists(v) else 0 for v in before}
+    run_cycle(store, landed_batches(spark, base, since=cutoff), txs)
+    rows = []
+    for v in (OPENED_VIEW, SERVED_VIEW):
+        after = (store.meta(v) or {}).get("seq")
+        rows.append((v, counts[v], store.read(v).count() if store.exists(v) else 0, after != before[v], store.exists(v)))
+    return spark.createDataFrame(rows, REFRESH_SCHEMA)

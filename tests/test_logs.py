@@ -247,3 +247,15 @@ def test_ingest_raw_logs_equals_plain_decoder(spark, sf001, plain):
     want = {(n, c, b, h, li, kv): p for (n, b, kv), (f, li, c, h, p) in best.items()}
     got = {(r.name, r.chain, r.block_number, r.hash, r.log_index, r.key_value): dict(r.params) for r in logs.ingest_raw_logs(spark, sf001).collect()}
     assert got == want and want
+
+
+def test_multi_event_ingest_reports_every_configured_event(spark, sf001, plain):
+    rows, bad = plain
+    got = {(r.chain, r.name): r for r in logs.multi_event_ingest(spark, sf001).collect()}
+    reg = duckdb.sql(f"SELECT chain, name FROM '{sf001}/event_registry.parquet'").fetchall()
+    assert set(got) == set(reg)
+    decoded_logs = {(c, n, h, li) for c, b, h, li, n, *_ in rows}
+    for (chain, name), r in got.items():
+        assert r.error is None
+        assert r.quarantined_logs == sum(1 for k in bad if k[0] == chain and k[4] == name)
+        assert r.routed_logs == r.quarantined_logs + sum(1 for k in decoded_logs if k[0] == chain and k[1] == name)

@@ -24,6 +24,7 @@ def test_matches_duckdb(spark, sf001, name, job, sql):
 
 
 def test_backfill_cases(spark):
+    # Made-up keys and senders covering replace, keep, NULL sender and no candidate.
     schema_s = "block_number long, valblspubkey string, hash string, log_index int, msgsender string"
     schema_o = "block_number long, valblspubkey string, hash string, log_index int, txoriginator string"
     s = spark.createDataFrame(

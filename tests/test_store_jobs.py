@@ -38,6 +38,7 @@ def test_replay_and_empty_batch_add_nothing(spark, sf0001):
 
 
 def test_first_row_per_key_wins(spark):
+    # Made-up rows: one stored key, then a batch repeating it and holding one new key twice.
     store = Store.fresh(spark, "first")
     schema = "block_number long, hash string, log_index int, fetched_at timestamp, v string"
     t0 = dt.datetime(2026, 2, 2)
@@ -49,6 +50,7 @@ def test_first_row_per_key_wins(spark):
 
 
 def test_staking_key_keeps_both_validators(spark):
+    # Made-up validator keys staked in one transaction.
     store = Store.fresh(spark, "stakekey")
     schema = "block_number long, valBLSPubKey string, hash string, log_index int, fetched_at timestamp"
     t0 = dt.datetime(2026, 2, 2)
@@ -57,6 +59,7 @@ def test_staking_key_keeps_both_validators(spark):
 
 
 def test_missing_key_column_rejects_whole_batch(spark):
+    # A made-up batch without a hash column.
     store = Store.fresh(spark, "nokey")
     df = spark.createDataFrame([(1, 0, dt.datetime(2026, 2, 2))], "block_number long, log_index int, fetched_at timestamp")
     with pytest.raises(MissingKeyColumn):
@@ -104,6 +107,7 @@ def test_block_partitioning_and_pruning(spark, sf001):
 
 
 def test_boundary_blocks_fall_in_their_chunks(spark):
+    # Made-up rows on both sides of a chunk boundary.
     store = Store.fresh(spark, "boundary")
     schema = "block_number long, hash string, log_index int, fetched_at timestamp"
     t0 = dt.datetime(2026, 2, 2)
@@ -116,6 +120,7 @@ def test_resume_from_cursor(spark, sf001):
 
 
 def test_resume_step_reads_past_cursor_only(spark):
+    # Made-up rows: cursor 10, later rows at blocks 9 to 12.
     store = Store.fresh(spark, "cursor")
     schema = "block_number long, hash string, log_index int, fetched_at timestamp"
     t0 = dt.datetime(2026, 2, 2)
@@ -185,3 +190,24 @@ def test_snapshot_diff_law(spark, sf001):
 def test_incremental_refresh_equals_full_build(spark, sf001, cutoff):
     got = views.preconf_txs_incremental(spark, sf001, cutoff)
     assert assert_same(got, duck(sf001), served.PRECONF_TXS_SQL) > 0
+
+
+def test_create_from_batch_records_landed_schemas(spark, sf0001):
+    got = {}
+    for r in ingest.create_from_batch(spark, sf0001).collect():
+        got.setdefault(r.table_name, []).append((r.position, r.column_name, r.data_type))
+    for t, cols in got.items():
+        landed = spark.read.parquet(f"{sf0001}/{t}.parquet")
+        assert [c for _, c, _ in sorted(cols)] == [c.strip().lower() for c in landed.columns]
+        assert [d for _, _, d in sorted(cols)] == [f.dataType.simpleString() for f in landed.schema.fields]
+    assert len(got) == 6
+
+
+def test_view_refresh(spark, sf001):
+    rows = {r.view_name: r for r in views.view_refresh(spark, sf001).collect()}
+    con = duck(sf001)
+    n_served = con.execute(f"SELECT count(*) FROM ({served.PRECONF_TXS_SQL})").fetchone()[0]
+    assert rows["opened_commitments_all"].snapshot_changed and rows["opened_commitments_all"].published
+    if rows["preconf_txs"].published:
+        assert rows["preconf_txs"].rows_after == n_served
+    assert rows["preconf_txs"].rows_before < rows["preconf_txs"].rows_after or not rows["preconf_txs"].snapshot_changed
