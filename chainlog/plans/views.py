@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from chainlog.operators import enrich, preconf, reconcile, staking
 from chainlog.functions.columns import prefix_hex
 from chainlog.operators.dedup import first_per_key, normalize_columns, null_key, require_key_columns
-from chainlog.plans.ingest import DEFAULT_CUTOFF, ingest_tables, landed_batches, new_rows, quarantine_name
+from chainlog.plans.ingest import DEFAULT_CUTOFF, BatchReport, ingest_tables, landed_batches, new_rows, quarantine_name
 from chainlog.plans.landed import Landed
 from chainlog.sources.store import CHUNK, Store
 
@@ -189,6 +190,18 @@ def snapshot_diff(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_
     return removed.unionByName(added)
 
 
+def _ingest_new_rows(store: Store, table: str, landed: DataFrame) -> tuple[str, DataFrame, BatchReport]:
+    """Quarantine, then append the rows insert-if-absent adds; return them, checkpointed, with a report."""
+    batch = normalize_columns(landed)
+    keys = require_key_columns(batch, table)
+    counts = batch.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(null_key(keys), F.lit(1))).alias("bad")).first()
+    rejected = store.append(quarantine_name(table), batch.where(null_key(keys)), partitioned=False) if counts.bad else 0
+    fresh = new_rows(store, table, batch).checkpoint()
+    added = store.append(table, fresh)
+    rows, top = store.stats(table)
+    return table, fresh, BatchReport(table, counts.n, rejected, added, rows, top)
+
+
 def refresh_incremental(
     store: Store, batches: dict[str, DataFrame], chain_txs: DataFrame, reports: list | None = None
 ) -> DataFrame:
@@ -210,21 +223,15 @@ def refresh_incremental(
     underneath them.
     """
     reports = [] if reports is None else reports
-    touched_parts, opened_changed = [], []
     others = {t: df for t, df in batches.items() if t not in COMMITMENT_TABLES}
     if others:
         reports += ingest_tables(store, others)
-    for table, landed in batches.items():
-        if table not in COMMITMENT_TABLES:
-            continue
-        batch = normalize_columns(landed)
-        keys = require_key_columns(batch, table)
-        store.append(quarantine_name(table), batch.where(null_key(keys)), partitioned=False)
-        fresh = new_rows(store, table, batch).checkpoint()
-        touched_parts.append(fresh.select("commitmentindex"))
-        if table in OPENED_INPUTS:
-            opened_changed.append(fresh.select("commitmentindex"))
-        reports += ingest_tables(store, {table: fresh})
+    mine = [(t, df) for t, df in batches.items() if t in COMMITMENT_TABLES]
+    with ThreadPoolExecutor(max_workers=max(1, len(mine))) as pool:
+        done = list(pool.map(lambda item: _ingest_new_rows(store, *item), mine))
+    touched_parts = [fresh.select("commitmentindex") for _, fresh, _ in done]
+    opened_changed = [fresh.select("commitmentindex") for t, fresh, _ in done if t in OPENED_INPUTS]
+    reports += [report for _, _, report in done]
     if not touched_parts:
         return store.read(SERVED_VIEW)
     old_opened = store.read(OPENED_VIEW)
