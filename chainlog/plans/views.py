@@ -203,7 +203,11 @@ def _ingest_new_rows(store: Store, table: str, landed: DataFrame) -> tuple[str,
 
 
 def refresh_incremental(
-    store: Store, batches: dict[str, DataFrame], chain_txs: DataFrame, reports: list | None = None
+    store: Store,
+    batches: dict[str, DataFrame],
+    chain_txs: DataFrame,
+    reports: list | None = None,
+    touched_out: list | None = None,
 ) -> DataFrame:
     """Ingest new batches and recompute the served view only for the commitments they touch.
 
@@ -217,7 +221,8 @@ def refresh_incremental(
     view equals a full build.
 
     Tables other than the four commitment tables are ingested as they are.
-    Ingest reports are appended to ``reports`` when it is given.  The new
+    Ingest reports are appended to ``reports``, and the checkpointed set of
+    touched commitment indexes to ``touched_out``, when they are given.  The new
     rows, the old opened view and the L1 keys stored before the lookup are
     checkpointed: they must not be recomputed once the store has changed
     underneath them.
@@ -250,6 +255,8 @@ def refresh_incremental(
     )
     via_hash = keyed.join(changed_hashes, "hash", "left_semi").select("commitmentindex")
     touched = reduce(DataFrame.unionByName, [*touched_parts, via_l1, via_hash]).distinct().checkpoint()
+    if touched_out is not None:
+        touched_out.append(touched)
 
     def only_touched(df: DataFrame) -> DataFrame:
         return df.join(touched, "commitmentindex", "left_semi")
