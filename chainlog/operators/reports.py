@@ -390,3 +390,27 @@ def bid_deciles(opened: DataFrame) -> DataFrame:
     return walked.select(
         F.explode(F.filter(F.sequence(F.lit(1), F.lit(10)), hits)).alias("decile"), "bid", "cum"
     ).select(F.col("decile").cast("int"), F.col("bid").alias("upper_bid"), F.col("cum").cast("long").alias("rows_at_or_below"))
+
+
+def committer_on_time_rate(preconf: DataFrame, l1: DataFrame) -> DataFrame:
+    """Per committer, how many served commitments landed in exactly the promised block.
+
+    Each served row is matched to the L1 block of its transaction; rows with
+    no promised block count as unknown.  ``on_time_rate`` is on-time rows
+    over rows with a known block, NULL when there are none.
+    """
+    blocks = l1.select("hash", F.col("block_number").alias("l1_block")).distinct()
+    rows = preconf.join(blocks, "hash", "left")
+    delay = F.col("l1_block") - F.col("inc_block_number")
+    agg = rows.groupBy("committer").agg(
+        count_rows().alias("served"),
+        count_true(delay == 0).alias("on_time"),
+        count_true(delay > 0).alias("late"),
+        count_true(delay < 0).alias("early"),
+        count_true(F.col("inc_block_number").isNull()).alias("unknown_block"),
+        count_true("isslash").alias("slashed"),
+        count_true(F.col("isslash") & (delay == 0)).alias("slashed_on_time"),
+    )
+    known = F.col("served") - F.col("unknown_block")
+    rate = F.when(known != 0, F.col("on_time").cast("double") / known.cast("double"))
+    return agg.withColumn("on_time_rate", rate)

@@ -252,3 +252,22 @@ def slash_risk_model(spark: SparkSession, base: str) -> DataFrame:
     return slash_risk(
         landed.opened(), landed.stored("unopenedcommitmentstored"), landed.stored("commitmentprocessed"), landed.raw("chain_txs")
     )
+
+
+def committer_on_time_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per committer, served commitments that landed on time, early or late, with slashes."""
+    landed = Landed(spark, base)
+    return reports.committer_on_time_rate(landed.preconf(), landed.l1())
+
+
+COMMITTER_ON_TIME_RATE_SQL = f"""WITH {PRECONF_CTE},
+r AS (SELECT p.*, l.block_number - p.inc_block_number AS d
+      FROM preconf p LEFT JOIN (SELECT DISTINCT hash, block_number FROM l1) l ON p.hash = l.hash),
+a AS (SELECT committer, count(*) AS served, count(*) FILTER (WHERE d = 0) AS on_time,
+             count(*) FILTER (WHERE d > 0) AS late, count(*) FILTER (WHERE d < 0) AS early,
+             count(*) FILTER (WHERE inc_block_number IS NULL) AS unknown_block,
+             count(*) FILTER (WHERE isslash) AS slashed, count(*) FILTER (WHERE isslash AND d = 0) AS slashed_on_time
+      FROM r GROUP BY committer)
+SELECT *, CASE WHEN served - unknown_block = 0 THEN NULL
+               ELSE CAST(on_time AS DOUBLE) / (served - unknown_block) END AS on_time_rate
+FROM a"""

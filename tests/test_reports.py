@@ -26,6 +26,7 @@ CASES = [
     ("tx_commitment_fanout", reports.tx_commitment_fanout, reports.TX_COMMITMENT_FANOUT_SQL),
     ("bid_rollup", reports.bid_rollup, reports.BID_ROLLUP_SQL),
     ("bid_deciles", reports.bid_deciles, reports.BID_DECILES_SQL),
+    ("committer_on_time_rate", reports.committer_on_time_rate, reports.COMMITTER_ON_TIME_RATE_SQL),
 ]
 
 
