@@ -67,7 +67,7 @@ def publish_audited(store: Store, name: str, rows: DataFrame, unique: tuple[str,
     if violations:
         store.publish(f"{name}__violations", bad)
     if publish:
-        store._commit(name, written.schema, staged.rsplit("/", 1)[1], partitioned=False, has_files=True)
+        store.commit_snapshot(name, written.schema, staged.rsplit("/", 1)[1])
     return ViewResult(name, computed, violations, publish or had_snapshot)
 
 

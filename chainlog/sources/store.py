@@ -11,6 +11,8 @@ current.  Two kinds of writes exist:
 * ``publish``: a complete new snapshot in a fresh folder.  Readers keep
   seeing the previous snapshot until the commit line is written, so a
   failed refresh leaves the old contents.
+* ``compact``: the current rows rewritten into a fresh folder, for tables
+  that many small appends have fragmented.
 
 Nothing is ever deleted or overwritten, so a job that dies part-way can be
 rerun: appends are made idempotent by the callers' anti joins on the key.
@@ -104,7 +106,12 @@ class Store:
         return StructType.fromJson(m["schema"]) if m else None
 
     def read(self, name: str) -> DataFrame:
-        """The current rows; a partitioned table carries ``block_chunk`` last."""
+        """The current rows; a partitioned table carries ``block_chunk`` last.
+
+        Every file in the table's current data folder is read, including files
+        of an append whose commit line was never written: a replayed batch
+        then finds those keys stored and does not add them twice.
+        """
         m = self.meta(name)
         if m is None:
             raise FileNotFoundError(f"no table {name} in {self.root}")
@@ -112,21 +119,23 @@ class Store:
         if m.get("partitioned"):
             schema = StructType(schema.fields + [StructField(CHUNK, LongType())])
         data = f"{self.path(name)}/{m['data']}"
-        if not m.get("has_files"):
-            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema)
         if m.get("partitioned"):
             reader = reader.option("basePath", data)
-        return reader.parquet(data)
+        try:
+            return reader.parquet(data)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
-    def _commit(self, name: str, schema: StructType, data: str, partitioned: bool, has_files: bool, **extra) -> None:
+    def _commit(self, name: str, schema: StructType, data: str, partitioned: bool, **extra) -> None:
         previous = self.meta(name)
+        kept = {k: previous[k] for k in ("rows", "max_block") if previous and k in previous}
         record = {
             "seq": (previous["seq"] + 1) if previous else 0,
             "schema": schema.jsonValue(),
             "data": data,
             "partitioned": partitioned,
-            "has_files": has_files,
+            **kept,
             **extra,
         }
         line = self.spark.createDataFrame([(json.dumps(record),)], "value string")
@@ -136,7 +145,7 @@ class Store:
     def create(self, name: str, schema: StructType, partitioned: bool) -> None:
         """Create an empty table with a schema, unless it exists."""
         if not self.exists(name):
-            self._commit(name, schema, "data", partitioned, has_files=False)
+            self._commit(name, schema, "data", partitioned)
 
     def evolve(self, name: str, batch_schema: StructType) -> StructType:
         """The table schema after adding the batch's unseen columns, in the batch's order."""
@@ -172,18 +181,41 @@ class Store:
             got = out.agg(F.count(F.lit(1)).alias("n"), top.alias("m")).first()
             if got.n == 0:
                 return 0
+            previous = self.meta(name)
+            folder = previous["data"] if previous else "data"
+            # New columns are committed before any file holds them, so no written value is ever hidden.
+            if previous is None or previous["schema"] != schema.jsonValue():
+                self._commit(name, schema, folder, partitioned)
             writer = out.write.mode("append")
             if partitioned:
                 writer = writer.partitionBy(CHUNK)
-            writer.parquet(f"{self.path(name)}/data")
+            writer.parquet(f"{self.path(name)}/{folder}")
         finally:
             out.unpersist()
         rows, top_block = self.stats(name)
-        self._commit(
-            name, schema, "data", partitioned, has_files=True, rows=rows + got.n, max_block=max(top_block, got.m or 0)
-        )
+        self._commit(name, schema, folder, partitioned, rows=rows + got.n, max_block=max(top_block, got.m or 0))
         return got.n
 
+    def compact(self, name: str, files_per_chunk: int = 1) -> str:
+        """Rewrite a table's current rows into a fresh folder and make it current.
+
+        Appends leave small files; this rewrites them, ``files_per_chunk``
+        per block chunk for a partitioned table.  The old folder stays, so
+        readers holding it are not disturbed; later appends go to the new one.
+        """
+        m = self.meta(name)
+        if m is None:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        rows = self.read(name)
+        folder = f"compact-{uuid.uuid4().hex[:12]}"
+        if m.get("partitioned"):
+            rows = rows.repartition(F.col(CHUNK), (F.xxhash64(*rows.columns) % files_per_chunk))
+            rows.write.mode("errorifexists").partitionBy(CHUNK).parquet(f"{self.path(name)}/{folder}")
+        else:
+            rows.write.mode("errorifexists").parquet(f"{self.path(name)}/{folder}")
+        self._commit(name, StructType.fromJson(m["schema"]), folder, bool(m.get("partitioned")))
+        return folder
+
     def publish(self, name: str, df: DataFrame, partition_by: str | None = None, **extra) -> str:
         """Write a complete snapshot in a new folder, then make it current."""
         folder = f"snapshot-{uuid.uuid4().hex[:12]}"
@@ -192,7 +224,11 @@ class Store:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{self.path(name)}/{folder}")
         schema = StructType([f for f in df.schema.fields if f.name != partition_by])
-        self._commit(name, schema, folder, partitioned=partition_by == CHUNK, has_files=True, **extra)
+        self._commit(name, schema, folder, partitioned=partition_by == CHUNK, **extra)
         return folder
 
+    def commit_snapshot(self, name: str, schema: StructType, folder: str) -> None:
+        """Make an already written snapshot folder of ``name`` current."""
+        self._commit(name, schema, folder, partitioned=False)
+
     overwrite = publish

@@ -211,3 +211,36 @@ def test_view_refresh(spark, sf001):
     if rows["preconf_txs"].published:
         assert rows["preconf_txs"].rows_after == n_served
     assert rows["preconf_txs"].rows_before < rows["preconf_txs"].rows_after or not rows["preconf_txs"].snapshot_changed
+
+
+def test_replay_after_uncommitted_append_adds_nothing(spark, sf0001):
+    store = Store.fresh(spark, "crash")
+    table = "commitmentprocessed"
+    batches = ingest.landed_batches(spark, sf0001, [table], before=ingest.DEFAULT_CUTOFF)
+    later = ingest.landed_batches(spark, sf0001, [table], since=ingest.DEFAULT_CUTOFF)[table]
+    ingest.ingest_batch(store, table, batches[table])
+    # The files of an append land, but its commit line is never written, as if the driver died.
+    from chainlog.operators.dedup import normalize_columns
+    from chainlog.sources.store import with_chunk
+
+    lost = ingest.new_rows(store, table, normalize_columns(later)).checkpoint()
+    with_chunk(lost).write.mode("append").partitionBy(CHUNK).parquet(f"{store.path(table)}/data")
+    ingest.ingest_batch(store, table, later)
+    stored = store.read(table)
+    assert stored.count() == stored.select("block_number", "hash").distinct().count()
+    assert assert_same(stored.drop(CHUNK), duck(sf0001), ingest.INSERT_IF_ABSENT_SQL) > 0
+
+
+def test_compaction_keeps_rows_and_later_appends(spark, sf0001):
+    store = Store.fresh(spark, "compact")
+    table = "commitmentprocessed"
+    for part in (ingest.landed_batches(spark, sf0001, [table], before=ingest.DEFAULT_CUTOFF),
+                 ingest.landed_batches(spark, sf0001, [table], since=ingest.DEFAULT_CUTOFF)):
+        ingest.ingest_batch(store, table, part[table])
+    before = sorted(spark_rows(store.read(table)), key=repr)
+    files_before = len(store.read(table).inputFiles())
+    store.compact(table)
+    assert sorted(spark_rows(store.read(table)), key=repr) == before
+    assert len(store.read(table).inputFiles()) <= files_before
+    again = ingest.ingest_batch(store, table, ingest.landed_batches(spark, sf0001, [table])[table])
+    assert again.added_rows == 0 and store.read(table).count() == len(before)
