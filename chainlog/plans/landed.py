@@ -75,10 +75,11 @@ class Landed:
         )
 
 
-def _stored_cte(alias: str, table: str, key: str) -> str:
+def _stored_cte(alias: str, table: str, key: str, before: str | None = None) -> str:
+    source = table if before is None else f"(SELECT * FROM {table} WHERE fetched_at < TIMESTAMPTZ '{before}')"
     return (
         f"{alias} AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
-        f"(PARTITION BY block_number, {key} ORDER BY fetched_at, log_index) AS rn FROM {table} "
+        f"(PARTITION BY block_number, {key} ORDER BY fetched_at, log_index) AS rn FROM {source} "
         f"WHERE block_number IS NOT NULL AND {key} IS NOT NULL) WHERE rn = 1)"
     )
 
@@ -90,42 +91,54 @@ STORED_PROCESSED_SQL = _stored_cte("s_processed", "commitmentprocessed", "hash")
 STORED_STAKED_SQL = _stored_cte("s_staked", "staked", "valBLSPubKey")
 STORED_STAKED_OLD_SQL = _stored_cte("s_staked_old", "staked_old", "valBLSPubKey")
 
-UNION_VERSIONS_CTE = f"""{STORED_OPENED_V1_SQL},
-{STORED_OPENED_V2_SQL},
-o_union AS (
+
+def union_versions_ctes(x: str = "", before: str | None = None) -> str:
+    """CTEs ending in ``o_union{x}``: both versions' stored rows on the shared columns."""
+    return f"""{_stored_cte(f"s_opened_v1{x}", "openedcommitmentstored", "hash", before)},
+{_stored_cte(f"s_opened_v2{x}", "openedcommitmentstoredv2", "hash", before)},
+o_union{x} AS (
   SELECT 2 AS version, commitmentIndex AS commitmentindex, txnHash AS txnhash, blockNumber AS blocknumber,
          bidder, bidAmt AS bid, decayStartTimeStamp AS decaystarttimestamp,
          decayEndTimeStamp AS decayendtimestamp, dispatchTimestamp AS dispatchtimestamp
-  FROM s_opened_v2
+  FROM s_opened_v2{x}
   UNION ALL
   SELECT 1, commitmentIndex, txnHash, blockNumber, bidder, bid, decayStartTimeStamp, decayEndTimeStamp,
          dispatchTimestamp
-  FROM s_opened_v1)"""
+  FROM s_opened_v1{x})"""
+
 
-OPENED_ALL_CTE = f"""{UNION_VERSIONS_CTE},
-o_all AS (
+def opened_all_ctes(x: str = "", before: str | None = None) -> str:
+    """CTEs ending in ``o_all{x}``: one current opened row per commitment and transaction."""
+    return f"""{union_versions_ctes(x, before)},
+o_all{x} AS (
   SELECT commitmentindex, txnhash, blocknumber, bidder, bid, decaystarttimestamp, decayendtimestamp,
          dispatchtimestamp
   FROM (SELECT *, row_number() OVER (PARTITION BY commitmentindex, txnhash ORDER BY
           blocknumber DESC NULLS FIRST, version DESC, bidder ASC NULLS FIRST, bid ASC NULLS FIRST,
           decaystarttimestamp ASC NULLS FIRST, decayendtimestamp ASC NULLS FIRST,
           dispatchtimestamp ASC NULLS FIRST) AS rn
-        FROM o_union)
+        FROM o_union{x})
   WHERE rn = 1)"""
 
-L1_FROM_EMPTY_CTE = f"""{OPENED_ALL_CTE},
-l1 AS (
+
+def l1_ctes(x: str = "", before: str | None = None) -> str:
+    """CTEs ending in ``l1{x}``: the L1 rows a lookup from empty storage stores."""
+    return f"""{opened_all_ctes(x, before)},
+l1{x} AS (
   SELECT DISTINCT hash, block_number, transaction_index, "from", "to", value, gas_price, status, "timestamp",
          extra_data
   FROM chain_txs
   WHERE chain = 'l1'
     AND hash IN (SELECT CASE WHEN starts_with(txnhash, '0x') THEN txnhash ELSE '0x' || txnhash END
-                 FROM o_all WHERE blocknumber > 0))"""
+                 FROM o_all{x} WHERE blocknumber > 0))"""
 
-PRECONF_CTE = f"""{L1_FROM_EMPTY_CTE},
-{STORED_UNOPENED_SQL},
-{STORED_PROCESSED_SQL},
-pj AS (
+
+def preconf_ctes(x: str = "", before: str | None = None) -> str:
+    """CTEs ending in ``preconf{x}``: the served view over the landed rows (fetched before ``before``)."""
+    return f"""{l1_ctes(x, before)},
+{_stored_cte(f"s_unopened{x}", "unopenedcommitmentstored", "hash", before)},
+{_stored_cte(f"s_processed{x}", "commitmentprocessed", "hash", before)},
+pj{x} AS (
   SELECT u.commitmentIndex AS commitmentindex, u.committer, u.commitmentDigest AS commitmentdigest,
          '0x' || o.txnhash AS txnhash, p.isSlash AS isslash, o.blocknumber AS inc_block_number, l.hash,
          l."timestamp", l.extra_data AS builder_graffiti, o.bidder, o.bid, o.decaystarttimestamp,
@@ -136,15 +149,21 @@ pj AS (
                                 ELSE CAST(o.decayendtimestamp - o.decaystarttimestamp AS DOUBLE)
                                      / CAST(o.decayendtimestamp - o.dispatchtimestamp AS DOUBLE) END,
                            0.0), 0.0) + 0.0 AS decay_multiplier
-  FROM s_unopened u
-  JOIN o_all o ON u.commitmentIndex = o.commitmentindex
-  JOIN s_processed p ON u.commitmentIndex = p.commitmentIndex
-  JOIN l1 l ON '0x' || o.txnhash = l.hash),
-preconf AS (
+  FROM s_unopened{x} u
+  JOIN o_all{x} o ON u.commitmentIndex = o.commitmentindex
+  JOIN s_processed{x} p ON u.commitmentIndex = p.commitmentIndex
+  JOIN l1{x} l ON '0x' || o.txnhash = l.hash),
+preconf{x} AS (
   SELECT commitmentindex, committer, commitmentdigest, txnhash, isslash, inc_block_number, hash, "timestamp",
          builder_graffiti, bidder, bid, decaystarttimestamp, decayendtimestamp, dispatchtimestamp, bid_eth,
          date, decay_multiplier, decay_multiplier * bid_eth AS decayed_bid_eth
-  FROM pj)"""
+  FROM pj{x})"""
+
+
+UNION_VERSIONS_CTE = union_versions_ctes()
+OPENED_ALL_CTE = opened_all_ctes()
+L1_FROM_EMPTY_CTE = l1_ctes()
+PRECONF_CTE = preconf_ctes()
 
 LIFECYCLE_CTE = f"""{OPENED_ALL_CTE},
 {STORED_UNOPENED_SQL},

@@ -29,7 +29,7 @@ from chainlog.operators import enrich, preconf, reconcile, staking
 from chainlog.functions.columns import prefix_hex
 from chainlog.operators.dedup import first_per_key, normalize_columns, null_key, require_key_columns
 from chainlog.plans.ingest import DEFAULT_CUTOFF, BatchReport, ingest_tables, landed_batches, new_rows, quarantine_name
-from chainlog.plans.landed import Landed
+from chainlog.plans.landed import Landed, preconf_ctes
 from chainlog.sources.store import CHUNK, Store
 
 OPENED_VIEW = "opened_commitments_all"
@@ -202,6 +202,17 @@ def _ingest_new_rows(store: Store, table: str, landed: DataFrame) -> tuple[str,
     return table, fresh, BatchReport(table, counts.n, rejected, added, rows, top)
 
 
+_PRECONF_COLS = """commitmentindex, committer, commitmentdigest, txnhash, isslash, inc_block_number, hash,
+  "timestamp", builder_graffiti, bidder, bid, decaystarttimestamp, decayendtimestamp, dispatchtimestamp, bid_eth,
+  date, decay_multiplier, decayed_bid_eth"""
+
+SNAPSHOT_DIFF_SQL = f"""WITH {preconf_ctes("_a", "2026-03-15 00:00:00+00")},
+{preconf_ctes("_b")}
+SELECT 'removed' AS change, * FROM (SELECT {_PRECONF_COLS} FROM preconf_a EXCEPT ALL SELECT {_PRECONF_COLS} FROM preconf_b)
+UNION ALL
+SELECT 'added', * FROM (SELECT {_PRECONF_COLS} FROM preconf_b EXCEPT ALL SELECT {_PRECONF_COLS} FROM preconf_a)"""
+
+
 def refresh_incremental(
     store: Store,
     batches: dict[str, DataFrame],

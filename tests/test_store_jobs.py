@@ -173,6 +173,10 @@ def test_batch_cycle_and_second_cycle_changes_nothing(spark, sf001):
     assert before == after
 
 
+def test_snapshot_diff_matches_duckdb(spark, sf001):
+    assert assert_same(views.snapshot_diff(spark, sf001), duck(sf001), views.SNAPSHOT_DIFF_SQL) > 0
+
+
 def test_snapshot_diff_law(spark, sf001):
     from collections import Counter
 
