@@ -37,8 +37,22 @@ def registry_side(registry: DataFrame) -> DataFrame:
 
 
 def route(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
-    """Logs of configured events, one per (chain, hash, log_index), with the registry name and inputs."""
-    reg = registry.select("chain", "address", "topic0", "name", "inputs")
+    """Logs of configured events, one per (chain, hash, log_index), with the registry name and layout.
+
+    The input layout (slots, counts, dynamic inputs) depends only on the
+    registry row, so it is computed on the registry before the join.
+    """
+    slots = _slots(F.col("inputs"))
+    reg = registry.select("chain", "address", "topic0", "name", "inputs").select(
+        "chain",
+        "address",
+        "topic0",
+        "name",
+        "inputs",
+        slots.alias("slots"),
+        F.size(F.filter(slots, lambda x: x["indexed"])).alias("n_indexed"),
+        F.filter(slots, _dynamic).alias("dynamic_slots"),
+    ).withColumn("n_data", F.size("slots") - F.col("n_indexed"))
     logs = raw_logs.withColumn("topic0", first_topic(F.col("topics")))
     routed = logs.join(registry_side(reg), ["chain", "address", "topic0"])
     return first_per_key(routed, LOG_KEY, [F.col("fetched_at").asc()]).drop("topic0")
@@ -67,8 +81,7 @@ def _dynamic(s: Column) -> Column:
 
 
 def _with_layout(routed: DataFrame) -> DataFrame:
-    body = F.lower(words.strip_0x(F.col("data")))
-    return routed.withColumn("body", body).withColumn("slots", _slots(F.col("inputs")))
+    return routed.withColumn("body", F.lower(words.strip_0x(F.col("data"))))
 
 
 def _data_word(slot: Column) -> Column:
@@ -86,21 +99,17 @@ def _content(s: Column) -> tuple[Column, Column, Column]:
 
 def malformed_reason() -> Column:
     """The first reason a routed log cannot be decoded, or NULL."""
-    slots = F.col("slots")
-    n_indexed = F.size(F.filter(slots, lambda s: s["indexed"]))
-    n_data = F.size(slots) - n_indexed
     n_bytes = F.length("body") / 2
 
     def past_data(s: Column) -> Column:
         offset, length, _ = _content(s)
-        bad = offset.isNull() | (offset + 32 > n_bytes) | length.isNull() | (offset + 32 + length > n_bytes)
-        return _dynamic(s) & bad
+        return offset.isNull() | (offset + 32 > n_bytes) | length.isNull() | (offset + 32 + length > n_bytes)
 
     return (
-        F.when(F.size("topics") != n_indexed + 1, F.lit("topic_count"))
+        F.when(F.size("topics") != F.col("n_indexed") + 1, F.lit("topic_count"))
         .when((F.length("body") % 2 == 1) | ~F.col("body").rlike("^[0-9a-f]*$"), F.lit("odd_hex"))
-        .when(F.length("body") < n_data * words.WORD_HEX, F.lit("short_data"))
-        .when(F.exists(slots, past_data), F.lit("bad_offset"))
+        .when(F.length("body") < F.col("n_data") * words.WORD_HEX, F.lit("short_data"))
+        .when(F.exists(F.col("dynamic_slots"), past_data), F.lit("bad_offset"))
     )
 
 
