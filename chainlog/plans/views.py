@@ -156,12 +156,18 @@ def publish_views(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_cycle(store: Store, batches: dict[str, DataFrame], chain_txs: DataFrame, gap_free: bool = False) -> list[ViewResult]:
-    """One cycle: ingest, reconcile, L1 lookup, served view, staking repair."""
+    """One cycle: ingest, then reconcile, L1 lookup and served view in order, and the staking repair.
+
+    The staking repair reads only the staking tables, so it runs in its own
+    thread beside the commitment views.
+    """
     ingest_tables(store, batches)
-    results = [refresh_opened(store)]
-    enrich_l1(store, chain_txs, gap_free)
-    results.append(refresh_served(store))
-    repair_staking(store)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        staking_done = pool.submit(repair_staking, store)
+        results = [refresh_opened(store)]
+        enrich_l1(store, chain_txs, gap_free)
+        results.append(refresh_served(store))
+        staking_done.result()
     return results
 
 
