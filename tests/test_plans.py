@@ -53,3 +53,13 @@ def test_ingest_anti_join_reads_only_touched_chunks(spark, sf0001):
     keys = stored_keys_in_chunks(store, "commitmentprocessed", ["block_number", "hash"], batch.limit(1))
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(block_chunk" in plan and "block_chunk" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_dedup_and_aggregates_combine_before_the_shuffle(spark, sf0001):
+    import re
+
+    plan = served.preconf_txs(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # Each Exchange below a dedup window sits on a partial WindowGroupLimit: one row per key per task.
+    assert re.search(r"Exchange hashpartitioning\(block_number#\d+L, hash#\d+, \d+\).*\n\s*\+- WindowGroupLimit .*Partial", plan)
+    spend = reports.bidder_daily_spend(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in spend and "partial_sum" in spend
