@@ -132,9 +132,6 @@ def ingest_raw_logs(spark: SparkSession, base: str) -> DataFrame:
     return _store_raw_logs(spark, base)[1]
 
 
-MULTI_EVENT_SCHEMA = "chain string, name string, routed_logs bigint, quarantined_logs bigint, stored_rows bigint, error string"
-
-
 def multi_event_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Route every configured event of both chains to its own table and report per event.
 

@@ -17,9 +17,6 @@ EVENT_TABLES = (
 # Tables keyed by validator key instead of the carrying transaction.
 STAKING_TABLES = ("staked", "staked_old")
 
-COMMON_COLUMNS = ("block_number", "hash", "log_index", "from", "timestamp", "fetched_at")
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
