@@ -17,6 +17,7 @@ EVENT_TABLES = (
 # Tables keyed by validator key instead of the carrying transaction.
 STAKING_TABLES = ("staked", "staked_old")
 
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
