@@ -197,15 +197,21 @@ def snapshot_diff(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_
 
 
 def _ingest_new_rows(store: Store, table: str, landed: DataFrame) -> tuple[str, DataFrame, BatchReport]:
-    """Quarantine, then append the rows insert-if-absent adds; return them, checkpointed, with a report."""
+    """Quarantine, append the rows insert-if-absent adds, and return the batch's commitments.
+
+    The commitments returned are those of every keyed row of the batch, new or
+    not: a replay after a failed attempt finds some rows already stored, and
+    their commitments must still be recomputed.
+    """
     batch = normalize_columns(landed)
     keys = require_key_columns(batch, table)
     counts = batch.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(null_key(keys), F.lit(1))).alias("bad")).first()
     rejected = store.append(quarantine_name(table), batch.where(null_key(keys)), partitioned=False) if counts.bad else 0
+    commitments = batch.where(~null_key(keys)).select("commitmentindex").distinct().checkpoint()
     fresh = new_rows(store, table, batch).checkpoint()
     added = store.append(table, fresh)
     rows, top = store.stats(table)
-    return table, fresh, BatchReport(table, counts.n, rejected, added, rows, top)
+    return table, commitments, BatchReport(table, counts.n, rejected, added, rows, top)
 
 
 _PRECONF_COLS = """commitmentindex, committer, commitmentdigest, txnhash, isslash, inc_block_number, hash,
@@ -228,8 +234,9 @@ def refresh_incremental(
 ) -> DataFrame:
     """Ingest new batches and recompute the served view only for the commitments they touch.
 
-    Touched commitments are those with new unopened, opened or processed
-    rows, those whose promised transaction got a new L1 row, and those
+    Touched commitments are those with unopened, opened or processed rows in
+    the batch (new or replayed), those whose promised transaction got a new
+    L1 row, and those
     sharing a promised hash with a commitment whose opened row changed (the
     hash may have stopped or started being looked up).  Every served row
     depends only on its commitment's events and on the L1 row of its promised
@@ -251,8 +258,8 @@ def refresh_incremental(
     mine = [(t, df) for t, df in batches.items() if t in COMMITMENT_TABLES]
     with ThreadPoolExecutor(max_workers=max(1, len(mine))) as pool:
         done = list(pool.map(lambda item: _ingest_new_rows(store, *item), mine))
-    touched_parts = [fresh.select("commitmentindex") for _, fresh, _ in done]
-    opened_changed = [fresh.select("commitmentindex") for t, fresh, _ in done if t in OPENED_INPUTS]
+    touched_parts = [commitments for _, commitments, _ in done]
+    opened_changed = [commitments for t, commitments, _ in done if t in OPENED_INPUTS]
     reports += [report for _, _, report in done]
     if not touched_parts:
         return store.read(SERVED_VIEW)
