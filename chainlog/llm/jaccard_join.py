@@ -6,19 +6,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlog.llm.shingles import mix, shingle_set
-from chainlog.llm.tables import rows_of, summed
 from chainlog.llm.texts import documents
 from chainlog.operators.components import connected_components
 from chainlog.sources.store import work_dir
 
 #: Per cent of the union that two documents must share.
 PERCENT = 75
-#: Counters of the frequency table that orders the shingles.  More make the order finer on large corpora.
-SLOTS = 1 << 18
+#: Shingles, as a part of a set, that two linked sets share among the first ones of a seeded order.
+#: More of them cost more rows and leave fewer candidates.
+EXTRA = 20
+FIRST = "shingle long, id long, n int, need int"
 #: Texts compared in one task: a larger family is cut into blocks and every pair of blocks compared.
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1_000_000
@@ -33,28 +34,28 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     1. A set is known by a 64-bit hash of all its shingles, so exact copies are one
        set from here on, however many there are.
-    2. Under any order of all shingles, two sets that link share one of their
-       first ``n - ceil(n * percent / 100) + 1``.  Under the first order, rare
-       shingles first, sets that share such a prefix shingle are chained, and
-       chains joined into families.  A shingle common to many sets costs a row
-       per set, never a pair.
-    3. Within a family, pairs must share a prefix shingle under two more,
-       unrelated orders as well; those that pass all three are verified by
-       counting their overlap.  Pairs already connected are skipped, and only
-       links that connect something leave a task.
+    2. Under any order of all shingles, two sets that share ``o`` of them share
+       ``k`` among the first ``n - o + k`` of each.  The first order is by hash,
+       which needs no counts: only these first shingles are shuffled.
+    3. That shuffle counts how many sets hold each, which gives the second
+       order, rare ones first.  A set needs ``k`` partners' shingles, so most
+       sets, whose shingles are nearly all their own, drop out here; the others
+       keep just enough rare ones to meet every partner.  Sets that meet are
+       chained and chains joined into families: a shingle common to many sets
+       costs a row for each, never a pair.
+    4. Within a family, pairs must also share first shingles under three more
+       orders, and those that do are verified by counting their overlap.
+       Pairs already connected are skipped, and only links that connect
+       something leave a task.
 
     A text with no words, or NULL, has an empty set and links with nothing.
     Rows that repeat an id are one document if their texts are alike.
     """
     work_dir(docs.sparkSession)
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    passed = docs.mapInArrow(_summaries, "doc long, n long, id long, block int, data binary").checkpoint()
-    sets = passed.where(F.col("block").isNull()).select("doc", "n", "id")
-    load = docs.sparkSession.sparkContext.broadcast(summed(passed.where(F.col("block").isNotNull()), SLOTS, np.uint32))
-    prefixes = docs.mapInArrow(_prefix_rows(load, percent), "shingle long, id long")
-    chains = prefixes.repartition("shingle").sortWithinPartitions("shingle", "id").mapInArrow(_chains, "a long, b long")
-    families = connected_components(chains, "a", "b")
-    links = _family_links(docs, sets, families, _verifier(load, percent))
+    sets = docs.mapInArrow(_summaries, "doc long, n long, id long").checkpoint()
+    families = connected_components(_chains(docs.mapInArrow(_first_shingles(percent), FIRST), percent), "a", "b")
+    links = _family_links(docs, sets, families, _verifier(percent))
     linked = connected_components(links, "a", "b")
 
     distinct = sets.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("doc").alias("first"))
@@ -68,81 +69,66 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles % np.uint64(SLOTS)).astype(np.int64)
-
-
 def _prefix_length(n: int, percent: int) -> int:
+    """How many first shingles of a set hold one that any linked set shares."""
     return n - (n * percent + 99) // 100 + 1
 
 
+def _extra(n: int) -> int:
+    return max(1, n * EXTRA // 100)
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and the task's counts of shingles by slot, copies counted once."""
-    load, seen = np.zeros(SLOTS, np.uint32), set()
     for batch in batches:
-        sizes, ids = [], []
-        for text in batch.column(1).to_pylist():
-            shingles = shingle_set(text)
-            sizes.append(len(shingles))
-            ids.append(_set_id(shingles) if len(shingles) else None)
-            if len(shingles) and ids[-1] not in seen:
-                seen.add(ids[-1])
-                np.add.at(load, _slots(shingles), 1)
-        rows = len(sizes)
-        yield _record(doc=batch.column(0), n=pa.array(sizes, pa.int64()), id=pa.array(ids, pa.int64()), block=pa.nulls(rows, pa.int32()), data=pa.nulls(rows, pa.binary()))
-    blocks, data = rows_of(load)
-    none = pa.nulls(len(blocks), pa.int64())
-    yield _record(doc=none, n=none, id=none, block=pa.array(blocks, pa.int32()), data=pa.array(data, pa.binary()))
+        sets = [shingle_set(text) for text in batch.column(1).to_pylist()]
+        ids = [_set_id(s) if len(s) else None for s in sets]
+        yield _record(doc=batch.column(0), n=pa.array([len(s) for s in sets], pa.int64()), id=pa.array(ids, pa.int64()))
 
 
 def _record(**columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
-def _prefix_rows(load, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _first_shingles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The first shingles of each set by hash, with its size and how many of them it shares with any linked set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            heads, owners = [], []
+            heads, owners, counts, needs = [np.empty(0, np.uint64)], [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text)
                 if not len(shingles) or (own := _set_id(shingles)) in seen:
                     continue
                 seen.add(own)
-                heads.append(_rare_first(shingles, load.value)[: _prefix_length(len(shingles), percent)])
-                owners.append(np.full(len(heads[-1]), own, np.int64))
-            if heads:
-                yield _combined(np.concatenate(heads), np.concatenate(owners))
+                n = len(shingles)
+                heads.append(shingles[: _prefix_length(n, percent) - 1 + _extra(n)])
+                owners.append(own)
+                counts.append(n)
+                # The partner may be smaller, down to the least size that can still link.
+                needs.append(_extra((n * percent + 99) // 100))
+            sizes = [len(h) for h in heads[1:]]
+            yield _record(
+                shingle=pa.array(np.concatenate(heads).view(np.int64)),
+                id=pa.array(np.repeat(np.array(owners, np.int64), sizes)),
+                n=pa.array(np.repeat(np.array(counts, np.int32), sizes)),
+                need=pa.array(np.repeat(np.array(needs, np.int32), sizes)),
+            )
 
     return run
 
 
-def _rare_first(shingles: np.ndarray, load: np.ndarray) -> np.ndarray:
-    return shingles[np.lexsort((shingles, load[_slots(shingles)]))]
-
-
-def _combined(shingles: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-    """One row for each shingle; sets of this batch that share one are linked by a row pair with a key of its own."""
-    order = np.lexsort((owners, shingles))
-    shingles, owners = shingles[order], owners[order]
-    again = shingles[1:] == shingles[:-1]
-    pairs = np.unique(np.stack((owners[:-1][again], owners[1:][again]), 1), axis=0)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    own_key = mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64))
-    first = np.concatenate(([True], ~again))
-    keys = np.concatenate((shingles[first], own_key, own_key)).view(np.int64)
-    return _record(shingle=pa.array(keys), id=pa.array(np.concatenate((owners[first], pairs[:, 0], pairs[:, 1]))))
-
-
-def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by shingle: each set and the next one with the same shingle."""
-    last = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        shingles, ids = (np.concatenate((kept, batch.column(i).to_numpy())) for i, kept in enumerate(last))
-        last = shingles[-1:], ids[-1:]
-        same = shingles[1:] == shingles[:-1]
-        pairs = np.unique(np.stack((ids[:-1][same], ids[1:][same]), 1), axis=0)
-        yield _record(a=pa.array(pairs[:, 0]), b=pa.array(pairs[:, 1]))
+def _chains(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that chain the sets which may link, from their first shingles."""
+    holders = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    shared = rows.withColumn("holders", holders).where(F.col("holders") > 1)
+    listed = F.array_sort(F.collect_list(F.struct("holders", "shingle")))
+    rare = shared.groupBy("id", "n", "need").agg(listed.alias("shared")).where(F.size("shared") >= F.col("need"))
+    met = rare.select("id", "n", F.explode(F.slice("shared.shingle", F.lit(1), F.size("shared") - F.col("need") + 1)).alias("shingle"))
+    # By size, a gap that no two linked sets can span ends a chain.
+    by_size = Window.partitionBy("shingle").orderBy("n", "id")
+    pairs = met.select("id", "n", F.lag("id").over(by_size).alias("before"), F.lag("n").over(by_size).alias("less"))
+    return pairs.where(100 * F.col("less") >= percent * F.col("n")).select(F.col("id").alias("a"), F.col("before").alias("b"))
 
 
 def _family_links(docs: DataFrame, sets: DataFrame, families: DataFrame, verify: Callable) -> DataFrame:
@@ -175,11 +161,11 @@ class _Postings:
         return np.bincount(self.owners[at], minlength=len(self.parts))
 
 
-def _verifier(load, percent: int) -> Callable[[pa.Table], pa.Table]:
+def _verifier(percent: int) -> Callable[[pa.Table], pa.Table]:
     orders = (
-        lambda s: _rare_first(s, load.value),
         lambda s: s,
         lambda s: s[np.argsort(mix(s ^ np.uint64(0xD6E8FEB86659FD93)))],
+        lambda s: s[np.argsort(mix(s ^ np.uint64(0xA0761D6478BD642F)))],
     )
 
     def verify(group: pa.Table) -> pa.Table:
