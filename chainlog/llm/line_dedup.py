@@ -59,14 +59,14 @@ def dedup_lines(
         .agg(F.array_sort(F.collect_set("at")).alias("_lost"))
     )
     # The split text is a column of its own before the join, so that it is split once for each row.
-    kept = (
-        docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")], *row, split.alias("_lines"))
-        .join(lost, ["_doc", "_text"], "left")
-        .withColumn("_lost", F.coalesce("_lost", F.array().cast("array<int>")))
-    )
+    # The other columns travel as one, so that their names clash with none here.
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    others = F.struct(*[F.col(f"`{c}`") for c in columns if c != text]).alias("_row")
+    kept = docs.select(others, *row, split.alias("_lines")).join(lost, ["_doc", "_text"], "left")
+    kept = kept.withColumn("_lost", F.coalesce("_lost", F.array().cast("array<int>")))
     rest = F.array_join(_without("_lines", "_lost"), "\n").alias(text)
     return kept.select(
-        *[rest if c == text else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        *[rest if c == text else F.col("_row").getField(c).alias(c) for c in columns],
         F.size("_lines").cast("long").alias("n_lines"),
         F.size("_lost").cast("long").alias("n_dropped"),
     )

@@ -65,17 +65,23 @@ def mix(
     spark = docs.sparkSession
     work_dir(spark)
     added = ("size", "source_size", "target", "copies")
-    sized = docs.drop(*added).withColumn("size", word_count(F.col(text)))
-    sized = sized.withColumn("_slice", F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(SLICES)).cast("long"))
-    slices = sized.groupBy(F.col(source).alias("source"), "_slice").agg(F.sum("size").alias("words")).checkpoint()
+    columns = [c for c in docs.columns if c not in added]
+    # The given columns travel as one, so that their names clash with none here.
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"),
+        F.col(source).alias("source"),
+        word_count(F.col(text)).alias("size"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(SLICES)).cast("long").alias("_slice"),
+    )
+    slices = sized.groupBy("source", "_slice").agg(F.sum("size").alias("words")).checkpoint()
     totals = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     weighted = totals.join(weights.select(F.col("source").alias("_s"), "weight"), F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
     weighted = weighted.checkpoint()
     total = weighted.agg(F.sum("source_size")).first()[0] or 0
     plan = _copies(slices, target_sizes(weighted, share * total, max_epochs))
     # Slices spread a source over many join keys.
-    taken = sized.join(plan, F.col(f"`{source}`").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_part")), "left")
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added], *added)
+    taken = sized.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_part")), "left")
+    return taken.select(*[F.col("_row").getField(c).alias(c) for c in columns], *added)
 
 
 def _copies(slices: DataFrame, targets: DataFrame) -> DataFrame:
