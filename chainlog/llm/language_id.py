@@ -93,8 +93,15 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Filter
     reach the driver are bounded by the number of languages.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    pick = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = rows.withColumn("pick", pick).where(F.col("pick") <= SAMPLE).select("text", "lang")
+    # The sample is chosen by hashes alone; texts move only once chosen, and copies count once.
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    pick = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    picked = rows.select("lang", "hash").distinct().withColumn("pick", pick).where(F.col("pick") <= SAMPLE)
+    last = {r.lang: r.last for r in picked.groupBy("lang").agg(F.max("hash").alias("last")).collect()}
+    if not last:
+        return Filters([], np.zeros((0, SLOTS), np.uint64), np.zeros(0))
+    limit = F.element_at(F.create_map(*[F.lit(x) for pair in last.items() for x in pair]), F.col("lang"))
+    sample = rows.where(F.col("hash") <= limit).groupBy("lang", "hash").agg(F.first("text").alias("text")).select("text", "lang")
 
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,8 +140,9 @@ def identify(docs: DataFrame, filters: Filters, text: str = "text") -> DataFrame
         best = [(UNKNOWN, 0.0) if r is None else (shared.value.languages[r.argmax()], float(r.max())) for r in rates]
         return pd.DataFrame(best, columns=["lang_pred", "score"])
 
-    rest = docs.drop("lang_pred", "score")
-    return rest.withColumn("_named", named(F.col(text))).select(*[F.col(f"`{c}`") for c in rest.columns], "_named.lang_pred", "_named.score")
+    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    both = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), named(F.col(text)).alias("named"))
+    return both.select(*[F.col("row").getField(c).alias(c) for c in columns], "named.lang_pred", "named.score")
 
 
 def identified_documents(spark: SparkSession, base: str) -> DataFrame:
