@@ -215,7 +215,10 @@ def learn(pages: DataFrame, html: str = "html") -> Model:
     Only counts by tag, state and evidence reach the driver.  Without a page
     that marks an article, the assumed counts decide.
     """
-    sample = pages.select(F.col(html).alias("html")).where(F.col("html").isNotNull()).orderBy(F.xxhash64("html")).limit(SAMPLE)
+    rows = pages.select(F.col(html).alias("html"), F.xxhash64(html).alias("hash")).where(F.col("html").isNotNull())
+    # The sample is chosen by hashes alone; pages move only once chosen, and copies count once.
+    last = rows.select("hash").distinct().orderBy("hash").limit(SAMPLE).agg(F.max("hash")).first()[0]
+    sample = rows.where(F.col("hash") <= F.lit(last).cast("long")).groupBy("hash").agg(F.first("html").alias("html")).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
