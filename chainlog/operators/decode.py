@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from chainlog.functions import words
 from chainlog.operators.dedup import first_per_key
 
-REGISTRY_BROADCAST_MAX_ROWS = 100_000
 LOG_KEY = ("chain", "hash", "log_index")
 DYNAMIC_TYPES = ("bytes", "string")
 
@@ -29,13 +28,6 @@ def first_topic(topics: Column) -> Column:
     return F.try_element_at(topics, F.lit(1))
 
 
-def registry_side(registry: DataFrame) -> DataFrame:
-    """The registry, broadcast only when a count proves it small."""
-    if registry.count() <= REGISTRY_BROADCAST_MAX_ROWS:
-        return F.broadcast(registry)
-    return registry
-
-
 def route(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Logs of configured events, one per (chain, hash, log_index), with the registry name and layout.
 
@@ -54,7 +46,7 @@ def route(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
         F.filter(slots, _dynamic).alias("dynamic_slots"),
     ).withColumn("n_data", F.size("slots") - F.col("n_indexed"))
     logs = raw_logs.withColumn("topic0", first_topic(F.col("topics")))
-    routed = logs.join(registry_side(reg), ["chain", "address", "topic0"])
+    routed = logs.join(reg, ["chain", "address", "topic0"])
     return first_per_key(routed, LOG_KEY, [F.col("fetched_at").asc()]).drop("topic0")
 
 
@@ -190,14 +182,14 @@ def event_scan(raw_logs: DataFrame, registry: DataFrame, name: str, start_block:
     """Raw logs of one configured event from ``start_block`` on; repeats kept, nothing decoded."""
     reg = registry.where(F.col("name") == F.lit(name)).select("chain", "address", "topic0")
     logs = raw_logs.where(F.col("block_number") >= F.lit(start_block)).withColumn("topic0", first_topic(F.col("topics")))
-    return logs.join(registry_side(reg), ["chain", "address", "topic0"]).select(
+    return logs.join(reg, ["chain", "address", "topic0"]).select(
         "chain", "block_number", "hash", "log_index", "address", "topics", "data", "fetched_at"
     )
 
 
 def imposter_logs(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Emitters of a configured topic that are not the configured emitter."""
-    reg = registry_side(registry.select("chain", "address", "topic0", "name"))
+    reg = registry.select("chain", "address", "topic0", "name")
     logs = raw_logs.withColumn("topic0", first_topic(F.col("topics"))).where(F.col("topic0").isNotNull())
     known_topic = logs.join(reg.select("topic0").distinct(), "topic0", "left_semi")
     foreign = known_topic.join(reg.select("chain", "address", "topic0"), ["chain", "address", "topic0"], "left_anti")
@@ -208,7 +200,7 @@ def imposter_logs(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
 
 def contract_log_volume(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct logs per emitting contract, their span, and how many are routed."""
-    reg = registry_side(registry.select("chain", "address", "topic0").distinct().withColumn("is_routed", F.lit(1)))
+    reg = registry.select("chain", "address", "topic0").distinct().withColumn("is_routed", F.lit(1))
     logs = (
         raw_logs.select("chain", "address", "hash", "log_index", "block_number", first_topic(F.col("topics")).alias("topic0"))
         .distinct()

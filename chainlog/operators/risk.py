@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,10 @@ from chainlog.functions.columns import decay_multiplier, ensure_hex_prefix, wei_
 NUMERIC = ("on_l1", "blocks_late", "early", "well_formed", "log_bid_eth", "window_s", "offset_s", "multiplier", "late_dispatch")
 
 
+#: Committers share this many weights, so the model's size does not grow with them.
+COMMITTER_SLOTS = 1024
+
+
 def risk_features(opened: DataFrame, unopened: DataFrame, processed: DataFrame, chain_txs: DataFrame) -> DataFrame:
     """Opened rows with features, the committer, the label and the held-out flag."""
     landed = (
@@ -45,13 +49,13 @@ def risk_features(opened: DataFrame, unopened: DataFrame, processed: DataFrame,
             F.coalesce("committer", F.lit("none")).alias("committer"),
             "label",
             F.col("l1_block").isNotNull().cast("double").alias("on_l1"),
-            F.coalesce(F.least(F.greatest(delay, F.lit(0.0)), F.lit(10.0)), F.lit(0.0)).alias("blocks_late"),
+            F.log1p(F.coalesce(F.greatest(delay, F.lit(0.0)), F.lit(0.0))).alias("blocks_late"),
             F.coalesce((delay < 0).cast("double"), F.lit(0.0)).alias("early"),
             F.coalesce(F.col("txnhash").rlike("^[0-9a-f]{64}$").cast("double"), F.lit(0.0)).alias("well_formed"),
             F.log1p(F.coalesce(wei_to_eth("bid"), F.lit(0.0))).alias("log_bid_eth"),
             F.coalesce((end - start).cast("double") / 1000, F.lit(0.0)).alias("window_s"),
             F.coalesce((dispatch - start).cast("double") / 1000, F.lit(0.0)).alias("offset_s"),
-            F.least(decay_multiplier(start, end, dispatch), F.lit(100.0)).alias("multiplier"),
+            F.log1p(decay_multiplier(start, end, dispatch)).alias("multiplier"),
             F.coalesce((dispatch >= end).cast("double"), F.lit(0.0)).alias("late_dispatch"),
             (F.abs(F.xxhash64("commitmentindex")) % 5 == 0).alias("held_out"),
         )
@@ -61,8 +65,7 @@ def risk_features(opened: DataFrame, unopened: DataFrame, processed: DataFrame,
 def fit_risk_model(features: DataFrame):
     train = features.where(F.col("label").isNotNull() & ~F.col("held_out"))
     stages = [
-        StringIndexer(inputCol="committer", outputCol="committer_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["committer_idx"], outputCols=["committer_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["committer"], outputCol="committer_vec", numFeatures=COMMITTER_SLOTS),
         VectorAssembler(inputCols=[*NUMERIC, "committer_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
@@ -70,7 +73,12 @@ def fit_risk_model(features: DataFrame):
 
 
 def slash_risk(opened: DataFrame, unopened: DataFrame, processed: DataFrame, chain_txs: DataFrame) -> DataFrame:
-    """Every opened commitment with its slashing risk, label (NULL if unprocessed) and split."""
+    """Every opened commitment with its slashing risk, label (NULL if unprocessed) and split.
+
+    Whether and when the transaction reached L1 is among the features and is
+    known only once a commitment can be decided: the score explains slashing,
+    it does not foresee it at dispatch.
+    """
     features = risk_features(opened, unopened, processed, chain_txs).checkpoint()
     model = fit_risk_model(features)
     scored = model.transform(features)

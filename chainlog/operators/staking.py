@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlog.operators.components import connected_components
+
 KEY = "valblspubkey"
 
 
@@ -109,50 +111,22 @@ def unmigrated_validators(staked: DataFrame, old: DataFrame) -> DataFrame:
     return per.where(F.col("lo") == F.col("hi")).select(KEY, F.col("lo").alias("only_in"), "rows", "last_block", "last_sender")
 
 
-def operator_clusters(staked: DataFrame, old: DataFrame, max_rounds: int = 100) -> DataFrame:
+def operator_clusters(staked: DataFrame, old: DataFrame) -> DataFrame:
     """Connected components of validator keys linked through shared sender addresses.
 
-    Min-label propagation over the distinct (key, sender) edges: each round a
-    sender takes the smallest label of its keys, each key the smallest label
-    of its senders, and then the label of its label (pointer jumping, which
-    cuts the number of rounds on long chains).  The steps are aggregations
-    that combine map-side, so a sender shared by thousands of keys is no hot
-    spot.  Labels are
-    checkpointed every round, which cuts the lineage and survives lost
-    executors; the loop stops when a round changes nothing.
+    Keys and senders are the nodes of one graph, told apart by a leading
+    letter; keys sort first, so a component is named by its smallest key.  A
+    key that no known sender staked is a cluster of its own.
     """
     both = _both(staked, old)
-    keys = both.select(KEY).distinct()
-    edges = both.where(F.col("sender").isNotNull()).select(KEY, "sender").distinct().checkpoint()
-    labels = keys.select(KEY, F.col(KEY).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        sender_label = edges.join(labels, KEY).groupBy("sender").agg(F.min("label").alias("label"))
-        via_sender = edges.join(sender_label, "sender").groupBy(KEY).agg(F.min("label").alias("via"))
-        updated = (
-            labels.join(via_sender, KEY, "left")
-            .select(KEY, F.least("label", F.coalesce("via", "label")).alias("label"), (F.col("via") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        # Pointer jumping: a key's label is itself a key, whose label may be smaller still.
-        jumped = updated.select(KEY, "label", "moved").join(
-            updated.select(F.col(KEY).alias("label"), F.col("label").alias("label_of_label")), "label", "left"
-        )
-        updated = jumped.select(
-            KEY,
-            F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
-            (F.col("moved") | (F.col("label_of_label") < F.col("label"))).alias("moved"),
-        ).checkpoint()
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select(KEY, "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"operator clusters did not converge in {max_rounds} rounds")
-    sender_label = edges.join(labels, KEY).groupBy("sender").agg(F.min("label").alias("label"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("validators"))
-    senders = sender_label.groupBy("label").agg(F.count(F.lit(1)).alias("senders"))
-    return (
-        labels.join(sizes, "label")
-        .join(senders, "label", "left")
-        .select(KEY, F.col("label").alias("cluster_id"), "validators", F.coalesce("senders", F.lit(0)).cast("long").alias("senders"))
+    node = F.concat(F.lit("k"), KEY)
+    edges = both.where(F.col("sender").isNotNull()).select(node.alias("a"), F.concat(F.lit("s"), "sender").alias("b"))
+    found = connected_components(edges, "a", "b")
+    is_key = F.col("node").startswith("k")
+    sizes = found.groupBy("component").agg(
+        F.count(F.when(is_key, 1)).alias("validators"), F.count(F.when(~is_key, 1)).alias("senders")
     )
+    linked = found.where(is_key).join(sizes, "component")
+    named = linked.select(F.substring("node", 2, 2**31 - 1).alias(KEY), F.substring("component", 2, 2**31 - 1).alias("cluster_id"), "validators", "senders")
+    alone = both.select(KEY).distinct().join(named.select(KEY), KEY, "left_anti")
+    return named.unionByName(alone.select(KEY, F.col(KEY).alias("cluster_id"), F.lit(1).cast("long").alias("validators"), F.lit(0).cast("long").alias("senders")))

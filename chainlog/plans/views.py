@@ -78,6 +78,17 @@ def refresh_opened(store: Store) -> ViewResult:
     return publish_audited(store, OPENED_VIEW, rows, reconcile.OPENED_UNIQUE, first_anyway=True)
 
 
+def opened_rows(store: Store) -> DataFrame:
+    """The reconciled commitments as of the last refresh, also while an audit holds their publication back.
+
+    What is computed from them must not miss commitments because an unrelated
+    key is doubled, so only readers of the view itself see the old snapshot.
+    """
+    if not store.exists(f"{OPENED_VIEW}__violations"):
+        return store.read(OPENED_VIEW)
+    return reconcile.opened_commitments_all(_stored(store, OPENED_INPUTS[0]), _stored(store, OPENED_INPUTS[1]))
+
+
 def enrich_l1(store: Store, chain_txs: DataFrame, gap_free: bool = False) -> int:
     """Append the L1 transactions of pending hashes; nothing until the opened view exists.
 
@@ -87,7 +98,7 @@ def enrich_l1(store: Store, chain_txs: DataFrame, gap_free: bool = False) -> int
     """
     if not store.exists(OPENED_VIEW):
         return 0
-    opened = store.read(OPENED_VIEW)
+    opened = opened_rows(store)
     stored = _stored(store, L1_TABLE) if store.exists(L1_TABLE) else None
     if gap_free:
         wanted = enrich.pending_gapfree(opened.where(F.col("blocknumber") > 0), stored)
@@ -114,7 +125,7 @@ def served_l1(store: Store, opened: DataFrame) -> DataFrame:
 
 
 def served_rows(store: Store) -> DataFrame:
-    opened = store.read(OPENED_VIEW)
+    opened = opened_rows(store)
     return preconf.preconf_txs(
         _stored(store, "unopenedcommitmentstored"),
         opened,
@@ -247,7 +258,7 @@ def refresh_incremental(
     Tables other than the four commitment tables are ingested as they are.
     Ingest reports are appended to ``reports``, and the checkpointed set of
     touched commitment indexes to ``touched_out``, when they are given.  The new
-    rows, the old opened view and the L1 keys stored before the lookup are
+    rows and the L1 keys stored before the lookup are
     checkpointed: they must not be recomputed once the store has changed
     underneath them.
     """
@@ -263,17 +274,18 @@ def refresh_incremental(
     reports += [report for _, _, report in done]
     if not touched_parts:
         return store.read(SERVED_VIEW)
-    old_opened = store.read(OPENED_VIEW)
     refresh_opened(store)
     before_keys = _stored(store, L1_TABLE).select(*enrich.L1_KEY).checkpoint()
     enrich_l1(store, chain_txs, gap_free=True)
     new_l1 = _stored(store, L1_TABLE).join(before_keys, list(enrich.L1_KEY), "left_anti").select("hash")
-    opened = store.read(OPENED_VIEW)
+    opened = opened_rows(store)
     keyed = opened.withColumn("hash", prefix_hex("txnhash"))
     via_l1 = keyed.join(new_l1, "hash", "left_semi").select("commitmentindex")
     changed = reduce(DataFrame.unionByName, opened_changed).distinct() if opened_changed else touched_parts[0].limit(0)
+    # Every hash that a changed commitment ever promised, in whichever version it stood before.
+    ever = reconcile.union_versions(*[_stored(store, t) for t in OPENED_INPUTS])
     changed_hashes = (
-        old_opened.unionByName(opened).join(changed, "commitmentindex", "left_semi")
+        ever.join(changed, "commitmentindex", "left_semi")
         .select(prefix_hex("txnhash").alias("hash"))
         .distinct()
     )
@@ -324,7 +336,8 @@ def view_refresh(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_C
     run_cycle(store, landed_batches(spark, base, before=cutoff), txs)
     before = {v: (store.meta(v) or {}).get("seq") for v in (OPENED_VIEW, SERVED_VIEW)}
     counts = {v: store.read(v).count() if store.exists(v) else 0 for v in before}
-    run_cycle(store, landed_batches(spark, base, since=cutoff), txs)
+    # Late commitments may promise blocks below the stored L1 cursor.
+    run_cycle(store, landed_batches(spark, base, since=cutoff), txs, gap_free=True)
     rows = []
     for v in (OPENED_VIEW, SERVED_VIEW):
         after = (store.meta(v) or {}).get("seq")
