@@ -1,9 +1,8 @@
 """Routing raw chain logs to configured events and decoding their parameters.
 
 A log belongs to the registry row with the same chain, emitting address and
-first topic.  The registry is a configuration table; it is broadcast when a
-count shows it is small, otherwise joined normally.  Copies of a log (same
-chain, hash and log index) are reduced to the earliest fetched one.
+first topic.  Copies of a log (same chain, hash and log index) are reduced to
+the earliest fetched one before the registry's layout joins them.
 
 Decoding follows the Solidity ABI: indexed inputs come from topics 2, 3, ...
 in order; the others are consecutive 32-byte words of ``data``, where bytes
@@ -22,6 +21,8 @@ from chainlog.operators.dedup import first_per_key
 
 LOG_KEY = ("chain", "hash", "log_index")
 DYNAMIC_TYPES = ("bytes", "string")
+#: Stored table of :func:`decoded_or_quarantined` rows.
+DECODED_TABLE = "decoded_logs"
 
 
 def first_topic(topics: Column) -> Column:
@@ -32,13 +33,14 @@ def route(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Logs of configured events, one per (chain, hash, log_index), with the registry name and layout.
 
     The input layout (slots, counts, dynamic inputs) depends only on the
-    registry row, so it is computed on the registry before the join.
+    registry row, so it is computed on the registry.  It joins the logs after
+    their copies are gone, so the shuffle carries the raw columns alone.
     """
+    emitter = ["chain", "address", "topic0"]
     slots = _slots(F.col("inputs"))
-    reg = registry.select("chain", "address", "topic0", "name", "inputs").select(
-        "chain",
-        "address",
-        "topic0",
+    events = first_per_key(registry.select(*emitter, "name", "inputs"), emitter, [])
+    layout = events.select(
+        *emitter,
         "name",
         "inputs",
         slots.alias("slots"),
@@ -46,8 +48,8 @@ def route(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
         F.filter(slots, _dynamic).alias("dynamic_slots"),
     ).withColumn("n_data", F.size("slots") - F.col("n_indexed"))
     logs = raw_logs.withColumn("topic0", first_topic(F.col("topics")))
-    routed = logs.join(reg, ["chain", "address", "topic0"])
-    return first_per_key(routed, LOG_KEY, [F.col("fetched_at").asc()]).drop("topic0")
+    routed = logs.join(registry.select(*emitter), emitter, "left_semi")
+    return first_per_key(routed, LOG_KEY, [F.col("fetched_at").asc()]).join(layout, emitter).drop("topic0")
 
 
 def _slots(inputs: Column) -> Column:
@@ -138,29 +140,21 @@ def malformed_logs(laid_out: DataFrame) -> DataFrame:
     )
 
 
-def decoded_params(laid_out: DataFrame) -> DataFrame:
-    """One row per input of every decodable routed log, with its decoded text value.
+def _param_rows(laid_out: DataFrame) -> DataFrame:
+    """One row per input of every decodable log; one row with NULL inputs for any other.
 
     The inputs are exploded first, so the word and value expressions are plain
     column expressions that whole-stage codegen compiles.
     """
-    ok = laid_out.where(F.col("reason").isNull())
-    rows = ok.select(
-        "chain", "block_number", "hash", "log_index", "fetched_at", "name", "topics", "body", F.explode("slots").alias("s")
-    )
+    log = ["chain", "block_number", "hash", "log_index", "fetched_at", "name", "reason"]
+    readable = F.when(F.col("reason").isNull(), F.col("slots"))
+    rows = laid_out.select(*log, "topics", "body", F.explode_outer(readable).alias("s"))
     s = F.col("s")
     topic = F.lower(words.strip_0x(F.try_element_at(F.col("topics"), s["topic_slot"] + 2)))
     word = F.when(s["indexed"], topic).otherwise(_data_word(s["data_slot"]))
+    rows = rows.select(*log, "topics", "body", "s", word.alias("word"))
     rows = rows.select(
-        "chain", "block_number", "hash", "log_index", "fetched_at", "name", "topics", "body", "s", word.alias("word")
-    )
-    rows = rows.select(
-        "chain",
-        "block_number",
-        "hash",
-        "log_index",
-        "fetched_at",
-        "name",
+        *log,
         s["position"].cast("int").alias("position"),
         s["param"].alias("param"),
         s["type"].alias("type"),
@@ -172,6 +166,28 @@ def decoded_params(laid_out: DataFrame) -> DataFrame:
     return rows.drop("wide", "word")
 
 
+def decoded_params(laid_out: DataFrame) -> DataFrame:
+    """One row per input of every decodable routed log, with its decoded text value."""
+    rows = _param_rows(laid_out.where(F.col("reason").isNull()))
+    return rows.where(F.col("position").isNotNull()).drop("reason")
+
+
+def decoded_or_quarantined(laid_out: DataFrame) -> DataFrame:
+    """One row per routed log: its decoded ``params`` by position, or the ``reason`` it has none.
+
+    A log is one row, so a write that dies leaves no log half stored.
+    """
+    param = F.when(F.col("position").isNotNull(), F.struct("position", "param", "type", "value"))
+    return _param_rows(laid_out).groupBy("chain", "block_number", "hash", "log_index", "name", "reason").agg(
+        F.sort_array(F.collect_list(param)).alias("params")
+    )
+
+
+def params_of_stored(logs: DataFrame) -> DataFrame:
+    """The decoded parameters held by rows of :func:`decoded_or_quarantined`, one per row."""
+    return logs.select("chain", "block_number", "hash", "log_index", "name", F.inline("params"))
+
+
 def decode_logs(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Decoded parameters of every routed, decodable log."""
     rows = decoded_params(decode_layout(route(raw_logs, registry)))

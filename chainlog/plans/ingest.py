@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +42,11 @@ DEFAULT_CUTOFF = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 @dataclass
 class BatchReport:
     table_name: str
-    landed_rows: int
-    rejected_rows: int
-    added_rows: int
-    stored_rows: int
-    max_block: int
+    landed_rows: int | None
+    rejected_rows: int | None
+    added_rows: int | None
+    stored_rows: int | None
+    max_block: int | None
     error: str | None = None
 
 
@@ -64,77 +66,83 @@ def stored_keys_in_chunks(store: Store, table: str, keys: list[str], batch: Data
 def new_rows(store: Store, table: str, batch: DataFrame) -> DataFrame:
     """The rows of a normalised batch that insert-if-absent would add, one per key."""
     keys = require_key_columns(batch, table)
-    first = first_landed(batch.where(~null_key(keys)), keys)
-    existing = stored_keys_in_chunks(store, table, keys, first)
+    keyed = batch.where(~null_key(keys))
+    first = first_landed(keyed, keys)
+    existing = stored_keys_in_chunks(store, table, keys, keyed)
     return first if existing is None else first.join(existing, keys, "left_anti")
 
 
 def ingest_batch(store: Store, table: str, landed: DataFrame) -> BatchReport:
     """Store one landed batch of an event table, first row per key winning; report counts.
 
-    A batch that lacks a key column raises before anything is written.
+    A batch that lacks a key column raises before anything is written.  The
+    counts read only the key columns, so the batch is not cached.
     """
     batch = normalize_columns(landed)
     keys = require_key_columns(batch, table)
-    batch = batch.persist()
-    try:
-        counts = batch.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(null_key(keys), F.lit(1))).alias("bad")).first()
-        n_rejected = store.append(quarantine_name(table), batch.where(null_key(keys)), partitioned=False) if counts.bad else 0
-        added = store.append(table, new_rows(store, table, batch)) if counts.n > counts.bad else 0
-    finally:
-        batch.unpersist()
+    counts = batch.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(null_key(keys), F.lit(1))).alias("bad")).first()
+    if counts.bad:
+        store.append_unseen(quarantine_name(table), batch.where(null_key(keys)))
+    added = store.append(table, new_rows(store, table, batch)) if counts.n > counts.bad else 0
     if not store.exists(table):
         store.create(table, batch.schema, partitioned=True)
     rows, top = store.stats(table)
-    return BatchReport(table, counts.n, n_rejected, added, rows, top)
+    return BatchReport(table, counts.n, counts.bad, added, rows, top)
 
 
 REPORT_SCHEMA = "table_name string, landed_rows bigint, rejected_rows bigint, stored_rows bigint, max_block bigint"
 
+#: A landed batch, or how to open it; opening is part of what may fail for one table alone.
+Batch = DataFrame | Callable[[], DataFrame]
+
+
+def opened_batch(landed: Batch) -> DataFrame:
+    return landed if isinstance(landed, DataFrame) else landed()
+
 
-def _ingest_isolated(store: Store, table: str, landed: DataFrame) -> BatchReport:
+def isolated(store: Store, table: str, landed: Batch, ingest: Callable[[Store, str, DataFrame], BatchReport]) -> BatchReport:
+    """The report of ``ingest``, holding the error if it failed."""
     try:
-        return ingest_batch(store, table, landed)
+        return ingest(store, table, opened_batch(landed))
     except Exception as exc:  # each table's failure is isolated and reported
         log.error("ingest of %s failed: %s", table, exc)
-        return BatchReport(table, 0, 0, 0, 0, 0, error=str(exc))
+        return BatchReport(table, None, None, None, None, None, error=str(exc))
 
 
-def ingest_tables(store: Store, batches: dict[str, DataFrame], parallel: int = 8) -> list[BatchReport]:
+def ingest_tables(store: Store, batches: dict[str, Batch], parallel: int = 8) -> list[BatchReport]:
     """Ingest several tables concurrently; a failure in one is reported, the others go on.
 
     Each table is its own chain of Spark jobs, submitted from its own thread,
     so small tables do not leave the cluster idle while they run one by one.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(batches)))) as pool:
-        futures = [pool.submit(_ingest_isolated, store, t, df) for t, df in batches.items()]
+        futures = [pool.submit(isolated, store, t, df, ingest_batch) for t, df in batches.items()]
         reports = [f.result() for f in futures]
     failures = [(r.table_name, r.error) for r in reports if r.error]
     if failures:
-        store.append(
-            "ingest_failures",
-            store.spark.createDataFrame(failures, "table_name string, error string"),
-            partitioned=False,
-        )
+        store.append_unseen("ingest_failures", store.spark.createDataFrame(failures, "table_name string, error string"))
     return reports
 
 
 def report_frame(spark: SparkSession, reports: list[BatchReport]) -> DataFrame:
-    rows = [(r.table_name, r.landed_rows, r.rejected_rows, r.stored_rows, r.max_block) for r in reports if not r.error]
+    """One row per table; a table that failed has no counts."""
+    rows = [(r.table_name, r.landed_rows, r.rejected_rows, r.stored_rows, r.max_block) for r in reports]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def landed_batches(spark: SparkSession, base: str, tables=EVENT_TABLES, before=None, since=None) -> dict[str, DataFrame]:
+def landed_batches(spark: SparkSession, base: str, tables=EVENT_TABLES, before=None, since=None) -> dict[str, Callable[[], DataFrame]]:
+    """How to open each landed table, cut to the rows fetched in a period."""
     landed = Landed(spark, base)
-    out = {}
-    for t in tables:
-        df = landed.raw(t)
+
+    def read(table: str) -> DataFrame:
+        df = landed.raw(table)
         if before is not None:
             df = df.where(F.col("fetched_at") < F.lit(before))
         if since is not None:
             df = df.where(F.col("fetched_at") >= F.lit(since))
-        out[t] = df
-    return out
+        return df
+
+    return {t: partial(read, t) for t in tables}
 
 
 def ingest_event_batches(spark: SparkSession, base: str) -> DataFrame:
@@ -172,8 +180,8 @@ def insert_if_absent(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAU
     """Rows stored before a cut-off, then the later landed rows appended insert-if-absent."""
     store = Store.fresh(spark, "insert")
     table = "commitmentprocessed"
-    ingest_batch(store, table, landed_batches(spark, base, [table], before=cutoff)[table])
-    ingest_batch(store, table, landed_batches(spark, base, [table], since=cutoff)[table])
+    ingest_batch(store, table, landed_batches(spark, base, [table], before=cutoff)[table]())
+    ingest_batch(store, table, landed_batches(spark, base, [table], since=cutoff)[table]())
     return store.read(table).drop(CHUNK)
 
 
@@ -253,7 +261,7 @@ def resume_from_cursor(
     store = Store.fresh(spark, "resume")
     ingest_tables(store, landed_batches(spark, base, before=cutoff))
     later = landed_batches(spark, base, since=cutoff)
-    rows = [resume_step(store, t, later[t], start_block) for t in EVENT_TABLES]
+    rows = [resume_step(store, t, later[t](), start_block) for t in EVENT_TABLES]
     return spark.createDataFrame(rows, RESUME_SCHEMA)
 
 

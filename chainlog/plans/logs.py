@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlog.operators import decode
+from chainlog.plans.ingest import ingest_tables
 from chainlog.plans.landed import Landed
+from chainlog.sources.store import Store
 
 SCAN_EVENT = "openedcommitmentstoredv2"
 SCAN_START_BLOCK = 7_000_000
@@ -22,6 +24,18 @@ def decode_logs(spark: SparkSession, base: str) -> DataFrame:
     return decode.decode_logs(*_logs(spark, base))
 
 
+def decode_stored(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded parameters of every routed raw log, read from the table that also quarantines the rest.
+
+    ``decoded_logs`` holds one row per routed log: its parameters, or the
+    reason it cannot be decoded.
+    """
+    store = Store.fresh(spark, "decode")
+    laid = decode.decode_layout(decode.route(*_logs(spark, base)))
+    store.append(decode.DECODED_TABLE, decode.decoded_or_quarantined(laid))
+    return decode.params_of_stored(store.read(decode.DECODED_TABLE))
+
+
 def malformed_logs(spark: SparkSession, base: str) -> DataFrame:
     """Routed raw logs that cannot be decoded, with the reason."""
     raw, registry = _logs(spark, base)
@@ -110,14 +124,11 @@ def committer_rewards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _store_raw_logs(spark: SparkSession, base: str):
-    from chainlog.plans.ingest import ingest_tables
-    from chainlog.sources.store import Store
-
     raw, registry = _logs(spark, base)
     laid = decode.decode_layout(decode.route(raw, registry)).checkpoint()
     stored = decode.stored_decoded_logs(decode.decoded_logs_wide(decode.decoded_params(laid))).checkpoint()
     store = Store.fresh(spark, "rawlogs")
-    store.append("decode_quarantine", decode.malformed_logs(laid))
+    store.append_unseen("decode_quarantine", decode.malformed_logs(laid))
     configs = registry.select("name", F.transform("inputs", lambda p: F.struct(p["name"], p["type"])).alias("inputs")).collect()
     reports = ingest_tables(store, {r.name: decode.typed_table(stored, r.name, [(i[0], i[1]) for i in r.inputs]) for r in configs})
     return laid, stored, store, reports

@@ -15,7 +15,8 @@ current.  Two kinds of writes exist:
   that many small appends have fragmented.
 
 Nothing is ever deleted or overwritten, so a job that dies part-way can be
-rerun: appends are made idempotent by the callers' anti joins on the key.
+rerun: appends are made idempotent by the callers' anti joins on the key, or
+by ``append_unseen`` where rows have none.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -66,11 +67,15 @@ class Store:
         self.root = root.rstrip("/")
         # Commits made through this object; one writer per store is assumed.
         self._known: dict[str, dict] = {}
+        # True while every table there is was made through this object.
+        self._complete = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Store":
         """An empty store in a new folder under the session's shared work folder."""
-        return cls(spark, f"{work_dir(spark)}/chainlog-{label}-{uuid.uuid4().hex[:12]}")
+        store = cls(spark, f"{work_dir(spark)}/chainlog-{label}-{uuid.uuid4().hex[:12]}")
+        store._complete = True
+        return store
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -82,9 +87,13 @@ class Store:
         """The current commit of a table, or None when it does not exist."""
         if name in self._known:
             return self._known[name]
+        if self._complete:
+            return None
         try:
             lines = self.spark.read.text(self._log(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         latest = (
             lines.select(F.get_json_object("value", "$.seq").cast("long").alias("seq"), "value")
@@ -97,6 +106,7 @@ class Store:
     def forget(self, name: str) -> None:
         """Drop the remembered commit of a table another writer may have changed."""
         self._known.pop(name, None)
+        self._complete = False
 
     def exists(self, name: str) -> bool:
         return self.meta(name) is not None
@@ -124,7 +134,9 @@ class Store:
             reader = reader.option("basePath", data)
         try:
             return reader.parquet(data)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def _commit(self, name: str, schema: StructType, data: str, partitioned: bool, **extra) -> None:
@@ -157,44 +169,77 @@ class Store:
         return StructType(current.fields + added)
 
     def stats(self, name: str) -> tuple[int, int]:
-        """(rows, highest block_number) recorded by the appends; (0, 0) for a missing table."""
+        """(rows, highest block_number) the appends stored; (0, 0) for a missing table.
+
+        Both are recorded by every append.  An append that died left its table
+        marked ``counting``; the figures then come from the files themselves.
+        """
         m = self.meta(name)
-        return (m.get("rows", 0), m.get("max_block", 0)) if m else (0, 0)
+        if m is None:
+            return 0, 0
+        if not m.get("counting"):
+            return m.get("rows", 0), m.get("max_block", 0)
+        stored = self.read(name)
+        top = F.max("block_number") if "block_number" in stored.columns else F.lit(0)
+        got = stored.agg(F.count(F.lit(1)).alias("n"), top.alias("m")).first()
+        return got.n, got.m or 0
+
+    def _as_stored(self, name: str, batch: DataFrame) -> tuple[StructType, DataFrame]:
+        """The table's schema with the batch's new columns, and the batch cast to it."""
+        batch = batch.drop(CHUNK)
+        schema = self.evolve(name, batch.schema)
+        types = {f.name: f.dataType for f in schema.fields}
+        return schema, batch.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in batch.columns])
 
     def append(self, name: str, batch: DataFrame, partitioned: bool = True) -> int:
         """Append a batch as it is: shared columns cast to the stored types, new ones added.
 
-        Returns the number of rows written; an empty batch writes nothing and
-        commits nothing.  Callers remove keys that are already stored.  Each
-        append commits the table's running row count and highest block.
+        Returns the number of rows written.  Callers remove keys that are
+        already stored.  The table is marked ``counting`` while its files are
+        written; the commit that follows holds the running row count and
+        highest block, observed as the rows were written.
         """
-        batch = batch.drop(CHUNK)
-        schema = self.evolve(name, batch.schema)
-        types = {f.name: f.dataType for f in schema.fields}
-        cols = [F.col(f"`{c}`").cast(types[c]).alias(c) for c in batch.columns]
-        out = batch.select(*cols)
+        schema, out = self._as_stored(name, batch)
         if partitioned:
-            out = with_chunk(out).repartitionByRange(F.col("block_number"))
-        out = out.persist()
-        try:
-            top = F.max("block_number") if "block_number" in out.columns else F.lit(0)
-            got = out.agg(F.count(F.lit(1)).alias("n"), top.alias("m")).first()
-            if got.n == 0:
-                return 0
-            previous = self.meta(name)
-            folder = previous["data"] if previous else "data"
-            # New columns are committed before any file holds them, so no written value is ever hidden.
-            if previous is None or previous["schema"] != schema.jsonValue():
-                self._commit(name, schema, folder, partitioned)
-            writer = out.write.mode("append")
-            if partitioned:
-                writer = writer.partitionBy(CHUNK)
-            writer.parquet(f"{self.path(name)}/{folder}")
-        finally:
-            out.unpersist()
-        rows, top_block = self.stats(name)
-        self._commit(name, schema, folder, partitioned, rows=rows + got.n, max_block=max(top_block, got.m or 0))
-        return got.n
+            out = with_chunk(out).hint("rebalance", CHUNK)
+        seen = Observation()
+        top = F.max("block_number") if "block_number" in out.columns else F.max(F.lit(0))
+        out = out.observe(seen, F.count(F.lit(1)).alias("n"), top.alias("m"))
+        previous = self.meta(name)
+        folder = previous["data"] if previous else "data"
+        recount = bool(previous and previous.get("counting"))
+        # Committed before any file is written: new columns never hide a value, and a crash shows.
+        self._commit(name, schema, folder, partitioned, counting=True)
+        writer = out.write.mode("append")
+        if partitioned:
+            writer = writer.partitionBy(CHUNK)
+        writer.parquet(f"{self.path(name)}/{folder}")
+        added, highest = seen.get.get("n") or 0, seen.get.get("m") or 0
+        if recount:
+            rows, top_block = self.stats(name)
+        else:
+            before = previous or {}
+            rows, top_block = before.get("rows", 0) + added, max(before.get("max_block", 0), highest)
+        self._commit(name, schema, folder, partitioned, rows=rows, max_block=top_block)
+        return added
+
+    def append_unseen(self, name: str, batch: DataFrame) -> int:
+        """Append the rows of a batch without a key that the table lacks, so that a replay adds nothing.
+
+        Rows compare whole, as often as they occur: repeats within one batch
+        are all kept.
+        """
+        if self.exists(name):
+            schema, rows = self._as_stored(name, batch)
+            stored = self.read(name)
+
+            def whole(df: DataFrame) -> DataFrame:
+                return df.select(
+                    *[F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+                )
+
+            batch = whole(rows).exceptAll(whole(stored))
+        return self.append(name, batch, partitioned=False)
 
     def compact(self, name: str, files_per_chunk: int = 1) -> str:
         """Rewrite a table's current rows into a fresh folder and make it current.

@@ -48,7 +48,7 @@ def test_ingest_anti_join_reads_only_touched_chunks(spark, sf0001):
     from chainlog.sources.store import Store
 
     store = Store.fresh(spark, "plan")
-    batch = landed_batches(spark, sf0001, ["commitmentprocessed"])["commitmentprocessed"]
+    batch = landed_batches(spark, sf0001, ["commitmentprocessed"])["commitmentprocessed"]()
     ingest_batch(store, "commitmentprocessed", batch)
     keys = stored_keys_in_chunks(store, "commitmentprocessed", ["block_number", "hash"], batch.limit(1))
     plan = keys._jdf.queryExecution().executedPlan().toString()

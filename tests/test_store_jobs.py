@@ -28,7 +28,7 @@ def test_insert_if_absent_any_cutoff(spark, sf0001, cutoff):
 
 def test_replay_and_empty_batch_add_nothing(spark, sf0001):
     store = Store.fresh(spark, "replay")
-    batch = ingest.landed_batches(spark, sf0001, ["commitmentprocessed"])["commitmentprocessed"]
+    batch = ingest.landed_batches(spark, sf0001, ["commitmentprocessed"])["commitmentprocessed"]()
     first = ingest.ingest_batch(store, "commitmentprocessed", batch)
     again = ingest.ingest_batch(store, "commitmentprocessed", batch)
     empty = ingest.ingest_batch(store, "commitmentprocessed", batch.limit(0))
@@ -74,12 +74,12 @@ def test_null_keys_are_quarantined(spark, sf001):
 
     batches = ingest.landed_batches(spark, sf001)
     dirty = [t for t in EVENT_TABLES
-             if batches[t].where(f"block_number IS NULL OR {key_columns(t)[1]} IS NULL").count() > 0]
+             if batches[t]().where(f"block_number IS NULL OR {key_columns(t)[1]} IS NULL").count() > 0]
     assert dirty
     store = Store.fresh(spark, "quarantine")
     table = dirty[0]
-    report = ingest.ingest_batch(store, table, batches[table])
-    assert report.rejected_rows == batches[table].where(f"block_number IS NULL OR {key_columns(table)[1]} IS NULL").count()
+    report = ingest.ingest_batch(store, table, batches[table]())
+    assert report.rejected_rows == batches[table]().where(f"block_number IS NULL OR {key_columns(table)[1]} IS NULL").count()
     assert store.read(ingest.quarantine_name(table)).count() == report.rejected_rows
 
 
@@ -94,7 +94,7 @@ def test_block_partitioning_and_pruning(spark, sf001):
 
     assert assert_same(ingest.block_partitioning(spark, sf001), duck(sf001), quality.BLOCK_PARTITIONING_SQL) > 0
     store = Store.fresh(spark, "prune")
-    batch = ingest.landed_batches(spark, sf001, ["commitmentprocessed"])["commitmentprocessed"]
+    batch = ingest.landed_batches(spark, sf001, ["commitmentprocessed"])["commitmentprocessed"]()
     ingest.ingest_batch(store, "commitmentprocessed", batch)
     table = store.read("commitmentprocessed")
     chunk = table.select(F.min(CHUNK)).first()[0]
@@ -221,8 +221,8 @@ def test_replay_after_uncommitted_append_adds_nothing(spark, sf0001):
     store = Store.fresh(spark, "crash")
     table = "commitmentprocessed"
     batches = ingest.landed_batches(spark, sf0001, [table], before=ingest.DEFAULT_CUTOFF)
-    later = ingest.landed_batches(spark, sf0001, [table], since=ingest.DEFAULT_CUTOFF)[table]
-    ingest.ingest_batch(store, table, batches[table])
+    later = ingest.landed_batches(spark, sf0001, [table], since=ingest.DEFAULT_CUTOFF)[table]()
+    ingest.ingest_batch(store, table, batches[table]())
     # The files of an append land, but its commit line is never written, as if the driver died.
     from chainlog.operators.dedup import normalize_columns
     from chainlog.sources.store import with_chunk
@@ -240,11 +240,11 @@ def test_compaction_keeps_rows_and_later_appends(spark, sf0001):
     table = "commitmentprocessed"
     for part in (ingest.landed_batches(spark, sf0001, [table], before=ingest.DEFAULT_CUTOFF),
                  ingest.landed_batches(spark, sf0001, [table], since=ingest.DEFAULT_CUTOFF)):
-        ingest.ingest_batch(store, table, part[table])
+        ingest.ingest_batch(store, table, part[table]())
     before = sorted(spark_rows(store.read(table)), key=repr)
     files_before = len(store.read(table).inputFiles())
     store.compact(table)
     assert sorted(spark_rows(store.read(table)), key=repr) == before
     assert len(store.read(table).inputFiles()) <= files_before
-    again = ingest.ingest_batch(store, table, ingest.landed_batches(spark, sf0001, [table])[table])
+    again = ingest.ingest_batch(store, table, ingest.landed_batches(spark, sf0001, [table])[table]())
     assert again.added_rows == 0 and store.read(table).count() == len(before)
