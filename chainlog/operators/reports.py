@@ -339,30 +339,28 @@ def _bucket_of(v: Column, splits: list[float], lo: int, hi: int) -> Column:
     return F.when(v > F.lit(splits[mid]), _bucket_of(v, splits, mid + 1, hi)).otherwise(_bucket_of(v, splits, lo, mid))
 
 
-def running_counts(counts: DataFrame, value: str, buckets: int = 256, values_per_bucket: int = 1_000_000) -> DataFrame:
+def running_counts(counts: DataFrame, value: str, values_per_bucket: int = 1_000_000) -> DataFrame:
     """Add ``cum``, the number of rows with a value at or below each distinct value.
 
     ``counts`` holds one row per distinct ``value`` with its count ``cnt``.
-    Ranges are sized to about ``values_per_bucket`` distinct values, at most
-    ``buckets`` of them; a quantile sketch of the split points (the way Spark's
-    range partitioner samples) cuts the values into ranges; each range is
-    summed in its own task, and the per-range totals, at most ``buckets``
-    rows, give every range its offset.  Exact, with no task holding more than
-    one range.
+    A quantile sketch cuts the values into ranges of about
+    ``values_per_bucket`` distinct values, however many that takes; each range
+    is summed in its own task, and the per-range totals, one row each, give
+    every range its offset.  Exact, with no task holding more than one range.
     """
     as_double = F.col(value).cast("double")
     distinct = counts.count()
-    buckets = max(1, min(buckets, -(-distinct // values_per_bucket)))
+    buckets = max(1, -(-distinct // values_per_bucket))
     splits: list[float] = []
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
-        sketch = counts.agg(F.percentile_approx(as_double, fractions, 10_000).alias("s")).first()
+        sketch = counts.agg(F.percentile_approx(as_double, fractions, max(10_000, 20 * buckets)).alias("s")).first()
         splits = sorted({x for x in (sketch.s or []) if x is not None})
     bucketed = counts.withColumn("bucket", _bucket_of(as_double, splits, 0, len(splits)))
     within = Window.partitionBy("bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bucketed = bucketed.withColumn("cum_in", F.sum("cnt").over(within))
     totals = bucketed.groupBy("bucket").agg(F.sum("cnt").alias("tot"))
-    # At most ``buckets`` rows: the prefix over them is a small bounded window.
+    # One row for each range: the prefix over them is a small bounded window.
     prefix = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = totals.select(
         "bucket",

@@ -29,8 +29,8 @@ def sender_candidates(old: DataFrame) -> DataFrame:
     )
 
 
-def staked_backfill(staked: DataFrame, old: DataFrame) -> DataFrame:
-    """Every stored staked row with msgsender repaired from the old contract's originator.
+def repaired(staked: DataFrame, old: DataFrame) -> DataFrame:
+    """The staked rows, all columns kept, with ``msgsender`` repaired and ``changed`` telling where.
 
     A non-NULL msgsender that differs from the key's candidate is replaced; a
     NULL msgsender is never filled.  Applying the repair to its own output
@@ -38,14 +38,13 @@ def staked_backfill(staked: DataFrame, old: DataFrame) -> DataFrame:
     """
     joined = staked.join(sender_candidates(old), KEY, "left")
     changed = F.col("msgsender").isNotNull() & F.col("candidate").isNotNull() & (F.col("candidate") != F.col("msgsender"))
-    return joined.select(
-        "block_number",
-        KEY,
-        "hash",
-        "log_index",
-        F.when(changed, F.col("candidate")).otherwise(F.col("msgsender")).alias("msgsender"),
-        changed.alias("changed"),
-    )
+    sender = F.when(changed, F.col("candidate")).otherwise(F.col("msgsender")).alias("msgsender")
+    return joined.select(*[sender if c == "msgsender" else F.col(f"`{c}`") for c in staked.columns], changed.alias("changed"))
+
+
+def staked_backfill(staked: DataFrame, old: DataFrame) -> DataFrame:
+    """Key, log and repaired sender of every stored staked row."""
+    return repaired(staked, old).select("block_number", KEY, "hash", "log_index", "msgsender", "changed")
 
 
 def mismatch_pairs(staked: DataFrame, old: DataFrame) -> DataFrame:

@@ -28,7 +28,16 @@ from pyspark.sql import functions as F
 from chainlog.operators import enrich, preconf, reconcile, staking
 from chainlog.functions.columns import prefix_hex
 from chainlog.operators.dedup import first_per_key, normalize_columns, null_key, require_key_columns
-from chainlog.plans.ingest import DEFAULT_CUTOFF, BatchReport, ingest_tables, landed_batches, new_rows, quarantine_name
+from chainlog.plans.ingest import (
+    DEFAULT_CUTOFF,
+    Batch,
+    BatchReport,
+    ingest_tables,
+    landed_batches,
+    new_rows,
+    opened_batch,
+    quarantine_name,
+)
 from chainlog.plans.landed import Landed, preconf_ctes
 from chainlog.sources.store import CHUNK, Store
 
@@ -39,6 +48,10 @@ STAKED_FIXED = "staked_corrected"
 
 OPENED_INPUTS = ("openedcommitmentstored", "openedcommitmentstoredv2")
 COMMITMENT_TABLES = ("unopenedcommitmentstored", *OPENED_INPUTS, "commitmentprocessed")
+SERVED_SCHEMA = """commitmentindex string, committer string, commitmentdigest string, txnhash string, isslash boolean,
+  inc_block_number bigint, hash string, timestamp bigint, builder_graffiti string, bidder string, bid decimal(20,0),
+  decaystarttimestamp bigint, decayendtimestamp bigint, dispatchtimestamp bigint, bid_eth double, date timestamp,
+  decay_multiplier double, decayed_bid_eth double"""
 SERVED_INPUTS = ("unopenedcommitmentstored", "commitmentprocessed", OPENED_VIEW, L1_TABLE)
 
 
@@ -48,12 +61,20 @@ class ViewResult:
     computed_rows: int
     violations: int
     published: bool
+    #: The computed rows, published or not; None for a view that was skipped.
+    rows: DataFrame | None = None
 
 
 def _stored(store: Store, name: str) -> DataFrame:
     return store.read(name).drop(CHUNK)
 
 
+def held_back(store: Store, name: str) -> bool:
+    """Whether the last audit of a view found keys that more than one row holds."""
+    report = store.meta(f"{name}__violations")
+    return bool(report and report.get("violations", 1))
+
+
 def publish_audited(store: Store, name: str, rows: DataFrame, unique: tuple[str, ...], first_anyway: bool) -> ViewResult:
     """Stage a view, audit it from the staged files, and commit it if the audit allows."""
     staged = f"{store.path(name)}/snapshot-{uuid.uuid4().hex[:12]}"
@@ -64,11 +85,11 @@ def publish_audited(store: Store, name: str, rows: DataFrame, unique: tuple[str,
     violations = bad.count()
     had_snapshot = store.exists(name)
     publish = violations == 0 or (first_anyway and not had_snapshot)
-    if violations:
-        store.publish(f"{name}__violations", bad)
+    if violations or held_back(store, name):
+        store.publish(f"{name}__violations", bad, violations=violations)
     if publish:
         store.commit_snapshot(name, written.schema, staged.rsplit("/", 1)[1])
-    return ViewResult(name, computed, violations, publish or had_snapshot)
+    return ViewResult(name, computed, violations, publish or had_snapshot, written)
 
 
 def refresh_opened(store: Store) -> ViewResult:
@@ -84,7 +105,7 @@ def opened_rows(store: Store) -> DataFrame:
     What is computed from them must not miss commitments because an unrelated
     key is doubled, so only readers of the view itself see the old snapshot.
     """
-    if not store.exists(f"{OPENED_VIEW}__violations"):
+    if not held_back(store, OPENED_VIEW):
         return store.read(OPENED_VIEW)
     return reconcile.opened_commitments_all(_stored(store, OPENED_INPUTS[0]), _stored(store, OPENED_INPUTS[1]))
 
@@ -140,16 +161,44 @@ def refresh_served(store: Store) -> ViewResult:
     return publish_audited(store, SERVED_VIEW, served_rows(store), preconf.PRECONF_UNIQUE, first_anyway=False)
 
 
+def publish_repaired(store: Store, staked: DataFrame, old: DataFrame) -> int:
+    """Publish ``staked`` with repaired senders and all its columns; write nothing when no senders disagree."""
+    mismatches = staking.mismatch_pairs(staked, old).first().mismatch_pairs
+    if mismatches:
+        store.publish(STAKED_FIXED, staking.repaired(staked, old).drop("changed"))
+    return mismatches
+
+
 def repair_staking(store: Store) -> int:
     """Publish a corrected staked snapshot when senders disagree; the stored tables stay as they are."""
     if not (store.exists("staked") and store.exists("staked_old")):
         return 0
-    s, o = _stored(store, "staked"), _stored(store, "staked_old")
-    mismatches = staking.mismatch_pairs(s, o).first().mismatch_pairs
-    if mismatches == 0:
-        return 0
-    store.publish(STAKED_FIXED, staking.staked_backfill(s, o))
-    return mismatches
+    return publish_repaired(store, _stored(store, "staked"), _stored(store, "staked_old"))
+
+
+def opened_commitments_all(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Reconcile the opened commitments, publish them subject to their audit, and return what was computed."""
+    store = store or Store.fresh(spark, "opened")
+    return publish_audited(store, OPENED_VIEW, Landed(spark, base).opened(), reconcile.OPENED_UNIQUE, first_anyway=True).rows
+
+
+def preconf_txs(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Build the served view, publish it if its keys are unique, and read the published snapshot.
+
+    A failed audit keeps the snapshot that ``store`` has and lists the doubled
+    keys beside it; the computed rows are returned only where there is none.
+    """
+    store = store or Store.fresh(spark, "served")
+    result = publish_audited(store, SERVED_VIEW, Landed(spark, base).preconf(), preconf.PRECONF_UNIQUE, first_anyway=False)
+    return store.read(SERVED_VIEW) if result.published else result.rows
+
+
+def staked_backfill(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Repair the staking senders and publish the corrected table if any were wrong."""
+    landed = Landed(spark, base)
+    staked, old = landed.stored("staked"), landed.stored("staked_old")
+    publish_repaired(store or Store.fresh(spark, "staking"), staked, old)
+    return staking.staked_backfill(staked, old)
 
 
 VIEW_REPORT_SCHEMA = "view_name string, computed_rows bigint, violations bigint, published boolean"
@@ -163,10 +212,10 @@ def publish_views(spark: SparkSession, base: str) -> DataFrame:
     results = [refresh_opened(store)]
     enrich_l1(store, landed.raw("chain_txs"))
     results.append(refresh_served(store))
-    return spark.createDataFrame([tuple(r.__dict__.values()) for r in results], VIEW_REPORT_SCHEMA)
+    return spark.createDataFrame([(r.view_name, r.computed_rows, r.violations, r.published) for r in results], VIEW_REPORT_SCHEMA)
 
 
-def run_cycle(store: Store, batches: dict[str, DataFrame], chain_txs: DataFrame, gap_free: bool = False) -> list[ViewResult]:
+def run_cycle(store: Store, batches: dict[str, Batch], chain_txs: DataFrame, gap_free: bool = False) -> list[ViewResult]:
     """One cycle: ingest, then reconcile, L1 lookup and served view in order, and the staking repair.
 
     The staking repair reads only the staking tables, so it runs in its own
@@ -183,10 +232,10 @@ def run_cycle(store: Store, batches: dict[str, DataFrame], chain_txs: DataFrame,
 
 
 def batch_cycle(spark: SparkSession, base: str) -> DataFrame:
-    """A full cycle from empty storage; returns the served view it computed."""
+    """A full cycle from empty storage; returns the served view it computed, no rows if an input is missing."""
     store = Store.fresh(spark, "cycle")
-    run_cycle(store, landed_batches(spark, base), Landed(spark, base).raw("chain_txs"))
-    return served_rows(store)
+    served = run_cycle(store, landed_batches(spark, base), Landed(spark, base).raw("chain_txs"))[-1].rows
+    return spark.createDataFrame([], SERVED_SCHEMA) if served is None else served
 
 
 def enrich_l1_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -194,8 +243,9 @@ def enrich_l1_transactions(spark: SparkSession, base: str) -> DataFrame:
     store = Store.fresh(spark, "enrich")
     ingest_tables(store, landed_batches(spark, base, OPENED_INPUTS))
     refresh_opened(store)
-    enrich_l1(store, Landed(spark, base).raw("chain_txs"))
-    return _stored(store, L1_TABLE)
+    txs = Landed(spark, base).raw("chain_txs")
+    enrich_l1(store, txs)
+    return _stored(store, L1_TABLE) if store.exists(L1_TABLE) else txs.select(*enrich.L1_COLUMNS).limit(0)
 
 
 def snapshot_diff(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -207,22 +257,22 @@ def snapshot_diff(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_
     return removed.unionByName(added)
 
 
-def _ingest_new_rows(store: Store, table: str, landed: DataFrame) -> tuple[str, DataFrame, BatchReport]:
+def _ingest_new_rows(store: Store, table: str, landed: Batch) -> tuple[str, DataFrame, BatchReport]:
     """Quarantine, append the rows insert-if-absent adds, and return the batch's commitments.
 
     The commitments returned are those of every keyed row of the batch, new or
     not: a replay after a failed attempt finds some rows already stored, and
     their commitments must still be recomputed.
     """
-    batch = normalize_columns(landed)
+    batch = normalize_columns(opened_batch(landed))
     keys = require_key_columns(batch, table)
     counts = batch.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(null_key(keys), F.lit(1))).alias("bad")).first()
-    rejected = store.append(quarantine_name(table), batch.where(null_key(keys)), partitioned=False) if counts.bad else 0
+    if counts.bad:
+        store.append_unseen(quarantine_name(table), batch.where(null_key(keys)))
     commitments = batch.where(~null_key(keys)).select("commitmentindex").distinct().checkpoint()
-    fresh = new_rows(store, table, batch).checkpoint()
-    added = store.append(table, fresh)
+    added = store.append(table, new_rows(store, table, batch))
     rows, top = store.stats(table)
-    return table, commitments, BatchReport(table, counts.n, rejected, added, rows, top)
+    return table, commitments, BatchReport(table, counts.n, counts.bad, added, rows, top)
 
 
 _PRECONF_COLS = """commitmentindex, committer, commitmentdigest, txnhash, isslash, inc_block_number, hash,
@@ -238,7 +288,7 @@ SELECT 'added', * FROM (SELECT {_PRECONF_COLS} FROM preconf_b EXCEPT ALL SELECT
 
 def refresh_incremental(
     store: Store,
-    batches: dict[str, DataFrame],
+    batches: dict[str, Batch],
     chain_txs: DataFrame,
     reports: list | None = None,
     touched_out: list | None = None,
@@ -257,10 +307,13 @@ def refresh_incremental(
 
     Tables other than the four commitment tables are ingested as they are.
     Ingest reports are appended to ``reports``, and the checkpointed set of
-    touched commitment indexes to ``touched_out``, when they are given.  The new
-    rows and the L1 keys stored before the lookup are
-    checkpointed: they must not be recomputed once the store has changed
-    underneath them.
+    touched commitment indexes to ``touched_out``, when they are given.  The L1
+    keys stored before the lookup are checkpointed: they must not be recomputed
+    once the store has changed underneath them.
+
+    The merged view is published if its keys are unique, and returned in any
+    case.  While an audit holds it back its snapshot is out of date, so the
+    view is then built in full.
     """
     reports = [] if reports is None else reports
     others = {t: df for t, df in batches.items() if t not in COMMITMENT_TABLES}
@@ -275,6 +328,9 @@ def refresh_incremental(
     if not touched_parts:
         return store.read(SERVED_VIEW)
     refresh_opened(store)
+    if held_back(store, SERVED_VIEW) or not store.exists(SERVED_VIEW):
+        enrich_l1(store, chain_txs, gap_free=True)
+        return refresh_served(store).rows
     before_keys = _stored(store, L1_TABLE).select(*enrich.L1_KEY).checkpoint()
     enrich_l1(store, chain_txs, gap_free=True)
     new_l1 = _stored(store, L1_TABLE).join(before_keys, list(enrich.L1_KEY), "left_anti").select("hash")
@@ -304,8 +360,7 @@ def refresh_incremental(
         only_touched(_stored(store, "commitmentprocessed")),
         served_l1(store, opened),
     )
-    store.publish(SERVED_VIEW, kept.unionByName(recomputed))
-    return store.read(SERVED_VIEW)
+    return publish_audited(store, SERVED_VIEW, kept.unionByName(recomputed), preconf.PRECONF_UNIQUE, first_anyway=False).rows
 
 
 def preconf_txs_incremental(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -315,7 +370,7 @@ def preconf_txs_incremental(spark: SparkSession, base: str, cutoff: dt.datetime
     ingest_tables(store, landed_batches(spark, base, COMMITMENT_TABLES, before=cutoff))
     refresh_opened(store)
     enrich_l1(store, chain_txs, gap_free=True)
-    store.publish(SERVED_VIEW, served_rows(store))
+    refresh_served(store)
     return refresh_incremental(store, landed_batches(spark, base, COMMITMENT_TABLES, since=cutoff), chain_txs)
 
 

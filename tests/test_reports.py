@@ -72,7 +72,7 @@ def test_running_counts_is_exact_across_buckets(spark):
     # Made-up values with heavy repeats; cum must be the count of values at or below.
     vals = [(v % 37, 1 + v % 5) for v in range(500)]
     df = spark.createDataFrame(vals, "bid long, cnt long").groupBy("bid").agg(F.sum("cnt").alias("cnt"))
-    got = {r.bid: r.cum for r in running_counts(df, "bid", buckets=8, values_per_bucket=5).collect()}
+    got = {r.bid: r.cum for r in running_counts(df, "bid", values_per_bucket=5).collect()}
     totals = {}
     for v, c in vals:
         totals[v] = totals.get(v, 0) + c
