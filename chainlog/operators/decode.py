@@ -326,17 +326,25 @@ def stored_decoded_logs(wide: DataFrame) -> DataFrame:
     return first.select("name", "chain", "block_number", "hash", "log_index", "fetched_at", "key_value", "params")
 
 
-def storage_type(solidity_type: str) -> str:
-    """Column type of a decoded parameter in its typed table; wide or textual values stay text."""
+def storage_type(solidity_type: str, whole_numbers: bool = False) -> str:
+    """Column type of a decoded parameter in its typed table.
+
+    Integers above 64 bits stay text, which loses no digit; with
+    ``whole_numbers`` every integer gets the numeric type that views calculate
+    with, and one too large for it reads NULL.
+    """
     for prefix, small in (("uint", "decimal(20,0)"), ("int", "bigint")):
         if solidity_type.startswith(prefix):
             rest = solidity_type[len(prefix):]
-            return small if rest.isdigit() and int(rest) <= 64 else "string"
+            narrow = rest.isdigit() and int(rest) <= 64
+            if whole_numbers:
+                return "bigint" if narrow else "decimal(38,0)"
+            return small if narrow else "string"
     return "boolean" if solidity_type == "bool" else "string"
 
 
-def typed_table(stored: DataFrame, name: str, inputs: list[tuple[str, str]]) -> DataFrame:
+def typed_table(stored: DataFrame, name: str, inputs: list[tuple[str, str]], whole_numbers: bool = False) -> DataFrame:
     """The stored logs of one registry name with one typed column per input."""
     rows = stored.where(F.col("name") == F.lit(name))
-    cols = [F.col("params")[p].try_cast(storage_type(t)).alias(p.strip().lower()) for p, t in inputs]
+    cols = [F.col("params")[p].try_cast(storage_type(t, whole_numbers)).alias(p.strip().lower()) for p, t in inputs]
     return rows.select("block_number", "hash", "log_index", "chain", "fetched_at", *cols)

@@ -129,3 +129,35 @@ def operator_clusters(staked: DataFrame, old: DataFrame) -> DataFrame:
     named = linked.select(F.substring("node", 2, 2**31 - 1).alias(KEY), F.substring("component", 2, 2**31 - 1).alias("cluster_id"), "validators", "senders")
     alone = both.select(KEY).distinct().join(named.select(KEY), KEY, "left_anti")
     return named.unionByName(alone.select(KEY, F.col(KEY).alias("cluster_id"), F.lit(1).cast("long").alias("validators"), F.lit(0).cast("long").alias("senders")))
+
+
+def latest_stakes(stored: DataFrame) -> DataFrame:
+    """Per validator key the stored row with the highest block, so a key staked anew drops its old sender."""
+    row = F.struct(*[F.col(f"`{c}`") for c in stored.columns])
+    return stored.groupBy(KEY).agg(F.max_by(row, "block_number").alias("row")).select("row.*")
+
+
+def cluster_changes(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """How the clusters of one stake snapshot went into those of a later one.
+
+    Each snapshot is a pair of (staked, staked_old) rows.  One row per earlier
+    and later cluster that share a key, with the address linked to most keys
+    of the later cluster; keys staked since have no earlier cluster.
+    """
+    old = operator_clusters(*before).select(KEY, F.col("cluster_id").alias("before_id"))
+    new = operator_clusters(*after).select(KEY, F.col("cluster_id").alias("after_id")).checkpoint()
+    pairs = new.join(old, KEY, "left").groupBy("before_id", "after_id").agg(F.count(F.lit(1)).alias("validators")).checkpoint()
+    merged = pairs.groupBy("after_id").agg(F.count("before_id").alias("merged_from"))
+    split = pairs.where(F.col("before_id").isNotNull()).groupBy("before_id").agg(F.count(F.lit(1)).alias("split_into"))
+    links = _both(*after).where(F.col("sender").isNotNull()).select(KEY, "sender").distinct().join(new, KEY)
+    keys = links.groupBy("after_id", "sender").agg(F.count(F.lit(1)).alias("n"))
+    routers = keys.groupBy("after_id").agg(F.min_by(F.struct("sender", "n"), F.struct(-F.col("n"), "sender")).alias("router"))
+    return pairs.join(merged, "after_id").join(split, "before_id", "left").join(routers, "after_id", "left").select(
+        "before_id",
+        "after_id",
+        "validators",
+        "merged_from",
+        "split_into",
+        F.col("router.sender").alias("router"),
+        F.coalesce("router.n", F.lit(0)).cast("long").alias("router_validators"),
+    )

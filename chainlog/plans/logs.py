@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlog.operators import decode
-from chainlog.plans.ingest import ingest_tables
+from chainlog.plans.ingest import DEFAULT_CUTOFF, BatchReport, ingest_tables
 from chainlog.plans.landed import Landed
 from chainlog.sources.store import Store
 
@@ -123,14 +127,31 @@ def committer_rewards(spark: SparkSession, base: str) -> DataFrame:
     return decode.committer_rewards(decode_logs(spark, base))
 
 
+def event_inputs(registry: DataFrame) -> dict[str, list[tuple[str, str]]]:
+    """The (name, type) of every configured event's inputs, in declaration order."""
+    rows = registry.select("name", F.transform("inputs", lambda p: F.struct(p["name"], p["type"])).alias("inputs")).collect()
+    return {r.name: [(i[0], i[1]) for i in r.inputs] for r in rows}
+
+
+def store_routed(
+    store: Store, routed: DataFrame, registry: DataFrame, whole_numbers: bool = False
+) -> tuple[DataFrame, DataFrame, list[BatchReport]]:
+    """Decode routed logs into one typed table per configured event, and quarantine those that cannot be decoded.
+
+    Returns the logs with their layout, the logs that insert-if-absent would
+    store in an empty store, and a report per event.
+    """
+    laid = decode.decode_layout(routed).checkpoint()
+    stored = decode.stored_decoded_logs(decode.decoded_logs_wide(decode.decoded_params(laid))).checkpoint()
+    store.append_unseen("decode_quarantine", decode.malformed_logs(laid))
+    tables = {name: decode.typed_table(stored, name, inputs, whole_numbers) for name, inputs in event_inputs(registry).items()}
+    return laid, stored, ingest_tables(store, tables)
+
+
 def _store_raw_logs(spark: SparkSession, base: str):
     raw, registry = _logs(spark, base)
-    laid = decode.decode_layout(decode.route(raw, registry)).checkpoint()
-    stored = decode.stored_decoded_logs(decode.decoded_logs_wide(decode.decoded_params(laid))).checkpoint()
     store = Store.fresh(spark, "rawlogs")
-    store.append_unseen("decode_quarantine", decode.malformed_logs(laid))
-    configs = registry.select("name", F.transform("inputs", lambda p: F.struct(p["name"], p["type"])).alias("inputs")).collect()
-    reports = ingest_tables(store, {r.name: decode.typed_table(stored, r.name, [(i[0], i[1]) for i in r.inputs]) for r in configs})
+    laid, stored, reports = store_routed(store, decode.route(raw, registry), registry)
     return laid, stored, store, reports
 
 
@@ -172,3 +193,49 @@ def multi_event_ingest(spark: SparkSession, base: str) -> DataFrame:
             "error",
         )
     )
+
+
+#: Events that the onboarding job adds unless told otherwise.
+NEW_EVENTS = ("bidderregistered", "fundsrewarded", "fundsslashed", "unstaked")
+ONBOARD_SCHEMA = "name string, rows_before bigint, rows_after bigint"
+
+
+def onboard(store: Store, raw: DataFrame, registry: DataFrame, names: Sequence[str], since: dt.datetime) -> DataFrame:
+    """Bring a running store up to a registry that has gained the events ``names``.
+
+    The new events are filled from their first log on, the others with the
+    logs landed from ``since`` on, whatever their block.  A log counts as
+    landed when its first copy did, so a later copy of a log that could not be
+    decoded does not replace it.  Only those logs are decoded.  Running the
+    job again, also after a crash, adds nothing twice.
+
+    One row per configured event; an event that failed keeps its rows, and
+    ``ingest_failures`` in the store tells why.
+    """
+    before = {name: store.stats(name)[0] for name in event_inputs(registry)}
+    routed = decode.route(raw, registry)
+    store_routed(store, routed.where(F.col("name").isin(*names) | (F.col("fetched_at") >= F.lit(since))), registry)
+    counts = store.spark.createDataFrame([(n, b, store.stats(n)[0]) for n, b in before.items()], ONBOARD_SCHEMA)
+    blocks = [store.read(n).select(F.lit(n).alias("name"), "block_number") for n in before if store.exists(n)]
+    spans = reduce(DataFrame.unionByName, blocks, store.spark.createDataFrame([], "name string, block_number bigint"))
+    spans = spans.groupBy("name").agg(F.min("block_number").alias("first_block"), F.max("block_number").alias("last_block"))
+    return counts.join(spans, "name", "left").select(
+        "name",
+        ((F.col("rows_before") == 0) & (F.col("rows_after") > 0)).alias("created"),
+        "rows_before",
+        (F.col("rows_after") - F.col("rows_before")).alias("rows_added"),
+        "rows_after",
+        "first_block",
+        "last_block",
+    )
+
+
+def onboard_events(
+    spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF, names: Sequence[str] = NEW_EVENTS, store: Store | None = None
+) -> DataFrame:
+    """Store the logs landed before a cut-off without the events ``names``, then onboard those and catch up."""
+    raw, registry = _logs(spark, base)
+    store = store or Store.fresh(spark, "onboard")
+    known = registry.where(~F.col("name").isin(*names))
+    store_routed(store, decode.route(raw.where(F.col("fetched_at") < F.lit(cutoff)), known), known)
+    return onboard(store, raw, registry, names, cutoff)

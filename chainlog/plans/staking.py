@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlog.operators import staking
+from chainlog.plans.ingest import DEFAULT_CUTOFF
 from chainlog.plans.landed import STORED_STAKED_OLD_SQL, STORED_STAKED_SQL, Landed
 
 
@@ -91,3 +94,15 @@ FROM b GROUP BY k HAVING min(src) = max(src)"""
 def operator_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Validator keys grouped into operator clusters through the addresses that staked them."""
     return staking.operator_clusters(*_pair(spark, base))
+
+
+def operator_cluster_changes(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """How operator clusters merged or split since a cut-off, with the address that links most of each.
+
+    A snapshot counts only a key's latest stake with each contract.
+    """
+
+    def snapshot(landed: Landed) -> tuple[DataFrame, DataFrame]:
+        return tuple(staking.latest_stakes(landed.stored(t)) for t in ("staked", "staked_old"))
+
+    return staking.cluster_changes(snapshot(Landed(spark, base, before=cutoff)), snapshot(Landed(spark, base)))

@@ -31,7 +31,7 @@ def _signed(word: str) -> int:
     return v - (1 << 256) if v >= 1 << 255 else v
 
 
-def plain_decode(base: str):
+def plain_decode(base: str, table: str = "raw_logs"):
     """Decode the raw logs the way the ABI specification describes, one log at a time."""
     con = duckdb.connect()
     reg = {}
@@ -41,7 +41,7 @@ def plain_decode(base: str):
         reg[(chain, address, topic0)] = (name, inputs)
     best = {}
     for chain, block, h, li, address, topics, data, fetched in con.execute(
-        f"SELECT chain, block_number, hash, log_index, address, topics, data, fetched_at FROM '{base}/raw_logs.parquet'"
+        f"SELECT chain, block_number, hash, log_index, address, topics, data, fetched_at FROM '{base}/{table}.parquet'"
     ).fetchall():
         if not topics or (chain, address, topics[0]) not in reg:
             continue

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from chainlog.operators import staking as ops
@@ -86,3 +88,42 @@ def test_operator_clusters_chain(spark):
     o = spark.createDataFrame([(1, "k1", "h", 0, "a", None), (2, "k2", "h", 0, "b", None)], schema_o)
     got = {r.valblspubkey: (r.cluster_id, r.validators, r.senders) for r in ops.operator_clusters(s, o).collect()}
     assert got == {"k1": ("k1", 3, 2), "k2": ("k1", 3, 2), "k3": ("k1", 3, 2), "k4": ("k4", 1, 0)}
+
+
+def test_cluster_changes_equal_union_find(spark, sf001):
+    cutoff = staking.DEFAULT_CUTOFF
+
+    def snapshot(landed):
+        links = []
+        for table, sender in (("staked", "msgsender"), ("staked_old", "txoriginator")):
+            latest = {}
+            for r in landed.stored(table).select("valblspubkey", "block_number", sender).collect():
+                if r[0] not in latest or r[1] > latest[r[0]][0]:
+                    latest[r[0]] = (r[1], r[2])
+            links += [(k, s) for k, (_, s) in latest.items()]
+        edges = {(k, s) for k, s in links if s is not None}
+        return {k: v[0] for k, v in _union_find(edges, {k for k, _ in links}).items()}, edges
+
+    old, _ = snapshot(Landed(spark, sf001, before=cutoff))
+    new, edges = snapshot(Landed(spark, sf001))
+    pairs = Counter((old.get(k), c) for k, c in new.items())
+    linked = Counter((new[k], s) for k, s in edges)
+    want = set()
+    for (b, a), n in pairs.items():
+        count, router = min(((-m, s) for (c, s), m in linked.items() if c == a), default=(0, None))
+        merged = sum(x is not None and y == a for x, y in pairs)
+        want.add((b, a, n, merged, None if b is None else sum(x == b for x, _ in pairs), router, -count))
+    got = [tuple(r) for r in staking.operator_cluster_changes(spark, sf001).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert any(w[3] > 1 for w in want)
+
+
+def test_a_key_staked_anew_leaves_its_cluster(spark):
+    # Made-up keys: k2 first staked through a, then through b.
+    schema = "valblspubkey string, block_number long, log_index int, {} string, amount decimal(20,0)"
+    rows = [("k1", 1, 0, "a", None), ("k2", 1, 1, "a", None)]
+    old = spark.createDataFrame([], schema.format("txoriginator"))
+    before = spark.createDataFrame(rows, schema.format("msgsender"))
+    after = ops.latest_stakes(spark.createDataFrame([*rows, ("k2", 2, 0, "b", None), ("k3", 2, 1, None, None)], schema.format("msgsender")))
+    got = {tuple(r) for r in ops.cluster_changes((before, old), (after, old)).collect()}
+    assert got == {("k1", "k1", 1, 1, 2, "a", 1), ("k1", "k2", 1, 1, 2, "b", 1), (None, "k3", 1, 0, None, None, 0)}
