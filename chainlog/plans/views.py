@@ -17,7 +17,6 @@ the first snapshot of ``opened_commitments_all`` is published anyway.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -77,7 +76,7 @@ def held_back(store: Store, name: str) -> bool:
 
 def publish_audited(store: Store, name: str, rows: DataFrame, unique: tuple[str, ...], first_anyway: bool) -> ViewResult:
     """Stage a view, audit it from the staged files, and commit it if the audit allows."""
-    staged = f"{store.path(name)}/snapshot-{uuid.uuid4().hex[:12]}"
+    staged = f"{store.path(name)}/{store.new_folder(name, 'snapshot')}"
     rows.write.mode("errorifexists").parquet(staged)
     written = store.spark.read.parquet(staged)
     computed = written.count()

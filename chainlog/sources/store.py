@@ -14,8 +14,9 @@ current.  Two kinds of writes exist:
 * ``compact``: the current rows rewritten into a fresh folder, for tables
   that many small appends have fragmented.
 
-Nothing is ever deleted or overwritten, so a job that dies part-way can be
-rerun: appends are made idempotent by the callers' anti joins on the key, or
+No write deletes or overwrites anything; ``remove_superseded`` drops folders
+that the same store object wrote and that a later commit has replaced.  So a
+job that dies part-way can be rerun: appends are made idempotent by the callers' anti joins on the key, or
 by ``append_unseen`` where rows have none.
 """
 
@@ -33,6 +34,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 CHUNK = "block_chunk"
 BLOCKS_PER_CHUNK = 100_000
 
+#: Files below the first size are worth merging; merged files have about the second, in bytes.
+SMALL_FILE = 64 << 20
+FULL_FILE = 256 << 20
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
@@ -69,6 +74,8 @@ class Store:
         self._known: dict[str, dict] = {}
         # True while every table there is was made through this object.
         self._complete = False
+        # Data folders written through this object, oldest first.
+        self._made: dict[str, list[str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Store":
@@ -80,6 +87,14 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def new_folder(self, name: str, kind: str) -> str:
+        """The name of a fresh data folder for a table, noted as this object's own."""
+        return self._own(name, f"{kind}-{uuid.uuid4().hex[:12]}")
+
+    def _own(self, name: str, folder: str) -> str:
+        self._made.setdefault(name, []).append(folder)
+        return folder
+
     def _log(self, name: str) -> str:
         return f"{self.path(name)}/_log"
 
@@ -157,7 +172,7 @@ class Store:
     def create(self, name: str, schema: StructType, partitioned: bool) -> None:
         """Create an empty table with a schema, unless it exists."""
         if not self.exists(name):
-            self._commit(name, schema, "data", partitioned)
+            self._commit(name, schema, self._own(name, "data"), partitioned)
 
     def evolve(self, name: str, batch_schema: StructType) -> StructType:
         """The table schema after adding the batch's unseen columns, in the batch's order."""
@@ -206,7 +221,7 @@ class Store:
         top = F.max("block_number") if "block_number" in out.columns else F.max(F.lit(0))
         out = out.observe(seen, F.count(F.lit(1)).alias("n"), top.alias("m"))
         previous = self.meta(name)
-        folder = previous["data"] if previous else "data"
+        folder = previous["data"] if previous else self._own(name, "data")
         recount = bool(previous and previous.get("counting"))
         # Committed before any file is written: new columns never hide a value, and a crash shows.
         self._commit(name, schema, folder, partitioned, counting=True)
@@ -241,29 +256,64 @@ class Store:
             batch = whole(rows).exceptAll(whole(stored))
         return self.append(name, batch, partitioned=False)
 
-    def compact(self, name: str, files_per_chunk: int = 1) -> str:
+    def files(self, name: str, folder: str = "") -> DataFrame:
+        """Path, bytes and ``block_chunk`` (NULL without partitions) of a table's data files, or those of one folder."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+        chunk = F.regexp_extract("path", f"/{CHUNK}=(-?[0-9]+)/", 1)
+        found = reader.load(f"{self.path(name)}/{folder}")
+        return found.select("path", "length", F.nullif(chunk, F.lit("")).cast("long").alias(CHUNK))
+
+    def fragmented(self, name: str) -> bool:
+        """Whether a partitioned table has a block chunk with several small files."""
+        m = self.meta(name)
+        if not m or not m.get("partitioned") or not self.stats(name)[0]:
+            return False
+        small = self.files(name, m["data"]).where(F.col("length") < SMALL_FILE)
+        return not small.groupBy(CHUNK).count().where("count > 1").isEmpty()
+
+    def compact(self, name: str) -> str:
         """Rewrite a table's current rows into a fresh folder and make it current.
 
-        Appends leave small files; this rewrites them, ``files_per_chunk``
-        per block chunk for a partitioned table.  The old folder stays, so
-        readers holding it are not disturbed; later appends go to the new one.
+        Appends leave small files; a partitioned table gets one file per block
+        chunk, or as many of full size as the chunk fills.  The old folder
+        stays, so readers holding it are not disturbed; later appends go to
+        the new one.
         """
         m = self.meta(name)
         if m is None:
             raise FileNotFoundError(f"no table {name} in {self.root}")
         rows = self.read(name)
-        folder = f"compact-{uuid.uuid4().hex[:12]}"
+        folder = self.new_folder(name, "compact")
+        writer = rows.write
         if m.get("partitioned"):
-            rows = rows.repartition(F.col(CHUNK), (F.xxhash64(*rows.columns) % files_per_chunk))
-            rows.write.mode("errorifexists").partitionBy(CHUNK).parquet(f"{self.path(name)}/{folder}")
-        else:
-            rows.write.mode("errorifexists").parquet(f"{self.path(name)}/{folder}")
+            parts = self.files(name, m["data"]).groupBy(CHUNK).agg(F.greatest(F.lit(1), F.floor(F.sum("length") / FULL_FILE)).alias("parts"))
+            # One row for every 100,000 blocks of the chain.
+            dealt = rows.join(F.broadcast(parts), CHUNK, "left").withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.col("parts")))
+            writer = dealt.repartition(CHUNK, "part").select(*rows.columns).write.partitionBy(CHUNK)
+        writer.mode("errorifexists").parquet(f"{self.path(name)}/{folder}")
         self._commit(name, StructType.fromJson(m["schema"]), folder, bool(m.get("partitioned")))
         return folder
 
+    def remove_superseded(self, name: str, keep: int = 0) -> int:
+        """Delete a table's data folders that this object wrote and that are no longer current.
+
+        The latest ``keep`` of them stay for readers that opened them before
+        the last commit.  Folders written by other runs are never touched.
+        Returns the number of folders deleted.
+        """
+        current = (self.meta(name) or {}).get("data")
+        old = [f for f in self._made.get(name, []) if f != current]
+        gone = old[: len(old) - keep] if keep else old
+        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in gone:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{folder}")
+            path.getFileSystem(conf).delete(path, True)
+            self._made[name].remove(folder)
+        return len(gone)
+
     def publish(self, name: str, df: DataFrame, partition_by: str | None = None, **extra) -> str:
         """Write a complete snapshot in a new folder, then make it current."""
-        folder = f"snapshot-{uuid.uuid4().hex[:12]}"
+        folder = self.new_folder(name, "snapshot")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
