@@ -6,6 +6,10 @@ bid, decay window, dispatch offset and decay multiplier, and its committer.  Its
 processed event for it slashed.  A logistic regression is fitted on the
 labelled commitments outside a deterministic held-out fifth (chosen by a hash
 of the commitment index), and every opened commitment is scored.
+
+Whether and when the promised transaction reached L1 is known only after the
+promised block, so the score explains a slash rather than predicting one at
+the time of the bid; the other inputs are known when a commitment is opened.
 """
 
 from __future__ import annotations
