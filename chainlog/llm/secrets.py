@@ -77,10 +77,11 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
     mixed string of 20 characters or more, an address) are reported only if a
     part of another role stands within ``scope`` characters, and at least one
     of the parts so linked is a secret key.  The link is an interval join on
-    document and position: parts are dealt to strips as wide as the scope, and
-    each strip meets itself and its neighbours, so a text full of addresses
-    compares only what stands close.  Weak matches inside a strong one are the
-    strong one's.  Only parts are shuffled, never texts.
+    document and position: parts are dealt to strips as wide as the scope, each
+    to all that it touches, and every strip meets itself and its neighbours, so
+    a text full of addresses compares only what stands close.  Weak matches
+    inside a strong one are the strong one's.  Only parts are shuffled, never
+    texts.
 
     A NULL or empty text has no spans.  Rows that repeat an id are scanned each
     for itself.
@@ -108,17 +109,18 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts that complete a credential with parts of other roles nearby."""
     roles = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
-    parts = parts.withColumn("role", F.element_at(roles, F.col("kind"))).withColumn("strip", F.floor(F.col("start") / scope))
+    parts = parts.withColumn("role", F.element_at(roles, F.col("kind")))
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
     near = parts.select(
         F.col("_doc").alias("d"), F.col("_text").alias("t"), F.col("start").alias("s"), F.col("end").alias("e"), F.col("role").alias("r"),
-        F.explode(F.sequence(F.col("strip") - 1, F.floor(F.col("end") / scope) + 1)).alias("near"),
+        F.explode(F.sequence(first - 1, last + 1)).alias("near"),
     )
     meets = [
         F.col("_doc").eqNullSafe(F.col("d")), F.col("_text") == F.col("t"), F.col("strip") == F.col("near"),
         F.col("role") != F.col("r"), (F.col("role") == "key") | (F.col("r") == "key"),
         F.col("start") - F.col("e") <= scope, F.col("s") - F.col("end") <= scope,
     ]
-    weak = parts.where(F.col("kind").isin(*WEAK))
+    weak = parts.where(F.col("kind").isin(*WEAK)).withColumn("strip", F.explode(F.sequence(first, last)))
     return weak.join(near, reduce(lambda a, b: a & b, meets), "left_semi")
 
 

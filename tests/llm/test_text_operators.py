@@ -102,6 +102,16 @@ def test_weak_parts_count_only_together(spark):
     assert got == {0: (0, []), 1: (0, ["endpoint", "identifier", "key"]), 2: (0, []), 3: (1, ["assign"])}
 
 
+@pytest.mark.parametrize("before", [0, 140, 285])
+def test_weak_parts_link_wherever_they_start(spark, before):
+    # Made-up addresses and a made-up password.
+    key = "password=hunter2hunter2"
+    long, short = "https://files.example.org/" + "x" * 674, "https://files.example.org/x"
+    texts = [f"{long} {key}", f"{short}{' ' * 288}{key}", f"{key}{' ' * 288}{long}", f"{short}{' ' * 301}{key}", f"{long}{' ' * 301}{key}"]
+    found = secrets.scan_secrets(docs(spark, [(i, " " * before + t) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: sorted(s.kind for s in r.spans) for r in found} == {i: ["assign", "endpoint"] if i < 3 else ["assign"] for i in range(5)}
+
+
 def test_leaks_are_found_whole_and_changed_in_a_word(spark):
     rng = random.Random(7)
     items = [(i, words(rng, 30) + ". " + words(rng, 8)) for i in range(60)]
