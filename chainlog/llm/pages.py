@@ -30,10 +30,10 @@ INLINE = {
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 ARTICLE = ("article", "main")
 NEVER = ("nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset", "head")
-#: Elements whose names speak of boilerplate or an article count as such, whatever their tag.
-NAMED_BAD, NAMED_GOOD = "named boilerplate", "named article"
+#: What the names of an element speak of.
+UNNAMED, NAMED_BAD, NAMED_GOOD = range(3)
 TAGS = (
-    "other", NAMED_BAD, NAMED_GOOD, *ARTICLE, *NEVER, "html", "body", "div", "section", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd",
+    "other", *ARTICLE, *NEVER, "html", "body", "div", "section", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd",
     "table", "tbody", "tr", "td", "th", "blockquote", "pre", "figure", "figcaption", "details", "summary", "center", "address",
 )
 TAG_IDS = {tag: i for i, tag in enumerate(TAGS)}
@@ -58,7 +58,7 @@ class Tree:
 
     def __init__(self, html: str):
         self.tags, self.parents = [TAG_IDS["html"]], [-1]
-        self.sizes, self.linked = [0], [0]
+        self.names, self.sizes, self.linked = [UNNAMED], [0], [0]
         self.pieces: list[tuple[int, str]] = []
         open_, names, links, at, end = [0], ["html"], 0, 0, len(html)
         while at < end:
@@ -93,19 +93,51 @@ class Tree:
                         open_.pop()
                     open_.append(self._element(open_[-1], tag, attributes))
                     names.append(tag)
+        if NAMED_BAD in self.names:
+            self._spare()
 
     def _element(self, parent: int, tag: str, attributes: str) -> int:
         names = " ".join("".join(m) for m in _NAMES.findall(attributes)).replace("_", " ") if attributes else ""
-        if names and BAD_NAMES.search(names):
-            tag = NAMED_BAD
-        elif names and tag not in ARTICLE + NEVER and GOOD_NAMES.search(names):
-            tag = NAMED_GOOD
+        named = UNNAMED
+        if names and tag != "body":
+            named = NAMED_BAD if BAD_NAMES.search(names) else NAMED_GOOD if tag not in ARTICLE + NEVER and GOOD_NAMES.search(names) else UNNAMED
+        self.names.append(named)
         self.tags.append(TAG_IDS.get(tag, 0))
         self.parents.append(parent)
         self.sizes.append(0)
         self.linked.append(0)
         return len(self.tags) - 1
 
+    def _spare(self) -> None:
+        """Forget names that speak of boilerplate where an element is or holds the article, as in ``has-sidebar``.
+
+        Articles are the marked ones at least half as long as the longest, so
+        that teasers do not count.  A page that marks none has its article
+        where more than half of its text stands right under one such name.
+        """
+        articles, never = {TAG_IDS[t] for t in ARTICLE}, {TAG_IDS[t] for t in NEVER}
+        marks = [tag in articles for tag in self.tags]
+        some = any(marks)
+        if not some:
+            marks = [name == NAMED_BAD for name in self.names]
+        owners: list[int | None] = []
+        held: Counter = Counter()
+        for at, (tag, parent) in enumerate(zip(self.tags, self.parents)):
+            above = owners[parent] if parent >= 0 else -1
+            owners.append(None if above is None or tag in never else at if marks[at] else above)
+            if owners[at] is not None:
+                held[owners[at]] += self.sizes[at] - self.linked[at]
+        whole = sum(held.values())
+        del held[-1]
+        least = max(held.values(), default=0) if some else whole + 1
+        seen = {-1}
+        for at in (at for at, size in held.items() if 2 * size >= least):
+            while at not in seen:
+                seen.add(at)
+                if self.names[at] == NAMED_BAD:
+                    self.names[at] = UNNAMED
+                at = self.parents[at]
+
     def _text(self, element: int, text: str, link: bool) -> None:
         text = unescape(text) if "&" in text else text
         self.pieces.append((element, text))
@@ -131,6 +163,8 @@ def evidence(trees: list[Tree]) -> np.ndarray:
 KINDS = (6, 4)  # values of each kind of evidence
 #: How much each kind counts, as sizes and links say much the same thing.
 TRUST = (0.25, 0.25)
+#: How much more or less likely a name makes each state of its element.
+NAMES = np.array([(1, 1, 1), (2e-4, 1, 0.01), (12, 0.5, 1)])
 #: Siblings resemble each other: however many there are, together they count as so many.
 SIBLINGS = 4
 
@@ -140,9 +174,9 @@ def marked(tree: Tree) -> np.ndarray | None:
     if not {TAG_IDS[t] for t in ARTICLE} & {*tree.tags}:
         return None
     states: list[int] = []
-    for tag, parent in zip(tree.tags, tree.parents):
+    for tag, name, parent in zip(tree.tags, tree.names, tree.parents):
         above = states[parent] if parent >= 0 else PLAIN
-        bad = above == BOILERPLATE or TAGS[tag] in (NAMED_BAD, *NEVER)
+        bad = above == BOILERPLATE or name == NAMED_BAD or TAGS[tag] in NEVER
         states.append(BOILERPLATE if bad else CONTENT if above == CONTENT or TAGS[tag] in ARTICLE else PLAIN)
     return np.array(states)
 
@@ -157,8 +191,6 @@ def _prior() -> tuple[np.ndarray, np.ndarray]:
         links[TAG_IDS[tag], PLAIN] = 18, 1, 1
     for tag in NEVER:
         links[TAG_IDS[tag]] = 0.5, 4999, 0.5
-    links[TAG_IDS[NAMED_BAD]] = 0.5, 99, 0.5
-    links[TAG_IDS[NAMED_GOOD], PLAIN] = 12, 0.5, 7.5
     signs = np.ones((len(KINDS), max(KINDS), 3))
     # A plain container has no text of its own.
     signs[0] = [(60, 60, 300), (30, 60, 1e-3), (60, 60, 1e-3), (80, 30, 1e-3), (60, 8, 1e-3), (30, 2, 1e-3)]
@@ -173,12 +205,17 @@ class Model:
         self.links = links / links.sum(2, keepdims=True)
         self.signs = np.log(signs / signs.sum(1, keepdims=True))
 
+    def given(self, tags: np.ndarray, names: np.ndarray) -> np.ndarray:
+        """Each element's state given its parent's, by tag and name: a name says nothing about the parent."""
+        links = self.links[tags] * NAMES[names][:, None]
+        return links / links.sum(2, keepdims=True)
+
     def content(self, trees: list[Tree]) -> list[np.ndarray]:
         """Which elements are more likely content than not, by messages up and down all trees at once."""
         sizes = [len(t.tags) for t in trees]
         first = np.cumsum([0, *sizes])
         parents = np.concatenate([np.array(t.parents) + at for t, at in zip(trees, first)])
-        tags = np.concatenate([np.array(t.tags) for t in trees])
+        links = self.given(*(np.concatenate([np.array(getattr(t, name)) for t in trees]) for name in ("tags", "names")))
         roots = first[:-1]
         parents[roots] = -1
         levels = self._levels(parents, roots)
@@ -188,13 +225,13 @@ class Model:
         up = np.zeros_like(belief)
         for level in reversed(levels[1:]):
             top = belief[level].max(1, keepdims=True)
-            up[level] = np.log(np.einsum("nps,ns->np", self.links[tags[level]], np.exp(belief[level] - top))) + top
+            up[level] = np.log(np.einsum("nps,ns->np", links[level], np.exp(belief[level] - top))) + top
             np.add.at(belief, parents[level], up[level])
         belief[roots] += np.log([0.01, 0.01, 0.98])
         for level in levels[1:]:
             above = belief[parents[level]] - up[level]
             top = above.max(1, keepdims=True)
-            belief[level] += np.log(np.einsum("nps,np->ns", self.links[tags[level]], np.exp(above - top))) + top
+            belief[level] += np.log(np.einsum("nps,np->ns", links[level], np.exp(above - top))) + top
         odds = np.exp(belief - belief.max(1, keepdims=True))
         likely = odds[:, CONTENT] > 0.5 * odds.sum(1)
         return np.split(likely, first[1:-1])
@@ -227,8 +264,9 @@ def learn(pages: DataFrame, html: str = "html") -> Model:
                 tree = Tree(page)
                 if (states := marked(tree)) is None:
                     continue
-                for tag, parent, state, seen in zip(tree.tags[1:], tree.parents[1:], states[1:].tolist(), evidence([tree])[1:].tolist()):
-                    counts[0, tag, int(states[parent]), state] += 1
+                for tag, name, parent, state, seen in zip(tree.tags[1:], tree.names[1:], tree.parents[1:], states[1:].tolist(), evidence([tree])[1:].tolist()):
+                    # What a name decides says nothing about the tag.
+                    counts[0, tag, int(states[parent]), state] += name == UNNAMED
                     for kind, value in enumerate(seen):
                         counts[1, kind, value, state] += 1
         rows = [(*key, n) for key, n in counts.items()]

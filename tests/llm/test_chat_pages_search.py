@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from chainlog.llm import chat, pages, top_k
@@ -49,6 +50,27 @@ def test_main_text_of_made_up_pages(spark):
     assert pages.extract(table.limit(0), pages.learn(table.limit(0))).count() == 0
 
 
+STORY = "<h1>Title</h1>" + "<p>A paragraph that is long enough to be seen as text of an article by anyone.</p>" * 3
+ASIDE = '<div class="sidebar"><p>Read this teaser about a person.</p></div>'
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body class="has-sidebar"><article>{STORY}</article>{ASIDE}</body>',
+        f'<body class="has-sidebar"><div id="content">{STORY}</div>{ASIDE}</body>',
+        f'<body><div class="content-sidebar-wrap"><main><article class="post share">{STORY}</article></main>{ASIDE}</div></body>',
+        f'<body><div class="content-sidebar-wrap"><div class="entry">{STORY}</div>{ASIDE}</div></body>',
+        f'<body><article>{STORY}{"<div class=ad>Buy this now.</div>" * 9}</article><div class="related"><article><p>Another story.</p></article></div></body>',
+    ],
+)
+def test_names_of_wrappers_do_not_cost_the_article(page):
+    tree = pages.Tree(page)
+    assert tree.text(pages.Model(*pages._prior()).content([tree])[0]) == pages.Tree(STORY).text(np.ones(9, bool))
+    states = pages.marked(tree)
+    assert states is None or pages.CONTENT in states
+
+
 @pytest.mark.parametrize("queries", [4096, 7])
 def test_search_equals_all_scores(spark, monkeypatch, queries):
     monkeypatch.setattr(top_k, "QUERIES", queries)
