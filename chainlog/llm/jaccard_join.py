@@ -23,14 +23,18 @@ FIRST = "shingle long, id long, n int, need int"
 #: Texts compared in one task: a larger family is cut into blocks and every pair of blocks compared.
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1_000_000
+#: Shingles that more sets hold are counted by matrix products, so many at a time; others pair by pair.
+RARE = 8
+COLUMNS = 8192
 
 
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
-    """``key, n_shingles, component_id`` for every document.
+    """``key, n_shingles, component_id, n_links`` for every document.
 
     Two documents link if their sets of 5-word shingles have a Jaccard
     similarity of ``percent`` or more; ``component_id`` is the smallest id that
-    links reach, the document's own included.
+    links reach, the document's own included.  ``n_links`` is the number of other
+    sets that the document's own links with; exact copies are one set.
 
     1. A set is known by a 64-bit hash of all its shingles, so exact copies are one
        set from here on, however many there are.
@@ -44,9 +48,8 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
        chained and chains joined into families: a shingle common to many sets
        costs a row for each, never a pair.
     4. Within a family, pairs must also share first shingles under three more
-       orders, and those that do are verified by counting their overlap.
-       Pairs already connected are skipped, and only links that connect
-       something leave a task.
+       orders, and all that do are verified by counting their overlap.  A task
+       gives each set's number of links and one set that they reach, never pairs.
 
     A text with no words, or NULL, has an empty set and links with nothing.
     Rows that repeat an id are one document if their texts are alike.
@@ -55,14 +58,17 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     sets = docs.mapInArrow(_summaries, "doc long, n long, id long").checkpoint()
     families = connected_components(_chains(docs.mapInArrow(_first_shingles(percent), FIRST), percent), "a", "b")
-    links = _family_links(docs, sets, families, _verifier(percent))
-    linked = connected_components(links, "a", "b")
+    links = _family_links(docs, sets, families, _verifier(percent)).checkpoint()
+    linked = connected_components(links.where("a != b").select("a", "b"), "a", "b")
+    counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
 
     distinct = sets.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("doc").alias("first"))
     rooted = distinct.join(linked.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("component", "id"))
     roots = rooted.where(F.col("component").isNotNull()).groupBy("root").agg(F.min("first").alias("least"))
-    named = rooted.join(roots, "root", "left").select("id", F.coalesce("least", "first").alias("component_id")).checkpoint()
-    return sets.join(named, "id", "left").select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
+    named = rooted.join(roots, "root", "left").join(counts, "id", "left").select("id", F.coalesce("least", "first").alias("component_id"), "n_links").checkpoint()
+    return sets.join(named, "id", "left").select(
+        F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -132,7 +138,7 @@ def _chains(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _family_links(docs: DataFrame, sets: DataFrame, families: DataFrame, verify: Callable) -> DataFrame:
-    """Verified links ``(a, b)`` between the sets of each family."""
+    """For each set ``a`` and block comparison with verified links: their number ``n``, and a set ``b`` that stands for all they reach."""
     one = sets.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("doc").alias("doc"), F.first("n").alias("n"))
     members = one.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id").checkpoint()
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
@@ -141,24 +147,30 @@ def _family_links(docs: DataFrame, sets: DataFrame, families: DataFrame, verify:
     texts = docs.join(sized.select("doc", "id", "family", "block", "blocks"), "doc")
     dealt = texts.select("family", "id", "block", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "block", "text")
-    return dealt.groupBy("family", "i", "j").applyInArrow(verify, "a long, b long")
-
-
-class _Postings:
-    """Which sets hold a shingle."""
-
-    def __init__(self, parts: list[np.ndarray]):
-        shingles = np.concatenate(parts)
-        owners = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-        order = np.argsort(shingles, kind="stable")
-        self.shingles, self.owners, self.parts = shingles[order], owners[order], parts
-
-    def shared(self, one: int) -> np.ndarray:
-        """How many shingles every set shares with ``one``."""
-        low = np.searchsorted(self.shingles, self.parts[one], "left")
-        count = np.searchsorted(self.shingles, self.parts[one], "right") - low
-        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.bincount(self.owners[at], minlength=len(self.parts))
+    return dealt.groupBy("family", "i", "j").applyInArrow(verify, "a long, b long, n long")
+
+
+def _shared(parts: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two sets share."""
+    size, shingles = len(parts), np.concatenate(parts)
+    order = np.argsort(shingles, kind="stable")
+    owners = np.repeat(np.arange(size), [len(p) for p in parts])[order]
+    first = np.flatnonzero(np.diff(shingles[order], prepend=~shingles[order[:1]]))
+    holders = np.diff(first, append=len(owners))
+    pairs = [np.empty(0, np.int64)]
+    for n in range(2, RARE + 1):
+        held = owners[first[holders == n][:, None] + np.arange(n)]
+        pairs += [held[:, i] * size + held[:, j] for i in range(n) for j in range(i)]
+    both = np.bincount(np.concatenate(pairs), minlength=size * size).reshape(size, size)
+    both = both + both.T
+    common = np.flatnonzero(holders > RARE)
+    for some in (common[at : at + COLUMNS] for at in range(0, len(common), COLUMNS)):
+        count = holders[some]
+        at = np.repeat(first[some] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        held = np.zeros((size, len(some)), np.float32)
+        held[owners[at], np.repeat(np.arange(len(some)), count)] = 1
+        both += (held @ held.T).astype(np.int64)
+    return both
 
 
 def _verifier(percent: int) -> Callable[[pa.Table], pa.Table]:
@@ -169,35 +181,30 @@ def _verifier(percent: int) -> Callable[[pa.Table], pa.Table]:
     )
 
     def verify(group: pa.Table) -> pa.Table:
-        ids, blocks = group["id"].to_numpy(), group["block"].to_numpy()
-        sets = [shingle_set(t) for t in group["text"].to_pylist()]
+        # Rows that repeat an id come with every text of that id.
+        own = {}
+        for id, block, text in zip(*(group[name].to_pylist() for name in ("id", "block", "text"))):
+            if id not in own and len(shingles := shingle_set(text)) and _set_id(shingles) == id:
+                own[id] = block, shingles
+        ids, blocks, sets = np.array([*own], np.int64), np.array([b for b, _ in own.values()]), [s for _, s in own.values()]
         sizes = np.array([len(s) for s in sets])
-        heads = [_Postings([order(s)[: _prefix_length(len(s), percent)] for s in sets]) for order in orders]
-        whole = _Postings(sets)
-        across = group["i"][0].as_py() != group["j"][0].as_py()
-        joined, links = np.arange(len(ids)), []
-        for one in range(len(ids) - 1):
-            unseen = joined != joined[one]
-            unseen[:one] = False
-            if across:
-                unseen &= blocks != blocks[one]
-            unseen &= 100 * np.minimum(sizes, sizes[one]) >= percent * np.maximum(sizes, sizes[one])
-            for head in heads:
-                if unseen.any():
-                    unseen &= head.shared(one) > 0
-            if not unseen.any():
-                continue
-            both = whole.shared(one)
-            near = np.flatnonzero(unseen & (100 * both >= percent * (sizes + sizes[one] - both)))
-            for part, first in zip(*np.unique(joined[near], return_index=True)):
-                links.append((ids[one], ids[near[first]]))
-                joined[joined == part] = joined[one]
-        a, b = (np.array([link[side] for link in links], np.int64) for side in (0, 1))
-        return pa.table({"a": a, "b": b})
+        near = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
+        near &= blocks[:, None] != blocks if group["i"][0].as_py() != group["j"][0].as_py() else ~np.eye(len(ids), dtype=bool)
+        for order in orders:
+            if near.any():
+                near &= _shared([order(s)[: _prefix_length(len(s), percent)] for s in sets]) > 0
+        if near.any():
+            both = _shared(sets)
+            near &= 100 * both >= percent * (np.add.outer(sizes, sizes) - both)
+        count, joined = near.sum(1), np.arange(len(ids))
+        linked = np.flatnonzero(count)
+        for one in linked:
+            joined[np.isin(joined, joined[near[one]])] = joined[one]
+        return pa.table({"a": ids[linked], "b": ids[joined[linked]], "n": count[linked]})
 
     return verify
 
 
 def linked_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Per document: the size of its shingle set, and the smallest id among its near copies."""
+    """Per document: the size of its shingle set, the smallest id among its near copies, and how many different sets it links with."""
     return link_documents(documents(spark, base))

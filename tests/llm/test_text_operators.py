@@ -54,6 +54,18 @@ def test_blocks_of_a_large_family_find_all_links(spark, monkeypatch):
     assert {r.component_id for r in jaccard_join.link_documents(docs(spark, rows)).collect()} == {0}
 
 
+@pytest.mark.parametrize("block", [4, 512])
+def test_every_link_is_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block)
+    base = words(random.Random(4), 60).split()
+    rows = [(i, " ".join([*base[:i], "changed", *base[i + 1 :]])) for i in range(30)]
+    sets = [shingles(t) for _, t in rows]
+    want = {i: sum(a is not b and 100 * len(a & b) >= 75 * len(a | b) for b in sets) for i, a in enumerate(sets)}
+    # Copies and repeated rows add no set.
+    got = jaccard_join.link_documents(docs(spark, [*rows, rows[3], (30, rows[5][1])])).collect()
+    assert {(r.doc_id, r.n_links) for r in got} == {*want.items(), (30, want[5])}
+
+
 def test_lines_equal_a_plain_version(spark):
     rng = random.Random(5)
     pool = [words(rng, 4) for _ in range(12)] + ["short", "  Padded line of text\t", "padded LINE of text"]
