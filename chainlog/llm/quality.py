@@ -46,7 +46,9 @@ def statistics(text: str | None) -> np.ndarray:
     shares = np.bincount(kinds, minlength=7) / len(kinds)
     parts = max(1, len(kinds) // STRETCH_BYTES)
     rows = kinds[: len(kinds) // parts * parts].reshape(parts, -1)
-    distinct = [len(set(part)) / len(part) for part in (words[i : i + STRETCH_WORDS] for i in range(0, max(1, len(words) - STRETCH_WORDS // 2), STRETCH_WORDS))]
+    # The last stretch ends with the text and may overlap the one before: shares of distinct words compare only at equal length.
+    last = max(0, len(words) - STRETCH_WORDS)
+    distinct = [len(set(part)) / len(part) for part in (words[i : i + STRETCH_WORDS] for i in (*range(0, last, STRETCH_WORDS), last))]
     lines = data.split(b"\n")
     return np.array(
         [

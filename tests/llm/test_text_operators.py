@@ -135,6 +135,13 @@ def test_leaks_are_found_whole_and_changed_in_a_word(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 2), (2, 3)}
 
 
+@pytest.mark.parametrize("n", [60, 65, 90, 149])
+def test_repetition_at_the_end_of_a_text_shows(n):
+    fresh = [f"w{i}" for i in range(n)]
+    whole, worse = (quality.statistics(" ".join(text)) for text in (fresh, [*fresh[:-5], *["again"] * 5]))
+    assert whole[10] == whole[11] == 1 and worse[10] == 56 / 60 and worse[11] < 1
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(i, words(rng, 40, "abcdefghij" if i % 2 else "klmnopqrst"), "x" if i % 2 else "y", "s") for i in range(400)]
