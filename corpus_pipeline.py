@@ -27,16 +27,25 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which only rows of the same id and text share: ids may be NULL or stand for several texts."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    later = jaccard_join.link_documents(docs).where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group of near copies, and one row of each repeated one."""
+    rows = told_apart(docs)
+    linked = jaccard_join.link_documents(rows, "_row").select("_row", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").distinct().join(linked, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{base}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = told_apart(docs)
+    leaks = decontaminate.find_leaks(rows, spark.read.parquet(f"{base}/benchmark.parquet"), "_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

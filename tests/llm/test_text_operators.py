@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from chainlog.llm import decontaminate, jaccard_join, language_id, line_dedup, mixing, quality, secrets
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -66,6 +67,17 @@ def test_every_link_is_counted(spark, monkeypatch, block):
     assert {(r.doc_id, r.n_links) for r in got} == {*want.items(), (30, want[5])}
 
 
+def test_pipeline_decides_by_row_not_by_id(spark, scratch):
+    rng = random.Random(9)
+    one, two, three, leak = (words(rng, 40) for _ in range(4))
+    rows = [(1, one), (1, one), (None, one), (2, one + " more"), (2, two), (3, three), (3, leak)]
+    kept = corpus_pipeline.near_copies(spark, docs(spark, rows), scratch)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, one), (2, two), (3, three), (3, leak)])
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.benchmark_leaks(spark, kept, scratch)
+    assert sorted((r.doc_id, r.text) for r in clean.collect()) == sorted([(1, one), (2, two), (3, three)])
+
+
 def test_lines_equal_a_plain_version(spark):
     rng = random.Random(5)
     pool = [words(rng, 4) for _ in range(12)] + ["short", "  Padded line of text\t", "padded LINE of text"]
