@@ -252,16 +252,34 @@ def params_of(decoded: DataFrame, event: str, params: list[str]) -> DataFrame:
     )
 
 
-def _exact_sum(text: Column) -> tuple[Column, Column]:
-    """Sum of decimal text as decimal(38,0): NULL when a value or the total passes 38 digits."""
-    as_dec = text.try_cast("decimal(38,0)")
-    too_wide = F.max(F.when(text.isNotNull() & as_dec.isNull(), F.lit(1)).otherwise(F.lit(0)))
-    return F.when(too_wide == 1, F.lit(None).cast("decimal(38,0)")).otherwise(F.try_sum(as_dec)), too_wide
+def _exact_sum(text: Column) -> Column:
+    """Exact sum of decimal texts of up to 78 digits: NULL when the total passes 38 digits, or without values.
+
+    The digits are summed in three limbs of 26, whose carries are settled at
+    the end, so single values may be wider than the total.
+    """
+    wide = "decimal(38,0)"
+    base = F.lit(str(10**26)).cast(wide)
+    digits = F.lpad(F.regexp_replace(text, "^-", ""), 78, "0")
+    sign = F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1)).cast("decimal(1,0)")
+    high, middle, low = (F.sum((digits.substr(at, 26).cast("decimal(26,0)") * sign).cast("decimal(27,0)")).cast(wide) for at in (1, 27, 53))
+
+    def settled(limb: Column) -> tuple[Column, Column]:
+        rest = F.pmod(limb, base).cast(wide)
+        return rest, ((limb - rest).cast(wide) / base).cast(wide)
+
+    low, carry = settled(low)
+    middle, carry = settled((middle + carry).cast(wide))
+    high = (high + carry).cast(wide)
+    upper = F.when(high == 0, middle).when(high == -1, (middle - base).cast(wide))
+    # A negative total is taken from the next limb up, so that no step is wider than the total.
+    up, down = upper + F.when((upper < 0) & (low > 0), 1).otherwise(0), F.when((upper < 0) & (low > 0), low - base).otherwise(low)
+    return F.try_add(F.try_multiply(up.cast(wide), base), down.cast(wide)).try_cast(wide)
 
 
 def bidder_deposits(decoded: DataFrame) -> DataFrame:
     regs = params_of(decoded, "bidderregistered", ["bidder", "depositedAmount", "windowNumber"])
-    total, _ = _exact_sum(F.col("depositedAmount"))
+    total = _exact_sum(F.col("depositedAmount"))
     window = F.col("windowNumber").try_cast("decimal(38,0)")
     return regs.groupBy("bidder").agg(
         F.count(F.lit(1)).alias("registrations"),
@@ -281,9 +299,9 @@ def committer_rewards(decoded: DataFrame) -> DataFrame:
         "committer", F.lit("s").alias("kind"), "amount", "delta"
     )
     both = rewarded.unionByName(slashed)
-    r_sum, _ = _exact_sum(F.when(F.col("kind") == "r", F.col("amount")))
-    s_sum, _ = _exact_sum(F.when(F.col("kind") == "s", F.col("amount")))
-    d_sum, _ = _exact_sum(F.col("delta"))
+    r_sum = _exact_sum(F.when(F.col("kind") == "r", F.col("amount")))
+    s_sum = _exact_sum(F.when(F.col("kind") == "s", F.col("amount")))
+    d_sum = _exact_sum(F.col("delta"))
     zero = F.lit(0).cast("decimal(38,0)")
 
     def or_zero(total: Column, kind: str | None) -> Column:

@@ -80,17 +80,18 @@ def new_l1_rows(opened: DataFrame, chain_txs: DataFrame, stored_l1: DataFrame |
     return found.select(*L1_COLUMNS)
 
 
+def promised_hashes(opened: DataFrame) -> DataFrame:
+    """Every distinct prefixed hash that opened rows promise, whatever their block."""
+    return opened.where(F.col("txnhash").isNotNull()).select(ensure_hex_prefix(F.col("txnhash")).alias("hash")).distinct()
+
+
 def pending_gapfree(opened: DataFrame, stored_l1: DataFrame | None) -> DataFrame:
     """Every distinct prefixed promised hash with no stored L1 row, whatever its block.
 
     Late commitments and failed lookups stay listed until their transaction is
     stored, which the block cursor cannot guarantee.
     """
-    hashes = (
-        opened.where(F.col("txnhash").isNotNull())
-        .select(ensure_hex_prefix(F.col("txnhash")).alias("hash"))
-        .distinct()
-    )
+    hashes = promised_hashes(opened)
     if stored_l1 is None:
         return hashes
     return hashes.join(stored_l1.select("hash"), "hash", "left_anti")
@@ -98,4 +99,4 @@ def pending_gapfree(opened: DataFrame, stored_l1: DataFrame | None) -> DataFrame
 
 def eligible_hashes(opened: DataFrame) -> DataFrame:
     """Distinct prefixed hashes a lookup from empty storage would ask for (blocknumber above 0)."""
-    return opened.where(F.col("blocknumber") > 0).select(ensure_hex_prefix(F.col("txnhash")).alias("hash")).distinct()
+    return promised_hashes(opened.where(F.col("blocknumber") > 0))

@@ -7,6 +7,7 @@ report has an exact answer, a ``*_SQL`` constant states it for DuckDB.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlog.operators import reports
 from chainlog.plans.landed import L1_FROM_EMPTY_CTE, LIFECYCLE_CTE, PRECONF_CTE, Landed
@@ -249,8 +250,10 @@ def slash_risk_model(spark: SparkSession, base: str) -> DataFrame:
     from chainlog.operators.risk import slash_risk
 
     landed = Landed(spark, base)
+    events = [landed.stored(t).select("commitmentindex", "txnhash", "timestamp") for t in ("openedcommitmentstored", "openedcommitmentstoredv2")]
+    opened_at = events[0].unionByName(events[1]).groupBy("commitmentindex", "txnhash").agg(F.unix_millis(F.min("timestamp")).alias("opened_at"))
     return slash_risk(
-        landed.opened(), landed.stored("unopenedcommitmentstored"), landed.stored("commitmentprocessed"), landed.raw("chain_txs")
+        landed.opened(), opened_at, landed.stored("unopenedcommitmentstored"), landed.stored("commitmentprocessed"), landed.raw("chain_txs")
     )
 
 

@@ -109,19 +109,21 @@ def opened_rows(store: Store) -> DataFrame:
     return reconcile.opened_commitments_all(_stored(store, OPENED_INPUTS[0]), _stored(store, OPENED_INPUTS[1]))
 
 
-def enrich_l1(store: Store, chain_txs: DataFrame, gap_free: bool = False) -> int:
+def enrich_l1(store: Store, chain_txs: DataFrame, gap_free: bool = False, any_block: bool = False) -> int:
     """Append the L1 transactions of pending hashes; nothing until the opened view exists.
 
     The default picks hashes above the stored L1 cursor, as the lookup job
     always has.  ``gap_free`` picks every hash without a stored row instead,
-    so late commitments and failed lookups are retried.
+    so late commitments and failed lookups are retried.  The served view has no
+    use for hashes promised without a block above 0; ``any_block`` has ``gap_free``
+    look these up too.
     """
     if not store.exists(OPENED_VIEW):
         return 0
     opened = opened_rows(store)
     stored = _stored(store, L1_TABLE) if store.exists(L1_TABLE) else None
     if gap_free:
-        wanted = enrich.pending_gapfree(opened.where(F.col("blocknumber") > 0), stored)
+        wanted = enrich.pending_gapfree(opened if any_block else opened.where(F.col("blocknumber") > 0), stored)
         found = first_per_key(enrich.lookup_txs(chain_txs, wanted), enrich.L1_KEY, [])
         if stored is not None:
             found = found.join(stored.select(*enrich.L1_KEY), list(enrich.L1_KEY), "left_anti")

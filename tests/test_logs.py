@@ -8,7 +8,9 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from chainlog.operators import decode
 from chainlog.plans import logs
 from tests.oracle import assert_same, duck
 
@@ -259,3 +261,24 @@ def test_multi_event_ingest_reports_every_configured_event(spark, sf001, plain):
         assert r.error is None
         assert r.quarantined_logs == sum(1 for k in bad if k[0] == chain and k[4] == name)
         assert r.routed_logs == r.quarantined_logs + sum(1 for k in decoded_logs if k[0] == chain and k[1] == name)
+
+
+@pytest.mark.parametrize(
+    "values, total",
+    [
+        (["5", "-7"], -2),
+        ([str(2**256 - 1), str(-(2**256) + 3)], 2),
+        ([str(-(10**40)), str(10**40 - 10**37)], -(10**37)),
+        ([str(10**38 - 1)], 10**38 - 1),
+        ([str(1 - 10**38)], 1 - 10**38),
+        ([str(10**38)], None),
+        ([str(-(10**38))], None),
+        ([str(10**37)] * 10, None),
+        ([str(10**26), "-1"], 10**26 - 1),
+        ([str(-(10**26)), "1", None], 1 - 10**26),
+        ([None], None),
+    ],
+)
+def test_sums_are_exact_where_single_values_are_wider_than_the_total(spark, values, total):
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    assert rows.agg(decode._exact_sum(F.col("v")).alias("s")).first().s == total

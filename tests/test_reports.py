@@ -83,13 +83,16 @@ def test_running_counts_is_exact_across_buckets(spark):
     assert not math.isnan(acc)
 
 
-def test_slash_risk_model_scores_every_opened_commitment(spark, sf001):
+def test_slash_risk_model_scores_every_opened_commitment(spark, sf01):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     from chainlog.plans.landed import Landed
+    from chainlog.sources.store import Store
 
-    scored = reports.slash_risk_model(spark, sf001).cache()
-    assert scored.count() == Landed(spark, sf001).opened().count()
+    # Writes to a store leave observations in the session, which no task can carry.
+    Store.fresh(spark, "before").append("rows", spark.range(3), partitioned=False)
+    scored = reports.slash_risk_model(spark, sf01).cache()
+    assert scored.count() == Landed(spark, sf01).opened().count()
     assert scored.where("risk < 0 OR risk > 1 OR risk IS NULL").count() == 0
     held = scored.where("held_out AND is_slash IS NOT NULL").withColumn("label", F.col("is_slash").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(held)
