@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlog.llm.shingles import mix, shingle_set
+from chainlog.llm.tables import rows_of, summed
 from chainlog.llm.texts import documents
 from chainlog.operators.components import connected_components
 from chainlog.sources.store import work_dir
@@ -26,6 +27,8 @@ BLOCK_SHINGLES = 1_000_000
 #: Shingles that more sets hold are counted by matrix products, so many at a time; others pair by pair.
 RARE = 8
 COLUMNS = 8192
+#: Counters that estimate how many texts of large families hold a shingle.
+COUNTERS = 1 << 22
 
 
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -47,7 +50,9 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
        keep just enough rare ones to meet every partner.  Sets that meet are
        chained and chains joined into families: a shingle common to many sets
        costs a row for each, never a pair.
-    4. Within a family, pairs must also share first shingles under three more
+    4. Families too large for one task are chained anew by the first of all their
+       shingles, rarest first, so that texts which only share a template part.
+    5. Within a family, pairs must also share first shingles under three more
        orders, and all that do are verified by counting their overlap.  A task
        gives each set's number of links and one set that they reach, never pairs.
 
@@ -58,7 +63,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     sets = docs.mapInArrow(_summaries, "doc long, n long, id long").checkpoint()
     families = connected_components(_chains(docs.mapInArrow(_first_shingles(percent), FIRST), percent), "a", "b")
-    links = _family_links(docs, sets, families, _verifier(percent)).checkpoint()
+    links = _family_links(docs, sets, families, percent).checkpoint()
     linked = connected_components(links.where("a != b").select("a", "b"), "a", "b")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
 
@@ -130,24 +135,73 @@ def _chains(rows: DataFrame, percent: int) -> DataFrame:
     shared = rows.withColumn("holders", holders).where(F.col("holders") > 1)
     listed = F.array_sort(F.collect_list(F.struct("holders", "shingle")))
     rare = shared.groupBy("id", "n", "need").agg(listed.alias("shared")).where(F.size("shared") >= F.col("need"))
-    met = rare.select("id", "n", F.explode(F.slice("shared.shingle", F.lit(1), F.size("shared") - F.col("need") + 1)).alias("shingle"))
+    return _chained(rare.select("id", "n", F.explode(F.slice("shared.shingle", F.lit(1), F.size("shared") - F.col("need") + 1)).alias("shingle")), percent)
+
+
+def _chained(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that follow each other, by size, among the holders of a shingle."""
     # By size, a gap that no two linked sets can span ends a chain.
     by_size = Window.partitionBy("shingle").orderBy("n", "id")
     pairs = met.select("id", "n", F.lag("id").over(by_size).alias("before"), F.lag("n").over(by_size).alias("less"))
     return pairs.where(100 * F.col("less") >= percent * F.col("n")).select(F.col("id").alias("a"), F.col("before").alias("b"))
 
 
-def _family_links(docs: DataFrame, sets: DataFrame, families: DataFrame, verify: Callable) -> DataFrame:
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members with the number of ``blocks`` that their family fills, and their own ``block``."""
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    sized = members.join(members.groupBy("family").agg(blocks.alias("blocks")), "family")
+    return sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
+def _parted(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The members in blocks, large families parted into those whose rarest shingles meet.
+
+    Linked sets share one of the first shingles under any order.  Rare ones
+    first, what a whole template has in common comes last, so texts that share
+    nothing else go their own way and are never compared.
+    """
+    sized = _in_blocks(members).checkpoint()
+    large = sized.where("blocks > 1").select("doc", "id", "n")
+    if large.isEmpty():
+        return sized
+    texts = docs.join(large.select("doc", "id"), "doc").select("id", "text")
+    counts = docs.sparkSession.sparkContext.broadcast(summed(texts.mapInArrow(_counted, "block int, data binary"), COUNTERS, np.uint32))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, shingles in _own_sets(batches):
+            first = shingles[np.argsort(counts.value[shingles % COUNTERS], kind="stable")][: _prefix_length(len(shingles), percent)]
+            yield _record(id=pa.array([own] * len(first), pa.int64()), n=pa.array([len(shingles)] * len(first), pa.int32()), shingle=pa.array(first.view(np.int64)))
+
+    finer = connected_components(_chained(texts.mapInArrow(rarest, "id long, n int, shingle long"), percent), "a", "b")
+    parted = large.join(finer.select(F.col("node").alias("id"), F.col("component").alias("family")), "id")
+    return sized.where("blocks = 1").unionByName(_in_blocks(parted))
+
+
+def _own_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """``id, text`` rows as ids and shingles, without the other texts of a repeated document."""
+    for batch in batches:
+        for own, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if len(shingles := shingle_set(text)) and _set_id(shingles) == own:
+                yield own, shingles
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.uint32)
+    for _, shingles in _own_sets(batches):
+        np.add.at(counts, shingles % COUNTERS, 1)
+    blocks, data = rows_of(counts)
+    yield _record(block=pa.array(blocks, pa.int32()), data=pa.array(data, pa.binary()))
+
+
+def _family_links(docs: DataFrame, sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """For each set ``a`` and block comparison with verified links: their number ``n``, and a set ``b`` that stands for all they reach."""
     one = sets.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("doc").alias("doc"), F.first("n").alias("n"))
     members = one.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id").checkpoint()
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    sized = members.join(members.groupBy("family").agg(blocks.alias("blocks")), "family")
-    sized = sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    sized = _parted(docs, members, percent)
     texts = docs.join(sized.select("doc", "id", "family", "block", "blocks"), "doc")
     dealt = texts.select("family", "id", "block", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "block", "text")
-    return dealt.groupBy("family", "i", "j").applyInArrow(verify, "a long, b long, n long")
+    return dealt.groupBy("family", "i", "j").applyInArrow(_verifier(percent), "a long, b long, n long")
 
 
 def _shared(parts: list[np.ndarray]) -> np.ndarray:

@@ -12,6 +12,8 @@ from chainlog.sources.store import work_dir
 MIN_CHARS = 10
 #: Documents that must hold a key before it counts as repeated.
 MIN_DOCS = 2
+#: A key with more than this part of all repeated lines is joined where its lines are; there are fewer such keys than this.
+HOT = 10_000
 
 
 def _lines(text: Column) -> Column:
@@ -30,8 +32,9 @@ def dedup_lines(
 
     Only hashes of the keys are shuffled and counted, each document's distinct
     keys once, and the counts combine before the shuffle.  The texts move once,
-    to meet the positions they lose.  A key that a large part of all documents
-    hold makes one join partition large; adaptive execution splits it.
+    to meet the positions they lose.  The few keys that a large part of all
+    lines have, at most ``HOT`` of them, go to where the lines are, so that no
+    task receives all lines of one.
 
     A NULL or empty text is one empty line and comes back empty.  Rows that
     repeat an id count as one document and each keep what that document keeps;
@@ -51,9 +54,11 @@ def dedup_lines(
     )
     holders = keyed.select("hash", "_doc").distinct() if min_docs > 2 else keyed
     counts = holders.groupBy("hash").agg(F.min("_doc").alias("keeper"), F.max("_doc").alias("last"), F.count(F.lit(1)).alias("n"))
-    repeated = counts.where((F.col("keeper") < F.col("last")) & (F.col("n") >= min_docs)).select("hash", "keeper")
+    repeated = counts.where((F.col("keeper") < F.col("last")) & (F.col("n") >= min_docs)).select("hash", "keeper", "n").checkpoint()
+    hot = F.broadcast(repeated.where(HOT * F.col("n") > repeated.agg(F.sum("n")).scalar()).select("hash", "keeper"))
     lost = (
-        keyed.join(repeated, "hash")
+        keyed.join(hot, "hash")
+        .unionByName(keyed.join(hot, "hash", "left_anti").join(repeated.select("hash", "keeper"), "hash"))
         .where(F.col("_doc") > F.col("keeper"))
         .groupBy("_doc", "_text")
         .agg(F.array_sort(F.collect_set("at")).alias("_lost"))

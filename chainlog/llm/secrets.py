@@ -21,9 +21,11 @@ STRONG = {
 #: Parts that mean little alone: who signs in, with what, and where.
 WEAK = {
     "identifier": r"""(?i)\b(?:user(?:name|_?id)?|login|account|client_?id|access_?(?:key_?)?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{4,}""",
-    "key": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,39}[0-9])(?=[a-z0-9+/_-]{0,39}[A-Z])(?=[A-Z0-9+/_-]{0,39}[a-z])[A-Za-z0-9+/_-]{20,}={0,2}",
+    "key": r"[A-Za-z0-9+/_-]{20,}={0,2}",
     "endpoint": r"""(?i)\b(?:(?:https?|ftps?|sftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]{3,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._:-]{4,})""",
 }
+#: What a match must hold somewhere to count.
+HOLDS = {"key": ("[0-9]", "[A-Z]", "[a-z]")}
 #: The part each kind plays in signing in.
 ROLES = {"assign": "key", "access": "identifier", "hex": "key", "identifier": "identifier", "key": "key", "endpoint": "endpoint"}
 #: Characters between two parts that still belong together.
@@ -36,13 +38,16 @@ def spans_of(text: Column, kind: str, pattern: str, group: int = 0, least: int =
     """All leftmost matches of a pattern as ``array<struct<start, end, kind>>`` in code points, end exclusive.
 
     The text between matches and the matches themselves give the positions;
-    matches whose ``group`` is shorter than ``least`` are then dropped.
+    matches whose ``group`` is shorter than ``least``, or lacks what ``HOLDS``
+    asks of the kind, are then dropped.
     """
     sizes = lambda parts: F.transform(parts, lambda p: F.length(p).cast("long"))
+    held = lambda p: reduce(lambda a, b: a & b, [F.regexp(p, F.lit(x)) for x in HOLDS[kind]]) if kind in HOLDS else F.lit(True)
+    kept = lambda parts: F.transform(parts, lambda p: F.when(held(p), F.length(p).cast("long")).otherwise(-1))
     found = F.arrays_zip(
         sizes(F.split(text, pattern, -1)).alias("gap"),
         sizes(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias("size"),
-        sizes(F.regexp_extract_all(text, F.lit(pattern), F.lit(group))).alias("kept"),
+        kept(F.regexp_extract_all(text, F.lit(pattern), F.lit(group))).alias("kept"),
     )
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"))
 

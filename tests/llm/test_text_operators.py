@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -185,3 +186,66 @@ def test_odd_and_empty_tables(spark, odd_docs, empty):
     assert quality.score_quality(table, labels).where("score between 0 and 1").count() == n
     assert quality.score_quality(table, labels.limit(0)).where("score = 0.5").count() == n
     assert secrets.scan_secrets(table).count() == n
+
+
+def test_texts_of_one_template_are_compared_only_where_they_may_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 8)
+    rng = random.Random(11)
+    template = words(rng, 60)
+    rows = [(i, f"{template} {words(rng, 60)}") for i in range(120)]
+    rows += [(i, f"{template} {rows[i % 20][1][len(template) + 1 :]} more") for i in range(120, 160)]
+    dealt = []
+    monkeypatch.setattr(jaccard_join, "_parted", lambda *given, parted=jaccard_join._parted: dealt.append(parted(*given)) or dealt[0])
+    got = {r.doc_id: (r.component_id, r.n_links) for r in jaccard_join.link_documents(docs(spark, rows)).collect()}
+    # Of the copies, the two of one text are one set.
+    assert got == {i: (i % 20 if i >= 120 else i, int(i < 20 or i >= 120)) for i, _ in rows}
+    compared = dealt[0].select("id", "blocks").collect()
+    assert len(compared) == 40 and {r.blocks for r in compared} == {1}
+
+
+@pytest.mark.parametrize("at", [0, 39, 53])
+def test_long_keys_count_wherever_their_digit_stands(spark, at):
+    # A made-up key, user name and address.
+    key = "".join("7" if i == at else "aB"[i % 2] for i in range(54))
+    text = f"https://db.example.com user=service1 {key}"
+    found = secrets.scan_secrets(docs(spark, [(1, text), (2, text.replace("7", "x"))])).collect()
+    assert {r.doc_id: [s.kind for s in r.spans] for r in found} == {1: ["endpoint", "identifier", "key"], 2: []}
+
+
+def test_base_spans_equal_a_plain_version(spark):
+    # Made-up credentials between made-up words.
+    rng = random.Random(12)
+    pieces = ["password = ", "Secret:", "api_key=\"", "TOKEN' : '", "abc", "hunter2x", "AKIA", "ABCDEFGHIJKLMNOPQ", "0123456789abcdef", "é🙂", " ", "\n", "=", "deadbeef" * 3]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(300)]
+    rules = {
+        "assign": (r"""((?:[Pp][Aa][Ss][Ss])(?:[Ww][Oo][Rr][Dd]|[Ww][Dd])|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
+    want = {}
+    for i, text in enumerate(texts):
+        spans = [(m.start(), place, m.end(), kind) for place, (kind, (rule, group, least)) in enumerate(rules.items()) for m in re.finditer(rule, text) if len(m[group]) >= least]
+        want[i] = [(kind, start, end) for start, _, end, kind in sorted(spans)]
+    got = secrets.scan_secrets(docs(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.base] for r in got} == want
+
+
+@pytest.mark.parametrize("hot", [1, 3])
+def test_lines_that_most_documents_hold_are_dropped_alike(spark, monkeypatch, hot):
+    monkeypatch.setattr(line_dedup, "HOT", hot)
+    rows = [(i, f"a line that all hold\nonly in {i} and here\na line of pairs {i // 2}") for i in range(20)]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs(spark, rows)).collect()}
+    assert got == {i: "\n".join(t.split("\n")[: 3 - i % 2][i > 0 :]) for i, t in rows}
+
+
+def test_pipeline_keeps_columns_named_like_its_own(spark, tmp_path):
+    rng = random.Random(13)
+    pool = {lang: [words(rng, 1, letters) for _ in range(300)] for lang, letters in (("x", "abcdefghij"), ("y", "klmnopqrst"))}
+    rows = [(i, " ".join(rng.choices(pool[lang], k=40)), lang, f"s{i % 3}") for i, lang in enumerate("xy" * 40)]
+    table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "length(text) as n_chars", "doc_id + 1 as score", "doc_id + 2 as size", "doc_id + 3 as copy", "doc_id + 4 as n_lines", "doc_id + 5 as _row")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "one two three four five six seven")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert mixed.columns == [*table.columns, "copy_"]
+    kept = mixed.collect()
+    assert kept and all((r.score, r["size"], r["copy"], r.n_lines, r._row) == tuple(r.doc_id + k for k in range(1, 6)) for r in kept)
