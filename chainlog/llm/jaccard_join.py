@@ -27,7 +27,7 @@ BLOCK_SHINGLES = 1_000_000
 #: Shingles that more sets hold are counted by matrix products, so many at a time; others pair by pair.
 RARE = 8
 COLUMNS = 8192
-#: Counters that estimate how many texts of large families hold a shingle.
+#: Counters in the tables that tell which documents are in large families, and how many of them hold a shingle.
 COUNTERS = 1 << 22
 
 
@@ -164,33 +164,45 @@ def _parted(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     large = sized.where("blocks > 1").select("doc", "id", "n")
     if large.isEmpty():
         return sized
-    texts = docs.join(large.select("doc", "id"), "doc").select("id", "text")
-    counts = docs.sparkSession.sparkContext.broadcast(summed(texts.mapInArrow(_counted, "block int, data binary"), COUNTERS, np.uint32))
+    context = docs.sparkSession.sparkContext
+    # Two tables of fixed size go to the texts, which stay where they are; a document taken by mistake costs only time.
+    taken = context.broadcast(_counted(large.select("doc"), lambda batch: batch.column(0).to_numpy().view(np.uint64)))
+    counts = context.broadcast(_counted(docs, lambda batch: np.concatenate([np.empty(0, np.uint64), *_taken_sets(batch, taken.value)])))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, shingles in _own_sets(batches):
-            first = shingles[np.argsort(counts.value[shingles % COUNTERS], kind="stable")][: _prefix_length(len(shingles), percent)]
-            yield _record(id=pa.array([own] * len(first), pa.int64()), n=pa.array([len(shingles)] * len(first), pa.int32()), shingle=pa.array(first.view(np.int64)))
+        for batch in batches:
+            sets = [*_taken_sets(batch, taken.value)]
+            first = [s[np.argsort(counts.value[s % COUNTERS], kind="stable")][: _prefix_length(len(s), percent)] for s in sets]
+            sizes = [len(f) for f in first]
+            yield _record(
+                id=pa.array(np.repeat(np.array([_set_id(s) for s in sets], np.int64), sizes)),
+                n=pa.array(np.repeat(np.array([len(s) for s in sets], np.int32), sizes)),
+                shingle=pa.array(np.concatenate([np.empty(0, np.uint64), *first]).view(np.int64)),
+            )
 
-    finer = connected_components(_chained(texts.mapInArrow(rarest, "id long, n int, shingle long"), percent), "a", "b")
+    finer = connected_components(_chained(docs.mapInArrow(rarest, "id long, n int, shingle long"), percent), "a", "b")
     parted = large.join(finer.select(F.col("node").alias("id"), F.col("component").alias("family")), "id")
     return sized.where("blocks = 1").unionByName(_in_blocks(parted))
 
 
-def _own_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """``id, text`` rows as ids and shingles, without the other texts of a repeated document."""
-    for batch in batches:
-        for own, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if len(shingles := shingle_set(text)) and _set_id(shingles) == own:
-                yield own, shingles
+def _taken_sets(batch: pa.RecordBatch, taken: np.ndarray) -> Iterator[np.ndarray]:
+    """The shingles of the ``doc, text`` rows whose document the table holds."""
+    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        if doc is not None and taken[doc % COUNTERS] and len(shingles := shingle_set(text.as_py())):
+            yield shingles
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, np.uint32)
-    for _, shingles in _own_sets(batches):
-        np.add.at(counts, shingles % COUNTERS, 1)
-    blocks, data = rows_of(counts)
-    yield _record(block=pa.array(blocks, pa.int32()), data=pa.array(data, pa.binary()))
+def _counted(rows: DataFrame, numbers: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """How often the numbers that rows give fall on each of ``COUNTERS`` remainders."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            np.add.at(counts, numbers(batch) % COUNTERS, 1)
+        blocks, data = rows_of(counts)
+        yield _record(block=pa.array(blocks, pa.int32()), data=pa.array(data, pa.binary()))
+
+    return summed(rows.mapInArrow(count, "block int, data binary"), COUNTERS, np.uint32)
 
 
 def _family_links(docs: DataFrame, sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:

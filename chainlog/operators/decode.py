@@ -6,17 +6,18 @@ the earliest fetched one before the registry's layout joins them.
 
 Decoding follows the Solidity ABI: indexed inputs come from topics 2, 3, ...
 in order; the others are consecutive 32-byte words of ``data``, where bytes
-and string hold an offset to a length word followed by the content.  All of
-it is built-in array, string and decimal functions evaluated per log, in one
+and string hold an offset to a length word followed by the content.  Events
+with arrays or tuples go through :mod:`chainlog.operators.nested`.  All of it is built-in array, string and decimal functions evaluated per log, in one
 pass; integers wider than 124 bits take :func:`chainlog.functions.words.with_wide_integers`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainlog.functions import words
+from chainlog.operators import nested
 from chainlog.operators.dedup import first_per_key
 
 LOG_KEY = ("chain", "hash", "log_index")
@@ -45,11 +46,36 @@ def route(raw_logs: DataFrame, registry: DataFrame) -> DataFrame:
         "inputs",
         slots.alias("slots"),
         F.size(F.filter(slots, lambda x: x["indexed"])).alias("n_indexed"),
-        F.filter(slots, _dynamic).alias("dynamic_slots"),
+        F.when(~_has_nested(F.col("inputs")), F.filter(slots, _dynamic)).otherwise(F.slice(slots, 1, 0)).alias("dynamic_slots"),
     ).withColumn("n_data", F.size("slots") - F.col("n_indexed"))
     logs = raw_logs.withColumn("topic0", first_topic(F.col("topics")))
     routed = logs.join(registry.select(*emitter), emitter, "left_semi")
-    return first_per_key(routed, LOG_KEY, [F.col("fetched_at").asc()]).join(layout, emitter).drop("topic0")
+    found = first_per_key(routed, LOG_KEY, [F.col("fetched_at").asc()]).join(layout, emitter)
+    # The registry is configuration; the few events with nested types each get an expression of their own.
+    special = registry.where(_has_nested(F.col("inputs"))).select(*emitter, F.filter("inputs", _in_data).alias("inputs")).collect()
+    return found.withColumn("nested", _nested_values(special)).drop("topic0")
+
+
+def _in_data(p: Column) -> Column:
+    return ~F.coalesce(p["indexed"], F.lit(False))
+
+
+def _has_nested(inputs: Column) -> Column:
+    return F.coalesce(F.exists(inputs, lambda p: p["type"].rlike(nested.NESTED) & _in_data(p)), F.lit(False))
+
+
+def _nested_values(events: list[Row]) -> Column:
+    """For logs of events with arrays or tuples, the texts of their inputs in ``data`` or the ``reason`` there are none."""
+    value = F.lit(None).cast("struct<reason:string,texts:array<string>>")
+    body = F.unhex(words.strip_0x(F.col("data")))
+    for event in events:
+        params = [p.asDict(recursive=True) for p in event.inputs]
+        known = all(map(nested.readable, params))
+        texts = nested.decoded_texts(body, params) if known else F.lit(None).cast("array<string>")
+        reason = F.when(texts.isNull(), "bad_offset" if known else "unknown_type")
+        mine = (F.col("chain") == event.chain) & (F.col("address") == event.address) & (F.col("topic0") == event.topic0)
+        value = F.when(mine, F.struct(reason.alias("reason"), texts.alias("texts"))).otherwise(value)
+    return value
 
 
 def _slots(inputs: Column) -> Column:
@@ -103,6 +129,7 @@ def malformed_reason() -> Column:
         F.when(F.size("topics") != F.col("n_indexed") + 1, F.lit("topic_count"))
         .when((F.length("body") % 2 == 1) | ~F.col("body").rlike("^[0-9a-f]*$"), F.lit("odd_hex"))
         .when(F.length("body") < F.col("n_data") * words.WORD_HEX, F.lit("short_data"))
+        .when(F.col("nested.reason").isNotNull(), F.col("nested.reason"))
         .when(F.exists(F.col("dynamic_slots"), past_data), F.lit("bad_offset"))
     )
 
@@ -113,7 +140,8 @@ def _value(s: Column, word: Column) -> Column:
     _, _, content = _content(s)
     n_bytes = F.regexp_extract(t, r"^bytes([0-9]+)$", 1)
     return (
-        F.when(t == "address", words.address_text(word))
+        F.when(t.rlike(nested.NESTED), F.concat(F.lit("0x"), word))
+        .when(t == "address", words.address_text(word))
         .when(t == "bool", F.when(words.significant(word) == "", F.lit("false")).otherwise(F.lit("true")))
         .when(t.startswith("uint"), words.uint_text(word))
         .when(t.startswith("int"), words.int_text(word))
@@ -126,7 +154,8 @@ def _value(s: Column, word: Column) -> Column:
 
 def _needs_wide(s: Column, word: Column) -> Column:
     t = s["type"]
-    return (t.startswith("uint") & ~words.uint_fits(word)) | (t.startswith("int") & ~words.int_fits(word))
+    wide = (t.startswith("uint") & ~words.uint_fits(word)) | (t.startswith("int") & ~words.int_fits(word))
+    return wide & ~t.rlike(nested.NESTED)
 
 
 def decode_layout(routed: DataFrame) -> DataFrame:
@@ -148,18 +177,19 @@ def _param_rows(laid_out: DataFrame) -> DataFrame:
     """
     log = ["chain", "block_number", "hash", "log_index", "fetched_at", "name", "reason"]
     readable = F.when(F.col("reason").isNull(), F.col("slots"))
-    rows = laid_out.select(*log, "topics", "body", F.explode_outer(readable).alias("s"))
+    rows = laid_out.select(*log, "topics", "body", F.col("nested.texts").alias("texts"), F.explode_outer(readable).alias("s"))
     s = F.col("s")
     topic = F.lower(words.strip_0x(F.try_element_at(F.col("topics"), s["topic_slot"] + 2)))
     word = F.when(s["indexed"], topic).otherwise(_data_word(s["data_slot"]))
-    rows = rows.select(*log, "topics", "body", "s", word.alias("word"))
+    given = F.when(~s["indexed"], F.get("texts", s["data_slot"]))
+    rows = rows.select(*log, "topics", "body", "s", word.alias("word"), given.alias("given"))
     rows = rows.select(
         *log,
         s["position"].cast("int").alias("position"),
         s["param"].alias("param"),
         s["type"].alias("type"),
-        _value(s, F.col("word")).alias("value"),
-        _needs_wide(s, F.col("word")).alias("wide"),
+        F.coalesce("given", _value(s, F.col("word"))).alias("value"),
+        (F.col("given").isNull() & _needs_wide(s, F.col("word"))).alias("wide"),
         "word",
     )
     rows = words.with_wide_integers(rows, "word", F.col("type").startswith("int"), F.col("wide"), "value")

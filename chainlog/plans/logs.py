@@ -9,13 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlog.operators import decode
+from chainlog.operators import decode, nested
 from chainlog.plans.ingest import DEFAULT_CUTOFF, BatchReport, ingest_tables
 from chainlog.plans.landed import Landed
 from chainlog.sources.store import Store
 
 SCAN_EVENT = "openedcommitmentstoredv2"
 SCAN_START_BLOCK = 7_000_000
+NESTED_TABLE = "nested_logs"
 
 
 def _logs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -40,6 +41,16 @@ def decode_stored(spark: SparkSession, base: str) -> DataFrame:
     return decode.params_of_stored(store.read(decode.DECODED_TABLE))
 
 
+def decode_nested_logs(spark: SparkSession, logs: DataFrame, params: list[dict]) -> DataFrame:
+    """``logs`` (with ``data``) and ``params``, their parameters of the given nested types as text.
+
+    ``nested_logs`` also keeps the logs that cannot be decoded, with the reason.
+    """
+    store = Store.fresh(spark, "nested")
+    store.append(NESTED_TABLE, nested.decode_nested(logs, params), partitioned=False)
+    return store.read(NESTED_TABLE).where(F.col("reason").isNull()).drop("reason")
+
+
 def malformed_logs(spark: SparkSession, base: str) -> DataFrame:
     """Routed raw logs that cannot be decoded, with the reason."""
     raw, registry = _logs(spark, base)
