@@ -74,10 +74,15 @@ def held_back(store: Store, name: str) -> bool:
     return bool(report and report.get("violations", 1))
 
 
-def publish_audited(store: Store, name: str, rows: DataFrame, unique: tuple[str, ...], first_anyway: bool) -> ViewResult:
-    """Stage a view, audit it from the staged files, and commit it if the audit allows."""
+def publish_audited(
+    store: Store, name: str, rows: DataFrame, unique: tuple[str, ...], first_anyway: bool, options: dict | None = None, **extra
+) -> ViewResult:
+    """Stage a view, audit it from the staged files, and commit it if the audit allows.
+
+    ``options`` are those of the Parquet files; ``extra`` is kept with the commit.
+    """
     staged = f"{store.path(name)}/{store.new_folder(name, 'snapshot')}"
-    rows.write.mode("errorifexists").parquet(staged)
+    rows.write.mode("errorifexists").options(**options or {}).parquet(staged)
     written = store.spark.read.parquet(staged)
     computed = written.count()
     bad = reconcile.duplicate_keys(written, unique)
@@ -87,7 +92,7 @@ def publish_audited(store: Store, name: str, rows: DataFrame, unique: tuple[str,
     if violations or held_back(store, name):
         store.publish(f"{name}__violations", bad, violations=violations)
     if publish:
-        store.commit_snapshot(name, written.schema, staged.rsplit("/", 1)[1])
+        store.commit_snapshot(name, written.schema, staged.rsplit("/", 1)[1], **extra)
     return ViewResult(name, computed, violations, publish or had_snapshot, written)
 
 

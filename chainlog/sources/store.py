@@ -322,8 +322,8 @@ class Store:
         self._commit(name, schema, folder, partitioned=partition_by == CHUNK, **extra)
         return folder
 
-    def commit_snapshot(self, name: str, schema: StructType, folder: str) -> None:
+    def commit_snapshot(self, name: str, schema: StructType, folder: str, **extra) -> None:
         """Make an already written snapshot folder of ``name`` current."""
-        self._commit(name, schema, folder, partitioned=False)
+        self._commit(name, schema, folder, partitioned=False, **extra)
 
     overwrite = publish
