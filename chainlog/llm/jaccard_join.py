@@ -27,8 +27,10 @@ BLOCK_SHINGLES = 1_000_000
 #: Shingles that more sets hold are counted by matrix products, so many at a time; others pair by pair.
 RARE = 8
 COLUMNS = 8192
-#: Counters in the tables that tell which documents are in large families, and how many of them hold a shingle.
-COUNTERS = 1 << 22
+#: Places in the table that tells which documents are in large families.
+PLACES = 1 << 22
+#: Counters that estimate how many of these hold a shingle; every task fills a table of them.
+COUNTERS = 1 << 18
 
 
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -166,8 +168,19 @@ def _parted(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         return sized
     context = docs.sparkSession.sparkContext
     # Two tables of fixed size go to the texts, which stay where they are; a document taken by mistake costs only time.
-    taken = context.broadcast(_counted(large.select("doc"), lambda batch: batch.column(0).to_numpy().view(np.uint64)))
-    counts = context.broadcast(_counted(docs, lambda batch: np.concatenate([np.empty(0, np.uint64), *_taken_sets(batch, taken.value)])))
+    places = np.zeros(PLACES, bool)
+    places[large.select(F.pmod("doc", F.lit(PLACES)).cast("int").alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)] = True
+    taken = context.broadcast(places)
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for shingles in _taken_sets(batch, taken.value):
+                np.add.at(sums, shingles % COUNTERS, 1)
+        blocks, data = rows_of(sums)
+        yield _record(block=pa.array(blocks, pa.int32()), data=pa.array(data, pa.binary()))
+
+    counts = context.broadcast(summed(docs.mapInArrow(held, "block int, data binary"), COUNTERS, np.uint32))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,23 +201,10 @@ def _parted(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 def _taken_sets(batch: pa.RecordBatch, taken: np.ndarray) -> Iterator[np.ndarray]:
     """The shingles of the ``doc, text`` rows whose document the table holds."""
     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-        if doc is not None and taken[doc % COUNTERS] and len(shingles := shingle_set(text.as_py())):
+        if doc is not None and taken[doc % PLACES] and len(shingles := shingle_set(text.as_py())):
             yield shingles
 
 
-def _counted(rows: DataFrame, numbers: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """How often the numbers that rows give fall on each of ``COUNTERS`` remainders."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            np.add.at(counts, numbers(batch) % COUNTERS, 1)
-        blocks, data = rows_of(counts)
-        yield _record(block=pa.array(blocks, pa.int32()), data=pa.array(data, pa.binary()))
-
-    return summed(rows.mapInArrow(count, "block int, data binary"), COUNTERS, np.uint32)
-
-
 def _family_links(docs: DataFrame, sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """For each set ``a`` and block comparison with verified links: their number ``n``, and a set ``b`` that stands for all they reach."""
     one = sets.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("doc").alias("doc"), F.first("n").alias("n"))
