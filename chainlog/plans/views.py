@@ -21,8 +21,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chainlog.operators import enrich, preconf, reconcile, staking
 from chainlog.functions.columns import prefix_hex
@@ -38,7 +39,7 @@ from chainlog.plans.ingest import (
     quarantine_name,
 )
 from chainlog.plans.landed import Landed, preconf_ctes
-from chainlog.sources.store import CHUNK, Store
+from chainlog.sources.store import CHUNK, PART, Store
 
 OPENED_VIEW = "opened_commitments_all"
 SERVED_VIEW = "preconf_txs"
@@ -96,6 +97,68 @@ def publish_audited(
     return ViewResult(name, computed, violations, publish or had_snapshot, written)
 
 
+#: Rows of a view that one part holds, about, and the fewest parts there are.
+PART_ROWS = 1_000_000
+LEAST_PARTS = 16
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("commitmentindex"), F.lit(parts)).cast("int")
+
+
+def _parts_of(commitments: DataFrame, parts: int) -> list[int]:
+    """The parts in which some commitments lie: a short list, whatever their number."""
+    return [r[0] for r in commitments.select(_part(parts)).distinct().collect()]
+
+
+def publish_parts(store: Store, name: str, rows: DataFrame, unique: tuple[str, ...], replaced: list[int], parts: int, hidden: tuple[str, ...] = ()) -> ViewResult:
+    """Stage some parts of a view, audit them, and make them current if the audit allows; the other parts stay as they are.
+
+    ``rows`` are all rows of the ``replaced`` parts.  A key lies in one part, so
+    the audit needs no others.  ``hidden`` columns are stored for the next
+    refresh, but readers do not see them.
+    """
+    folder = store.new_folder(name, "parts")
+    staged = f"{store.path(name)}/{folder}"
+    rows.withColumn(PART, _part(parts)).repartition(PART).write.partitionBy(PART).mode("errorifexists").parquet(staged)
+    written = store.spark.read.schema(rows.withColumn(PART, F.lit(0)).schema).parquet(staged)
+    filled = {r[PART]: r["count"] for r in written.groupBy(PART).count().collect()}
+    schema = rows.drop(*hidden).schema
+    others = store.read_parts(name, set(range(parts)) - set(replaced), schema) if store.parts(name) == parts else written.limit(0).select(*schema.names)
+    bad = reconcile.duplicate_keys(written, unique)
+    violations = bad.count()
+    if violations or held_back(store, name):
+        store.publish(f"{name}__violations", bad, violations=violations)
+    if not violations:
+        store.commit_parts(name, schema, folder, replaced, filled, parts)
+    return ViewResult(name, sum(filled.values()), violations, True, others.unionByName(written.select(*schema.names)))
+
+
+def refresh_opened_for(store: Store, changed: DataFrame) -> ViewResult:
+    """Refresh the reconciled view where opened events of the ``changed`` commitments may have been added.
+
+    The view keeps the version of each row, which its readers do not see.  So the best row so far competes
+    with the stored rows of the changed commitments, and only the parts that hold these are read and written.
+    """
+    parts = store.parts(OPENED_VIEW)
+    if held_back(store, OPENED_VIEW) or not parts:
+        if not store.exists(OPENED_VIEW) or held_back(store, OPENED_VIEW):
+            return refresh_opened(store)
+        parts = LEAST_PARTS
+        while parts * PART_ROWS < store.stats(OPENED_INPUTS[0])[0] + store.stats(OPENED_INPUTS[1])[0]:
+            parts *= 2
+        replaced, rows = [*range(parts)], reconcile.union_versions(*[_stored(store, t) for t in OPENED_INPUTS])
+    else:
+        replaced = _parts_of(changed, parts)
+        if not replaced:
+            return ViewResult(OPENED_VIEW, 0, 0, True)
+        best = StructType([StructField("version", IntegerType()), *store.schema(OPENED_VIEW).fields])
+        new = reconcile.union_versions(*[_stored(store, t) for t in OPENED_INPUTS]).join(changed, "commitmentindex", "left_semi")
+        rows = store.read_parts(OPENED_VIEW, replaced, best).unionByName(new)
+    current = first_per_key(rows, reconcile.OPENED_KEY, reconcile.opened_rank()).select(*reconcile.OPENED_COLUMNS, "version")
+    return publish_parts(store, OPENED_VIEW, current, reconcile.OPENED_UNIQUE, replaced, parts, hidden=("version",))
+
+
 def refresh_opened(store: Store) -> ViewResult:
     if not all(store.exists(t) for t in OPENED_INPUTS):
         return ViewResult(OPENED_VIEW, 0, 0, store.exists(OPENED_VIEW))
@@ -317,8 +380,9 @@ def refresh_incremental(
     keys stored before the lookup are checkpointed: they must not be recomputed
     once the store has changed underneath them.
 
-    The merged view is published if its keys are unique, and returned in any
-    case.  While an audit holds it back its snapshot is out of date, so the
+    Both views are cut into parts by a hash of the commitment, and only the parts
+    that hold touched commitments are read and written.  The merged view is
+    published if its keys are unique, and returned in any case.  While an audit holds it back its snapshot is out of date, so the
     view is then built in full.
     """
     reports = [] if reports is None else reports
@@ -333,7 +397,8 @@ def refresh_incremental(
     reports += [report for _, _, report in done]
     if not touched_parts:
         return store.read(SERVED_VIEW)
-    refresh_opened(store)
+    changed = reduce(DataFrame.unionByName, opened_changed).distinct() if opened_changed else touched_parts[0].limit(0)
+    refresh_opened_for(store, changed)
     if held_back(store, SERVED_VIEW) or not store.exists(SERVED_VIEW):
         enrich_l1(store, chain_txs, gap_free=True)
         return refresh_served(store).rows
@@ -343,7 +408,6 @@ def refresh_incremental(
     opened = opened_rows(store)
     keyed = opened.withColumn("hash", prefix_hex("txnhash"))
     via_l1 = keyed.join(new_l1, "hash", "left_semi").select("commitmentindex")
-    changed = reduce(DataFrame.unionByName, opened_changed).distinct() if opened_changed else touched_parts[0].limit(0)
     # Every hash that a changed commitment ever promised, in whichever version it stood before.
     ever = reconcile.union_versions(*[_stored(store, t) for t in OPENED_INPUTS])
     changed_hashes = (
@@ -359,14 +423,23 @@ def refresh_incremental(
     def only_touched(df: DataFrame) -> DataFrame:
         return df.join(touched, "commitmentindex", "left_semi")
 
-    kept = store.read(SERVED_VIEW).join(touched, "commitmentindex", "left_anti")
     recomputed = preconf.preconf_txs(
         only_touched(_stored(store, "unopenedcommitmentstored")),
         only_touched(opened),
         only_touched(_stored(store, "commitmentprocessed")),
         served_l1(store, opened),
     )
-    return publish_audited(store, SERVED_VIEW, kept.unionByName(recomputed), preconf.PRECONF_UNIQUE, first_anyway=False).rows
+    parts = store.parts(SERVED_VIEW)
+    if parts:
+        replaced = _parts_of(touched, parts)
+        served = store.read_parts(SERVED_VIEW, replaced, store.schema(SERVED_VIEW))
+    else:
+        parts = store.parts(OPENED_VIEW) or LEAST_PARTS
+        replaced, served = [*range(parts)], store.read(SERVED_VIEW)
+    if not replaced:
+        return store.read(SERVED_VIEW)
+    kept = served.join(touched, "commitmentindex", "left_anti")
+    return publish_parts(store, SERVED_VIEW, kept.unionByName(recomputed), preconf.PRECONF_UNIQUE, replaced, parts).rows
 
 
 def preconf_txs_incremental(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -3,7 +3,7 @@
 Every table lives in ``<root>/<name>/``.  Its ``_log`` folder holds one JSON
 line per commit, written by Spark, giving the table's schema and the data
 folder readers should use; the commit with the highest sequence number is
-current.  Two kinds of writes exist:
+current.  These kinds of writes exist:
 
 * ``append``: new files in the table's one data folder, optionally
   partitioned by ``block_chunk``.  New columns are added to the schema;
@@ -11,6 +11,9 @@ current.  Two kinds of writes exist:
 * ``publish``: a complete new snapshot in a fresh folder.  Readers keep
   seeing the previous snapshot until the commit line is written, so a
   failed refresh leaves the old contents.
+* ``commit_parts``: some parts of a table that is parted by a hash of its key,
+  written to a fresh folder.  The commit names the folder of every part, so a
+  small change writes little and readers of earlier commits lose nothing.
 * ``compact``: the current rows rewritten into a fresh folder, for tables
   that many small appends have fragmented.
 
@@ -25,6 +28,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 CHUNK = "block_chunk"
+PART = "part"
 BLOCKS_PER_CHUNK = 100_000
 
 #: Files below the first size are worth merging; merged files have about the second, in bytes.
@@ -141,6 +146,8 @@ class Store:
         if m is None:
             raise FileNotFoundError(f"no table {name} in {self.root}")
         schema = StructType.fromJson(m["schema"])
+        if "places" in m:
+            return self.read_parts(name, range(m["parts"]), schema)
         if m.get("partitioned"):
             schema = StructType(schema.fields + [StructField(CHUNK, LongType())])
         data = f"{self.path(name)}/{m['data']}"
@@ -301,8 +308,9 @@ class Store:
         the last commit.  Folders written by other runs are never touched.
         Returns the number of folders deleted.
         """
-        current = (self.meta(name) or {}).get("data")
-        old = [f for f in self._made.get(name, []) if f != current]
+        m = self.meta(name) or {}
+        current = {m.get("data"), *m.get("places", {}).values()}
+        old = [f for f in self._made.get(name, []) if f not in current]
         gone = old[: len(old) - keep] if keep else old
         jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
         for folder in gone:
@@ -326,4 +334,23 @@ class Store:
         """Make an already written snapshot folder of ``name`` current."""
         self._commit(name, schema, folder, partitioned=False, **extra)
 
+    def parts(self, name: str) -> int:
+        """Into how many parts a table is cut; 0 if it is not."""
+        return (self.meta(name) or {}).get("parts", 0)
+
+    def read_parts(self, name: str, parts: Iterable[int], schema: StructType) -> DataFrame:
+        """The rows of some parts of a table."""
+        places = self.meta(name)["places"]
+        paths = [f"{self.path(name)}/{places[str(p)]}/{PART}={p}" for p in parts if str(p) in places]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def commit_parts(self, name: str, schema: StructType, folder: str, replaced: Iterable[int], filled: Iterable[int], parts: int) -> None:
+        """Make the ``replaced`` ones of all ``parts`` current as ``folder`` holds them; those not ``filled`` have no rows."""
+        m = self.meta(name) or {}
+        places = dict(m.get("places", {})) if m.get("parts") == parts else {}
+        for p in replaced:
+            places.pop(str(p), None)
+        places |= {str(p): folder for p in filled}
+        self._commit(name, schema, folder, partitioned=False, parts=parts, places=places)
+
     overwrite = publish

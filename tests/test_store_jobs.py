@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chainlog.operators.dedup import MissingKeyColumn
 from chainlog.plans import ingest, served, views
+from chainlog.plans.landed import Landed
 from chainlog.sources.store import CHUNK, Store
 from tests.oracle import assert_same, duck, spark_rows
 
@@ -248,3 +249,25 @@ def test_compaction_keeps_rows_and_later_appends(spark, sf0001):
     assert len(store.read(table).inputFiles()) <= files_before
     again = ingest.ingest_batch(store, table, ingest.landed_batches(spark, sf0001, [table])[table]())
     assert again.added_rows == 0 and store.read(table).count() == len(before)
+
+
+def test_small_batches_rewrite_only_the_parts_they_touch(spark, sf0001):
+    """Both views equal a full build after every batch, and a replayed batch changes no row."""
+    store, txs = Store.fresh(spark, "parts"), Landed(spark, sf0001).raw("chain_txs")
+    times = [dt.datetime(2026, m, d, tzinfo=dt.timezone.utc) for m, d in ((3, 1), (3, 20), (4, 5), (4, 10))]
+    views.run_cycle(store, ingest.landed_batches(spark, sf0001, views.COMMITMENT_TABLES, before=times[0]), txs, gap_free=True)
+    same = lambda a, b: a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    places = lambda: {v: dict(store.meta(v)["places"]) for v in (views.OPENED_VIEW, views.SERVED_VIEW)}
+    for i, (since, before) in enumerate(zip(times, times[1:])):
+        held = places() if i else None
+        batch = {t: Landed(spark, sf0001, before=before).raw(t).where(F.col("fetched_at") >= F.lit(since)) for t in views.COMMITMENT_TABLES}
+        if i == 1:
+            batch = {t: df.orderBy("fetched_at").limit(1) for t, df in batch.items()}
+        for _ in range(2 if i == 1 else 1):
+            served = views.refresh_incremental(store, batch, txs)
+            opened = views.reconcile.opened_commitments_all(*[store.read(t).drop(CHUNK) for t in views.OPENED_INPUTS])
+            assert same(store.read(views.OPENED_VIEW), opened)
+            assert same(served, views.served_rows(store)) and same(store.read(views.SERVED_VIEW), served)
+        if i == 1:
+            moved = {v: sum(held[v].get(p) != f for p, f in now.items()) for v, now in places().items()}
+            assert 0 < moved[views.OPENED_VIEW] <= 2 and moved[views.SERVED_VIEW] < views.LEAST_PARTS
