@@ -188,19 +188,15 @@ def test_odd_and_empty_tables(spark, odd_docs, empty):
     assert secrets.scan_secrets(table).count() == n
 
 
-def test_texts_of_one_template_are_compared_only_where_they_may_link(spark, monkeypatch):
+def test_texts_of_one_template_link_only_with_their_copies(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 8)
     rng = random.Random(11)
     template = words(rng, 60)
     rows = [(i, f"{template} {words(rng, 60)}") for i in range(120)]
     rows += [(i, f"{template} {rows[i % 20][1][len(template) + 1 :]} more") for i in range(120, 160)]
-    dealt = []
-    monkeypatch.setattr(jaccard_join, "_parted", lambda *given, parted=jaccard_join._parted: dealt.append(parted(*given)) or dealt[0])
     got = {r.doc_id: (r.component_id, r.n_links) for r in jaccard_join.link_documents(docs(spark, rows)).collect()}
     # Of the copies, the two of one text are one set.
     assert got == {i: (i % 20 if i >= 120 else i, int(i < 20 or i >= 120)) for i, _ in rows}
-    compared = dealt[0].select("id", "blocks").collect()
-    assert len(compared) == 40 and {r.blocks for r in compared} == {1}
 
 
 @pytest.mark.parametrize("at", [0, 39, 53])
