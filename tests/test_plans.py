@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from chainlog.plans import logs, quality, reports, served, staking
+from chainlog.plans import logs, quality, reads, reports, served, staking
 
 LAZY = {
     **{n: getattr(served, n) for n in (
         "preconf_txs", "opened_commitments_all", "union_versions", "commitment_lifecycle", "l1_inclusion_join",
-        "commitment_decay", "recent_preconfs", "capped_read", "filter_by_bidder", "lookup_txs", "pending_tx_hashes",
+        "commitment_decay", "lookup_txs", "pending_tx_hashes",
         "pending_tx_hashes_gapfree", "version_overlap", "hex_prefix_audit", "l1_lookup_misses", "unique_key_violations")},
+    **{n: getattr(reads, n) for n in ("recent_preconfs", "capped_read", "filter_by_bidder")},
     **{n: getattr(reports, n) for n in (
         "bidder_daily_spend", "committer_slash_rate", "builder_inclusion_share", "builder_label_variants", "top_bidders",
         "commitment_funnel", "lifecycle_gaps", "commitment_inclusion_delay", "l1_block_commitments",
