@@ -320,6 +320,33 @@ def tx_commitment_fanout(preconf: DataFrame) -> DataFrame:
     )
 
 
+def block_placement(preconf: DataFrame, l1: DataFrame) -> DataFrame:
+    """Per builder, how promised transactions stand to the ordinary ones of their L1 block.
+
+    ``l1`` may repeat transactions.  The two kinds meet on their block and are
+    counted as they meet; the gas limit of a block bounds both, and adaptive
+    execution splits a block that holds more.  Transactions without a block
+    meet none.
+    """
+    txs = l1.select("hash", "block_number", "transaction_index", "gas_price", F.col("extra_data").alias("builder")).dropDuplicates(["hash"])
+    promised = txs.join(preconf.select("hash").distinct().withColumn("promised", F.lit(True)), "hash", "left")
+    ordinary = promised.where("promised IS NULL").select("block_number", F.col("transaction_index").alias("at"), F.col("gas_price").alias("price"))
+    ahead = F.col("transaction_index") < F.col("at")
+    return (
+        promised.where("promised")
+        .join(ordinary.withColumn("met", F.lit(True)), "block_number", "left")
+        .groupBy("builder", "hash")
+        .agg(
+            count_true("met").alias("pairs"),
+            count_true(ahead).alias("ahead"),
+            count_true(F.col("transaction_index") > F.col("at")).alias("behind"),
+            count_true(ahead & (F.col("gas_price") < F.col("price"))).alias("ahead_for_less"),
+        )
+        .groupBy("builder")
+        .agg(count_rows().alias("promised_txs"), *[F.sum(c).alias(c) for c in ("pairs", "ahead", "behind", "ahead_for_less")])
+    )
+
+
 def bid_rollup(preconf: DataFrame) -> DataFrame:
     agg = preconf.rollup("committer", "bidder").agg(
         F.grouping_id().alias("gid"),

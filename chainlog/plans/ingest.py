@@ -63,27 +63,28 @@ def stored_keys_in_chunks(store: Store, table: str, keys: list[str], batch: Data
     return stored.where(F.col(CHUNK).isin(chunks)).select(*keys)
 
 
-def new_rows(store: Store, table: str, batch: DataFrame) -> DataFrame:
-    """The rows of a normalised batch that insert-if-absent would add, one per key."""
-    keys = require_key_columns(batch, table)
+def new_rows(store: Store, table: str, batch: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of a normalised batch that insert-if-absent would add, one per key, which ``also`` widens."""
+    keys = [*require_key_columns(batch, table), *also]
     keyed = batch.where(~null_key(keys))
     first = first_landed(keyed, keys)
     existing = stored_keys_in_chunks(store, table, keys, keyed)
     return first if existing is None else first.join(existing, keys, "left_anti")
 
 
-def ingest_batch(store: Store, table: str, landed: DataFrame) -> BatchReport:
+def ingest_batch(store: Store, table: str, landed: DataFrame, also: tuple[str, ...] = ()) -> BatchReport:
     """Store one landed batch of an event table, first row per key winning; report counts.
 
     A batch that lacks a key column raises before anything is written.  The
-    counts read only the key columns, so the batch is not cached.
+    counts read only the key columns, so the batch is not cached.  Columns in
+    ``also`` widen the table's key; every batch of a table must name the same.
     """
     batch = normalize_columns(landed)
-    keys = require_key_columns(batch, table)
+    keys = [*require_key_columns(batch, table), *also]
     counts = batch.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(null_key(keys), F.lit(1))).alias("bad")).first()
     if counts.bad:
         store.append_unseen(quarantine_name(table), batch.where(null_key(keys)))
-    added = store.append(table, new_rows(store, table, batch)) if counts.n > counts.bad else 0
+    added = store.append(table, new_rows(store, table, batch, also)) if counts.n > counts.bad else 0
     if not store.exists(table):
         store.create(table, batch.schema, partitioned=True)
     rows, top = store.stats(table)
@@ -109,14 +110,14 @@ def isolated(store: Store, table: str, landed: Batch, ingest: Callable[[Store, s
         return BatchReport(table, None, None, None, None, None, error=str(exc))
 
 
-def ingest_tables(store: Store, batches: dict[str, Batch], parallel: int = 8) -> list[BatchReport]:
+def ingest_tables(store: Store, batches: dict[str, Batch], parallel: int = 8, also: tuple[str, ...] = ()) -> list[BatchReport]:
     """Ingest several tables concurrently; a failure in one is reported, the others go on.
 
     Each table is its own chain of Spark jobs, submitted from its own thread,
     so small tables do not leave the cluster idle while they run one by one.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(batches)))) as pool:
-        futures = [pool.submit(isolated, store, t, df, ingest_batch) for t, df in batches.items()]
+        futures = [pool.submit(isolated, store, t, df, partial(ingest_batch, also=also)) for t, df in batches.items()]
         reports = [f.result() for f in futures]
     failures = [(r.table_name, r.error) for r in reports if r.error]
     if failures:

@@ -274,3 +274,19 @@ a AS (SELECT committer, count(*) AS served, count(*) FILTER (WHERE d = 0) AS on_
 SELECT *, CASE WHEN served - unknown_block = 0 THEN NULL
                ELSE CAST(on_time AS DOUBLE) / (served - unknown_block) END AS on_time_rate
 FROM a"""
+
+
+def preconf_block_placement(spark: SparkSession, base: str) -> DataFrame:
+    """Whether builders place promised transactions ahead of ordinary ones in their block, even at a lower gas price."""
+    landed = Landed(spark, base)
+    return reports.block_placement(landed.preconf(), landed.raw("chain_txs").where(F.col("chain") == "l1"))
+
+
+PRECONF_BLOCK_PLACEMENT_SQL = f"""WITH {PRECONF_CTE},
+t AS (SELECT DISTINCT ON (hash) *, hash IN (SELECT hash FROM preconf) AS promised FROM chain_txs WHERE chain = 'l1')
+SELECT p.extra_data AS builder, count(DISTINCT p.hash) AS promised_txs, count(o.hash) AS pairs,
+       count(*) FILTER (WHERE p.transaction_index < o.transaction_index) AS ahead,
+       count(*) FILTER (WHERE p.transaction_index > o.transaction_index) AS behind,
+       count(*) FILTER (WHERE p.transaction_index < o.transaction_index AND p.gas_price < o.gas_price) AS ahead_for_less
+FROM t p LEFT JOIN t o ON o.block_number = p.block_number AND NOT o.promised
+WHERE p.promised GROUP BY p.extra_data"""

@@ -319,8 +319,11 @@ def enrich_l1_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Rows the served view gains and loses between an earlier snapshot and now, with multiplicity."""
-    before = Landed(spark, base, before=cutoff).preconf()
-    now = Landed(spark, base).preconf()
+    return view_changes(Landed(spark, base, before=cutoff).preconf(), Landed(spark, base).preconf())
+
+
+def view_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Whole served rows that only one of two snapshots has, as often as it has more of them."""
     removed = before.exceptAll(now).select(F.lit("removed").alias("change"), *preconf.PRECONF_COLUMNS)
     added = now.exceptAll(before).select(F.lit("added").alias("change"), *preconf.PRECONF_COLUMNS)
     return removed.unionByName(added)
