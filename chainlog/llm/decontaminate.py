@@ -18,8 +18,11 @@ from chainlog.llm.texts import documents, word_count
 K1, B = 1.2, 0.75
 #: Part of an item's score against itself from which a passage is looked at closely.
 NEAR = 0.6
-#: Part of the question's and answer's shingles that a passage must hold.
+#: Part of the question's 5-word shingles that a passage must hold.
 OVERLAP = 0.75
+#: Part of the answer's word pairs that it must hold too; answers are short, and one changed word breaks two pairs.
+ANSWER_OVERLAP = 0.5
+ANSWER_SIZE = 2
 #: Items whose postings share a bound.
 BLOCK = 16
 #: Words of test items in one index; a larger benchmark is searched index by index.
@@ -33,6 +36,11 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (text[: cuts[-1]], text[cuts[-1] :]) if cuts else (text, "")
 
 
+def bare(text: str) -> str:
+    """A text's letters and digits, with a space for anything between: marks stuck to a copied passage hide no word of it."""
+    return re.sub(r"\W+", " ", text).strip()
+
+
 class Index:
     """An inverted index of test items with BM25 impacts, as parts of each item's score against itself."""
 
@@ -68,7 +76,10 @@ class Index:
         common = np.diff(self.start) > max(1, len(items) // 20)
         shared = np.bincount(self.item, self.impact * common[self.term], minlength=max(1, len(items)))
         self.essential, self.slack = np.where(common, 0.0, self.highest), shared.max()
-        self.parts = [[np.unique(run_hashes(p, SIZE)) for p in question_and_answer(text)] + [min(SIZE, len(p.split())) for p in question_and_answer(text)] for _, text in items]
+        self.parts = [
+            [(np.unique(run_hashes(part, size)), min(size, len(part.split()))) for part, size in zip(map(bare, question_and_answer(text)), (SIZE, ANSWER_SIZE))]
+            for _, text in items
+        ]
 
     @staticmethod
     def _ranges(start: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -112,11 +123,9 @@ class Index:
         return found
 
     def _overlap(self, item: int, passage: str) -> tuple[float, float] | None:
-        question, answer, *sizes = self.parts[item]
-        held = [np.isin(part, run_hashes(passage, size)).sum() if size else 0 for part, size in zip((question, answer), sizes)]
-        if sum(held) < OVERLAP * (len(question) + len(answer)):
-            return None
-        return held[0] / max(1, len(question)), held[1] / len(answer) if len(answer) else 1.0
+        words = bare(passage)
+        question, answer = (float(np.isin(part, run_hashes(words, size)).mean()) if size else 1.0 for part, size in self.parts[item])
+        return (question, answer) if question >= OVERLAP and answer >= ANSWER_OVERLAP else None
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
@@ -126,8 +135,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     the items.  Bounds let most passages go early: first on the terms that few
     items share, then block by block of the postings.  Items that score
     ``NEAR`` of their own best are then verified: the passage must hold
-    ``OVERLAP`` of the 5-word shingles of question and answer.  Texts without
-    words, and items without, match nothing.  Rows that repeat an id each
+    ``OVERLAP`` of the question's 5-word shingles and, apart from them,
+    ``ANSWER_OVERLAP`` of the answer's word pairs, so a question with another
+    answer is no leak.  Punctuation does not count there.  An item of one
+    sentence has no answer to look for.
+    Texts without words, and items without, match nothing.  Rows that repeat an id each
     report their own leaks.
 
     Tasks get the index whole.  Its size is checked: a benchmark of more than

@@ -148,6 +148,37 @@ def test_leaks_are_found_whole_and_changed_in_a_word(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 2), (2, 3)}
 
 
+def held(part, text, size):
+    """Share of a part's distinct runs of words that stand in a text, the plain way."""
+    def runs(t, n):
+        w = re.findall(r"\w+", t.lower())
+        return {tuple(w[k : k + n]) for k in range(len(w) - n + 1)}
+
+    size = min(size, len(part.split()))
+    return len(runs(part, size) & runs(text, size)) / len(runs(part, size)) if size else 1.0
+
+
+def test_leaks_equal_every_item_against_every_text(spark):
+    rng = random.Random(12)
+    items = [(i, words(rng, 30) + ". " + words(rng, rng.choice([1, 3, 8]), "stuvwxyz")) for i in range(40)] + [(40, words(rng, 12)), (41, ""), (42, None)]
+    rows = []
+    for i, item in items[:41]:
+        question, _, answer = item.partition(". ")
+        typo = question.split()
+        typo[rng.randrange(len(typo))] = "typo"
+        variants = [item, question + ". other words here", answer, " ".join(typo) + ". " + answer, question[: len(question) // 2]]
+        rows += [(len(rows) + k, words(rng, rng.choice([0, 20, 300])) + " " + v + rng.choice([" ", "### "]) + words(rng, 30)) for k, v in enumerate(variants)]
+    want = set()
+    for doc, text in rows:
+        for i, item in items[:41]:
+            question, answer = decontaminate.question_and_answer(item)
+            if held(question, text, 5) >= 0.75 and held(answer, text, 2) >= 0.5:
+                want.add((doc, i))
+    found = decontaminate.find_leaks(docs(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+    assert {5 * i for i in range(41)} <= {d for d, _ in want} and not {5 * i + 1 for i in range(40)} & {d for d, _ in want}
+
+
 @pytest.mark.parametrize("n", [60, 65, 90, 149])
 def test_repetition_at_the_end_of_a_text_shows(n):
     fresh = [f"w{i}" for i in range(n)]
