@@ -47,7 +47,11 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
        keep just enough rare ones to meet every partner.  Sets that meet are
        chained and chains joined into families: a shingle common to many sets
        costs a row for each, never a pair.
-    4. Within a family, pairs must also share first shingles under three more
+    4. First shingles cannot tell near copies from texts that only have common
+       lines, which chain into ever larger families as a collection grows.  So
+       families too large for one task are chained anew by all their shingles:
+       the rare ones, which come first, part texts that do not link.
+    5. Within a family, pairs must also share first shingles under three more
        orders, and all that do are verified by counting their overlap.  A task
        gives each set's number of links and one set that they reach, never pairs.
 
@@ -57,8 +61,9 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     work_dir(docs.sparkSession)
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     sets = docs.mapInArrow(_summaries, "doc long, n long, id long").checkpoint()
-    families = connected_components(_chains(docs.mapInArrow(_first_shingles(percent), FIRST), percent), "a", "b")
-    links = _family_links(docs, sets, families, _verifier(percent)).checkpoint()
+    families = connected_components(_chains(docs.mapInArrow(_shingle_rows(percent), FIRST), percent), "a", "b")
+    texts = _parted(_family_texts(docs, sets, families).checkpoint(), percent)
+    links = _block_links(texts, _verifier(percent)).checkpoint()
     linked = connected_components(links.where("a != b").select("a", "b"), "a", "b")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
 
@@ -95,8 +100,8 @@ def _record(**columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
-def _first_shingles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The first shingles of each set by hash, with its size and how many of them it shares with any linked set."""
+def _shingle_rows(percent: int, whole: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The first shingles of each set by hash, or all, with its size and how many of them it shares with any linked set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -108,11 +113,12 @@ def _first_shingles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                     continue
                 seen.add(own)
                 n = len(shingles)
-                heads.append(shingles[: _prefix_length(n, percent) - 1 + _extra(n)])
+                # The partner may be smaller, down to the least size that can still link; that many are shared in any case.
+                least = (n * percent + 99) // 100
+                heads.append(shingles if whole else shingles[: _prefix_length(n, percent) - 1 + _extra(n)])
                 owners.append(own)
                 counts.append(n)
-                # The partner may be smaller, down to the least size that can still link.
-                needs.append(_extra((n * percent + 99) // 100))
+                needs.append(least if whole else _extra(least))
             sizes = [len(h) for h in heads[1:]]
             yield _record(
                 shingle=pa.array(np.concatenate(heads).view(np.int64)),
@@ -125,7 +131,7 @@ def _first_shingles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def _chains(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` that chain the sets which may link, from their first shingles."""
+    """Pairs ``(a, b)`` that chain the sets which may link, from their first shingles or all."""
     holders = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
     shared = rows.withColumn("holders", holders).where(F.col("holders") > 1)
     listed = F.array_sort(F.collect_list(F.struct("holders", "shingle")))
@@ -137,14 +143,30 @@ def _chains(rows: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * F.col("less") >= percent * F.col("n")).select(F.col("id").alias("a"), F.col("before").alias("b"))
 
 
-def _family_links(docs: DataFrame, sets: DataFrame, families: DataFrame, verify: Callable) -> DataFrame:
-    """For each set ``a`` and block comparison with verified links: their number ``n``, and a set ``b`` that stands for all they reach."""
-    one = sets.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("doc").alias("doc"), F.first("n").alias("n"))
-    members = one.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id").checkpoint()
+def _in_blocks(members: DataFrame, families: DataFrame) -> DataFrame:
+    """The sets ``id, n`` that are in a family, with the number of blocks it is cut into and their own block."""
+    members = members.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id").checkpoint()
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
     sized = members.join(members.groupBy("family").agg(blocks.alias("blocks")), "family")
-    sized = sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    texts = docs.join(sized.select("doc", "id", "family", "block", "blocks"), "doc")
+    return sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
+def _family_texts(docs: DataFrame, sets: DataFrame, families: DataFrame) -> DataFrame:
+    """A text of each set in a family, with its block."""
+    one = sets.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("doc").alias("doc"), F.first("n").alias("n"))
+    return docs.join(_in_blocks(one, families), "doc").select("id", "text", "n", "family", "block", "blocks")
+
+
+def _parted(texts: DataFrame, percent: int) -> DataFrame:
+    """The same texts with families of several blocks parted by all their shingles; texts that meet no other there are left out."""
+    large = texts.where("blocks > 1")
+    finer = connected_components(_chains(large.mapInArrow(_shingle_rows(percent, whole=True), FIRST), percent), "a", "b")
+    parts = _in_blocks(large.select("id", "n").distinct(), finer)
+    return texts.where("blocks = 1").unionByName(large.select("id", "text").join(parts, "id"))
+
+
+def _block_links(texts: DataFrame, verify: Callable) -> DataFrame:
+    """For each set ``a`` and block comparison with verified links: their number ``n``, and a set ``b`` that stands for all they reach."""
     dealt = texts.select("family", "id", "block", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "block", "text")
     return dealt.groupBy("family", "i", "j").applyInArrow(verify, "a long, b long, n long")

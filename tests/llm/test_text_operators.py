@@ -230,6 +230,28 @@ def test_texts_of_one_template_link_only_with_their_copies(spark, monkeypatch):
     assert got == {i: (i % 20 if i >= 120 else i, int(i < 20 or i >= 120)) for i, _ in rows}
 
 
+def test_texts_with_common_lines_are_compared_only_if_they_may_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 8)
+    compared, verifier = spark.sparkContext.accumulator(0), jaccard_join._verifier
+
+    def counting(percent):
+        verify = verifier(percent)
+
+        def run(group):
+            compared.add(group.num_rows)
+            return verify(group)
+
+        return run
+
+    monkeypatch.setattr(jaccard_join, "_verifier", counting)
+    rng = random.Random(12)
+    common = words(rng, 60)
+    rows = [(i, f"{common} {words(rng, 60)}") for i in range(100)]
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(docs(spark, [*rows, (100, f"{rows[7][1]} more")])).collect()}
+    assert got == {i: i for i, _ in rows} | {100: 7}
+    assert compared.value == 2
+
+
 @pytest.mark.parametrize("at", [0, 39, 53])
 def test_long_keys_count_wherever_their_digit_stands(spark, at):
     # A made-up key, user name and address.
